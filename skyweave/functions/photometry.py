@@ -39,7 +39,7 @@ def flux_mjy(mag) -> Column:
 
 
 def zone(dec, arcsec: float = settings.ZONE_ARCSEC) -> Column:
-    return F.floor(col(dec) * F.lit(3600.0 / arcsec)).cast("bigint")
+    return F.floor(col(dec) * F.lit(3600.0) / F.lit(float(arcsec))).cast("bigint")
 
 
 def unit_vector(ra, dec) -> dict[str, Column]:

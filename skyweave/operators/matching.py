@@ -176,7 +176,8 @@ def sky_pairs(left: DataFrame, right: DataFrame, radius_deg: float = settings.MA
     first = F.when(span_all, F.lit(0)).otherwise(c_lo)
     last = F.when(span_all, n - 1).otherwise(c_hi)
     r = (r.withColumn("_n", n)
-         .withColumn("_c", F.pmod(F.explode(F.sequence(first.cast("long"), last.cast("long"))), F.col("_n")))
+         .withColumn("_c", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
+         .withColumn("_c", F.pmod(F.col("_c"), F.col("_n")))
          .drop("_n"))
 
     lz = zone_of(F.col("dec"))

@@ -358,3 +358,93 @@ def ingest_frames(spark: SparkSession, root: str, out: str | None = None, **sett
     from skyweave.sinks.ingest_store import store_ingest
     s = Survey(spark, root, detection_columns=tables.CATALOG_COLUMNS, **settings_kw)
     return store_ingest(s, out)
+
+
+# ---------------------------------------------------------------- reference SQL, sky match
+
+def sky_pairs_sql(radius_deg: float = settings.MATCH_RADIUS_DEG) -> str:
+    """CTE ``sky``: all detection/star pairs closer than the radius, by brute force."""
+    return f"""
+, sp AS (
+  SELECT d.ccd_num, d.imageid, d.orig_catid, s.star_id, s.ccd_num AS s_ccd, s.orig_catid AS s_catid,
+         degrees(2 * asin(sqrt(least(pow(sin((radians(s.dec) - radians(d.dec)) / 2), 2)
+             + cos(radians(d.dec)) * cos(radians(s.dec)) * pow(sin((radians(s.ra) - radians(d.ra)) / 2), 2), 1)))) AS sep
+  FROM det d, ref_stars s WHERE d.ra IS NOT NULL AND d.dec IS NOT NULL
+),
+sky AS (SELECT * FROM sp WHERE sep < {float(radius_deg)!r}),
+sky_best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ccd_num, imageid, orig_catid ORDER BY sep, s_ccd, s_catid) AS rk
+                 FROM sky) WHERE rk = 1
+)
+"""
+
+
+def match_sphere_sql(radius_deg: float = settings.MATCH_RADIUS_DEG) -> str:
+    return sky_pairs_sql(radius_deg) + """
+SELECT d.ccd_num, d.imageid, d.orig_catid, b.star_id, b.sep AS sep_deg
+FROM det d LEFT JOIN sky_best b USING (ccd_num, imageid, orig_catid)
+"""
+
+
+def match_any_sql(radius_deg: float = settings.MATCH_RADIUS_DEG) -> str:
+    return sky_pairs_sql(radius_deg) + """
+SELECT d.ccd_num, d.imageid, d.orig_catid, min(k.star_id) AS star_id
+FROM det d LEFT JOIN sky k USING (ccd_num, imageid, orig_catid) GROUP BY ALL
+"""
+
+
+def has_counterpart_sql(radius_deg: float = settings.MATCH_RADIUS_DEG) -> str:
+    return sky_pairs_sql(radius_deg) + """
+SELECT d.ccd_num, d.imageid, d.orig_catid, count(k.star_id) > 0 AS has_match
+FROM det d LEFT JOIN sky k USING (ccd_num, imageid, orig_catid) GROUP BY ALL
+"""
+
+
+def count_counterparts_sql(radius_deg: float = settings.MATCH_RADIUS_DEG) -> str:
+    return sky_pairs_sql(radius_deg) + """
+SELECT d.ccd_num, d.imageid, d.orig_catid, count(k.star_id) AS n_counterparts
+FROM det d LEFT JOIN sky k USING (ccd_num, imageid, orig_catid) GROUP BY ALL
+"""
+
+
+def match_multiplicity_sql(radius_deg: float = settings.MATCH_RADIUS_DEG) -> str:
+    return sky_pairs_sql(radius_deg) + """
+, cnt AS (SELECT d.ccd_num, d.imageid, d.orig_catid, count(k.star_id) AS n
+          FROM det d LEFT JOIN sky k USING (ccd_num, imageid, orig_catid) GROUP BY ALL)
+SELECT c.n_class, count(cnt.n) AS n_sources
+FROM (SELECT CAST(unnest([0, 1, 2]) AS INT) AS n_class) c LEFT JOIN cnt ON least(cnt.n, 2) = c.n_class
+GROUP BY c.n_class
+"""
+
+
+def compare_matches_sql(radius_deg: float = settings.MATCH_RADIUS_DEG) -> str:
+    return sky_pairs_sql(radius_deg) + """
+, o AS (SELECT CASE WHEN m.star_id IS NOT NULL AND b.star_id IS NOT NULL
+                    THEN CASE WHEN m.star_id = b.star_id THEN 'same' ELSE 'differ' END
+                    WHEN m.star_id IS NOT NULL THEN 'plane_only' WHEN b.star_id IS NOT NULL THEN 'sky_only'
+                    ELSE 'neither' END AS outcome
+        FROM matched m LEFT JOIN sky_best b USING (ccd_num, imageid, orig_catid))
+SELECT n.outcome, count(o.outcome) AS n_detections
+FROM (SELECT unnest(['same', 'differ', 'plane_only', 'sky_only', 'neither']) AS outcome) n
+LEFT JOIN o USING (outcome) GROUP BY n.outcome
+"""
+
+
+NEAREST_SPHERE_SQL = """
+, sp AS (
+  SELECT d.ccd_num, d.imageid, d.orig_catid, s.star_id, s.ccd_num AS s_ccd, s.orig_catid AS s_catid,
+         degrees(2 * asin(sqrt(least(pow(sin((radians(s.dec) - radians(d.dec)) / 2), 2)
+             + cos(radians(d.dec)) * cos(radians(s.dec)) * pow(sin((radians(s.ra) - radians(d.ra)) / 2), 2), 1)))) AS sep
+  FROM det d, ref_stars s WHERE d.ra IS NOT NULL AND d.dec IS NOT NULL
+)
+SELECT ccd_num, imageid, orig_catid, star_id, sep AS sep_deg FROM (
+  SELECT *, row_number() OVER (PARTITION BY ccd_num, imageid, orig_catid ORDER BY sep, s_ccd, s_catid) AS rk FROM sp)
+WHERE rk = 1
+"""
+
+DERIVE_CATALOG_COLUMNS_SQL = """
+SELECT ccd_num, imageid, orig_catid, CAST(floor(dec * 3600 / 10) AS BIGINT) AS zone,
+       cos(radians(dec)) * cos(radians(ra)) AS x, cos(radians(dec)) * sin(radians(ra)) AS y,
+       sin(radians(dec)) AS z, pow(10, -0.4 * mag) * 3640000.0 AS flux
+FROM det
+"""
