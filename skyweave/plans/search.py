@@ -32,9 +32,10 @@ Circle = tuple[float, float, float]
 CURVE_COLUMNS = ["star_id", "imageid", "mag", "timestamp"]
 
 
-def found_episodes(s: Survey, a=None, b=None, circle: Circle | None = None,
-                   exact: bool = False) -> DataFrame:
-    e = s.episodes
+def select_episodes(e: DataFrame, blocks: DataFrame, a=None, b=None, circle: Circle | None = None,
+                    exact: bool = False) -> DataFrame:
+    """Episodes overlapping ``[a, b]`` whose template star's block meets the
+    circle, or with ``exact`` whose template position lies within it."""
     if a is not None:
         e = e.where(F.col("t_end") >= F.lit(a))
     if b is not None:
@@ -45,10 +46,15 @@ def found_episodes(s: Survey, a=None, b=None, circle: Circle | None = None,
     if exact:
         dx, dy = F.col("x_pix") - F.lit(x), F.col("y_pix") - F.lit(y)
         return e.where(dx * dx + dy * dy <= F.lit(r) * F.lit(r))
-    sel = select_in_circle(s.sky_index.blocks, x, y, r).select("ccd_num", "block_index")
+    sel = select_in_circle(blocks, x, y, r).select("ccd_num", "block_index")
     return e.join(sel, ["ccd_num", "block_index"], "left_semi")
 
 
+def found_episodes(s: Survey, a=None, b=None, circle: Circle | None = None,
+                   exact: bool = False) -> DataFrame:
+    return select_episodes(s.episodes, s.sky_index.blocks, a, b, circle, exact)
+
+
 def found_sql(a=None, b=None, circle: Circle | None = None, exact: bool = False) -> str:
     """CTE ``found`` of the reference SQL for the same parameters."""
     conds = []
@@ -163,10 +169,16 @@ def count_episodes_fast(spark: SparkSession, root: str, a=None, b=None,
     frames up to ``b``.  It reads neither episodes nor light curves.
     """
     s = Survey(spark, root, **settings_kw)
-    counts = ep.block_event_counts(s.labeled)
-    blocks = s.sky_index.blocks
+    return fast_counts(ep.block_event_counts(s.labeled), s.sky_index.blocks, s.frames, a, b, circle)
+
+
+def fast_counts(counts: DataFrame, blocks: DataFrame, frames: DataFrame, a=None, b=None,
+                circle: Circle | None = None) -> DataFrame:
+    """Per camera with a selected block: ``n_active`` at its first frame ``f0``
+    in ``[a, b]`` plus ``n_new`` at later frames up to ``b``, summed over the
+    selected blocks (0 without a frame in range)."""
     sel = (blocks if circle is None else select_in_circle(blocks, *circle)).select("ccd_num", "block_index")
-    f0 = (s.frames.where(time_filter("timestamp", a, b))
+    f0 = (frames.where(time_filter("timestamp", a, b))
           .groupBy("ccd_num").agg(F.min("timestamp").alias("f0")))
     c = counts.join(sel, ["ccd_num", "block_index"], "left_semi").join(f0, "ccd_num")
     upper = F.lit(True) if b is None else (F.col("timestamp") <= F.lit(b))
