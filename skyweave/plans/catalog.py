@@ -16,6 +16,8 @@ from skyweave.functions.geometry import (local_pixel_to_sky, separation_deg,
                                          sky_to_local_pixel, tangent_plane)
 from skyweave.operators import index
 from skyweave.operators.dedup import distinct_detections
+from skyweave.session import scratch_path
+from skyweave.sinks import writers
 from skyweave.sources import tables
 
 TEMPLATE_COLUMNS = ["star_id", "ccd_num", "orig_catid", "ra", "dec", "mag", "x_pix", "y_pix", "mag_err"]
@@ -109,7 +111,7 @@ def cone_stars(ref: DataFrame, ra=None, dec=None, radius_arcsec: float = 3600.0,
     if ra is not None and dec is not None:
         # declination band first: a range predicate the parquet scan can use
         ref = ref.where(F.col("dec").between(float(dec) - r_deg, float(dec) + r_deg))
-    c = F.broadcast(_center(ref if ra is not None else ref, ra, dec))
+    c = F.broadcast(_center(ref, ra, dec))
     j = ref.crossJoin(c)
     sep = separation_deg("c_ra", "c_dec", "ra", "dec") * 3600.0
     return j.withColumn("sep_arcsec", sep).where(F.col("sep_arcsec") < F.lit(float(radius_arcsec)))
@@ -206,12 +208,10 @@ def build_sky_index(spark: SparkSession, root: str, n_blocks: int = settings.N_B
     Writes ``ccds`` (camera boxes), ``blocks`` and ``template`` (tagged with
     ``block_index``, partitioned by camera) under ``out``.
     """
-    from skyweave.session import scratch_path
-    from skyweave.sinks.writers import write_sky_index
     idx = index.build_sky_index(tables.ref_stars(spark, root), n_blocks)
     path = out or scratch_path(spark, "sky-index")
-    write_sky_index(idx, path)
-    return spark.read.parquet(f"{path}/blocks").select(
+    writers.write_sky_index(idx, path)
+    return writers.read_stored(spark, f"{path}/blocks").select(
         "ccd_num", "block_index", "min_x", "min_y", "max_x", "max_y", "n_stars")
 
 

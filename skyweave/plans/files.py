@@ -46,7 +46,7 @@ def convert_text_catalogs(spark: SparkSession, root: str, out: str | None = None
     """Raw frame catalog text to typed rows, bad lines set aside; returns the stored rows."""
     path = _out(spark, out, "catalogs")
     rows, _ = convert_catalogs(spark, tables.catalog_lines(spark, root), path)
-    return spark.read.parquet(rows).select("file_name", "line_no", *CATALOG_COLUMNS)
+    return writers.read_stored(spark, rows).select("file_name", "line_no", *CATALOG_COLUMNS)
 
 
 def parse_survey_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +122,7 @@ def build_template_from_survey(spark: SparkSession, root: str, area_sq_deg: floa
                  (F.col("_y") + F.col("y_off")).alias("y_pix"))
     path = _out(spark, out, "template")
     writers.write_parquet(t, path, ["ccd_num"], ["orig_catid"])
-    return spark.read.parquet(path).select("star_id", "ccd_num", "orig_catid", "survey_id", "ra", "dec",
+    return writers.read_stored(spark, path).select("star_id", "ccd_num", "orig_catid", "survey_id", "ra", "dec",
                                            "mag", "x_pix", "y_pix")
 
 
@@ -136,7 +136,7 @@ def promote_first_frame_template(spark: SparkSession, root: str, out: str | None
                  "ra", "dec", "mag", "x_pix", "y_pix")
     path = _out(spark, out, "first-frame-template")
     writers.write_parquet(t, path, ["ccd_num"], ["orig_catid"])
-    return spark.read.parquet(path).select("star_id", "ccd_num", "orig_catid", "ra", "dec", "mag",
+    return writers.read_stored(spark, path).select("star_id", "ccd_num", "orig_catid", "ra", "dec", "mag",
                                            "x_pix", "y_pix")
 
 
@@ -150,7 +150,7 @@ def archive_frames(spark: SparkSession, root: str, radius: float = settings.MATC
     m = match_plane(s.detections, s.ref_stars, radius)
     path = _out(spark, out, "archive")
     writers.archive_frames(m, path)
-    return spark.read.parquet(path).select("ccd_num", "imageid", "orig_catid", "night", "star_id",
+    return writers.read_stored(spark, path).select("ccd_num", "imageid", "orig_catid", "night", "star_id",
                                            "timestamp", "mag")
 
 
@@ -159,7 +159,7 @@ def compact_frames(spark: SparkSession, root: str, ratio: int = 200, out: str |
     returns per-group row counts and frame ranges read back from the files."""
     path = _out(spark, out, "compacted")
     writers.compact_frames(tables.detections(spark, root), path, ratio)
-    stored = spark.read.parquet(path)
+    stored = writers.read_stored(spark, path)
     return stored.groupBy("ccd_num", "file_group").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("imageid").alias("first_imageid"),
         F.max("imageid").alias("last_imageid"))
@@ -172,7 +172,7 @@ def load_with_row_ids(spark: SparkSession, root: str, mode: str = "recreate",
                               by_frame=False).drop("received_at", "n_copies")
     path = target or scratch_path(spark, "loaded")
     writers.append_with_ids(spark, det, path, mode)
-    return spark.read.parquet(path).select("row_id", "ccd_num", "imageid", "orig_catid")
+    return writers.read_stored(spark, path).select("row_id", "ccd_num", "imageid", "orig_catid")
 
 
 def write_observations_by_star(spark: SparkSession, root: str, buckets: int = 16,
@@ -181,7 +181,7 @@ def write_observations_by_star(spark: SparkSession, root: str, buckets: int = 16
     obs = Survey(spark, root).observations.select("star_id", "imageid", "ccd_num", "timestamp", "mag")
     path = _out(spark, out, "by-star")
     writers.write_by_star(obs, path, buckets)
-    return spark.read.parquet(path).select("star_id", "imageid", "ccd_num", "bucket", "timestamp", "mag")
+    return writers.read_stored(spark, path).select("star_id", "imageid", "ccd_num", "bucket", "timestamp", "mag")
 
 
 def write_observations_by_ccd(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -189,7 +189,7 @@ def write_observations_by_ccd(spark: SparkSession, root: str, out: str | None =
     obs = Survey(spark, root).observations.select("star_id", "imageid", "ccd_num", "timestamp", "mag")
     path = _out(spark, out, "by-ccd")
     writers.write_by_ccd(obs, path)
-    return spark.read.parquet(path).select("star_id", "imageid", "ccd_num", "night", "timestamp", "mag")
+    return writers.read_stored(spark, path).select("star_id", "imageid", "ccd_num", "night", "timestamp", "mag")
 
 
 def write_photometry_by_block(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -197,7 +197,7 @@ def write_photometry_by_block(spark: SparkSession, root: str, out: str | None =
     obs = Survey(spark, root).observations
     path = _out(spark, out, "photometry")
     writers.write_by_block(obs, path)
-    return spark.read.parquet(path).select("ccd_num", "block_index", "star_id", "imageid", "mag",
+    return writers.read_stored(spark, path).select("ccd_num", "block_index", "star_id", "imageid", "mag",
                                            "timestamp")
 
 

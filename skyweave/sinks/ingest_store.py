@@ -51,4 +51,4 @@ def store_ingest(s, out: str | None = None) -> DataFrame:
         "episode_id", "star_id", (F.col("state") == "new").alias("is_new"), "ccd_num", "imageid",
         "orig_catid", "ra", "dec", "mag", "x_pix", "y_pix", "timestamp")
     writers.write_parquet(points, f"{path}/episode_points", ["ccd_num"], ["episode_id", "imageid"])
-    return s.spark.read.parquet(f"{path}/ingest").select(*INGEST_COLUMNS)
+    return writers.read_stored(s.spark, f"{path}/ingest").select(*INGEST_COLUMNS)

@@ -32,6 +32,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     w.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored table back; partition values keep their stored types
+    (``night`` labels stay strings, camera numbers ints)."""
+    df = spark.read.parquet(path)
+    casts = {"night": "string", "ccd_num": "int", "bucket": "int", "file_group": "int"}
+    for c, t in casts.items():
+        if c in df.columns:
+            df = df.withColumn(c, F.col(c).cast(t))
+    return df
+
+
 def write_sky_index(idx: SkyIndex, path: str) -> None:
     """Camera boxes, non-empty blocks and the block-tagged template."""
     write_parquet(idx.bounds, f"{path}/ccds")
