@@ -55,29 +55,34 @@ def calibrate(matched: DataFrame, k: float = settings.VARIABILITY_K,
     cells with equal weight, ``mag_norm`` and ``is_variable``.
     """
     used = F.col("star_id").isNotNull() & F.col("mag").isNotNull()
-    ratio = F.when(used, flux_ratio("s_mag", "mag"))
-    df = matched.withColumn("ratio", ratio).withColumn("_used", used)
+    df = matched.withColumns({"ratio": F.when(used, flux_ratio("s_mag", "mag")), "_used": used})
     calib = F.when(F.col("_used") & (F.col("mag_err") < F.lit(max_mag_err)), F.col("ratio"))
-    df = (df.withColumn("n_matched", F.count(F.when(F.col("_used"), 1)).over(_cell()))
-          .withColumn("mean_ratio", F.avg("ratio").over(_cell()))
-          .withColumn("dev_ratio", F.stddev_pop("ratio").over(_cell()))
-          .withColumn("median_ratio", F.percentile(calib, F.lit(0.5)).over(_cell()))
-          .withColumn("_rep_catid", F.min(F.when(F.col("_used"), F.col("orig_catid"))).over(_cell())))
+    cell = _cell()
+    df = df.withColumns({
+        "n_matched": F.count(F.when(F.col("_used"), 1)).over(cell),
+        "mean_ratio": F.avg("ratio").over(cell),
+        "dev_ratio": F.stddev_pop("ratio").over(cell),
+        "median_ratio": F.percentile(calib, F.lit(0.5)).over(cell),
+        "_rep_catid": F.min(F.when(F.col("_used"), F.col("orig_catid"))).over(cell),
+    })
     df = df.withColumn("mag_diff", mag_offset("median_ratio"))
     # one representative row per cell that has statistics: frame means weight cells equally
     rep = F.col("_used") & (F.col("orig_catid") == F.col("_rep_catid"))
-    for c in ("mean_ratio", "dev_ratio", "median_ratio", "mag_diff"):
-        df = df.withColumn(f"f_{c}", F.avg(F.when(rep, F.col(c))).over(_frame()))
-    df = df.withColumn("f_n_cells", F.count(F.when(rep, 1)).over(_frame()))
+    frame = _frame()
+    frame_stats = {f"f_{c}": F.avg(F.when(rep, F.col(c))).over(frame)
+                   for c in ("mean_ratio", "dev_ratio", "median_ratio", "mag_diff")}
+    frame_stats["f_n_cells"] = F.count(F.when(rep, 1)).over(frame)
+    df = df.withColumns(frame_stats)
     matched_flag = F.col("star_id").isNotNull()
     offset = F.coalesce(F.when(matched_flag, F.col("mag_diff")), F.col("f_mag_diff"))
     variable = (matched_flag & F.col("mag").isNotNull() & F.col("median_ratio").isNotNull()
                 & F.col("dev_ratio").isNotNull()
                 & (F.abs(F.col("ratio") - F.col("median_ratio")) > F.lit(float(k)) * F.col("dev_ratio")))
-    return (df.withColumn("mag_norm", F.col("mag") + offset)
-              .withColumn("is_variable", F.coalesce(variable, F.lit(False)))
-              .withColumn("is_cell_rep", F.coalesce(rep, F.lit(False)))
-              .drop("_used", "_rep_catid"))
+    return df.withColumns({
+        "mag_norm": F.col("mag") + offset,
+        "is_variable": F.coalesce(variable, F.lit(False)),
+        "is_cell_rep": F.coalesce(rep, F.lit(False)),
+    }).drop("_used", "_rep_catid")
 
 
 def cell_flux_stats(calibrated: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Observations, episode labels and episodes.
 
-After calibration the matched detections are hash partitioned once by
-``star_id``; choosing one observation per star and frame, the gaps-and-islands
-numbering of abnormal runs and the per-episode aggregation all reuse that
-partitioning.  A star contributes at most one row per frame, so no group can
-grow beyond the number of frames.
+The observation kept for a star in a frame is chosen inside the frame: the
+window is keyed by (camera, frame, star), which the frame partitioning of
+the calibrated detections already satisfies, so no shuffle is needed.  Only
+abnormal observations are then hash partitioned by ``star_id`` for the
+gaps-and-islands numbering of runs and the per-episode aggregation, so the
+one star shuffle moves a small fraction of the data.  A star contributes at
+most one row per frame, so no group grows beyond the number of frames.
 """
 
 from __future__ import annotations
@@ -18,14 +20,13 @@ from skyweave.functions.ids import episode_id
 def with_kept(calibrated: DataFrame) -> DataFrame:
     """Adds ``is_kept``: the matched detection closest to its star in a frame.
 
-    Ties go to the lowest ``orig_catid``.  Unmatched rows are never kept and
-    are kept out of the window so they do not pile up under a null key.
+    Ties go to the lowest ``orig_catid``; unmatched rows are never kept.  A
+    star belongs to one camera, so keying the window by (camera, frame, star)
+    groups the same rows as (star, frame) and reuses the frame partitioning.
     """
-    matched = calibrated.where(F.col("star_id").isNotNull()).repartition("star_id")
-    w = Window.partitionBy("star_id", "imageid").orderBy("dist", "orig_catid")
-    matched = matched.withColumn("is_kept", F.row_number().over(w) == 1)
-    unmatched = calibrated.where(F.col("star_id").isNull()).withColumn("is_kept", F.lit(False))
-    return matched.unionByName(unmatched)
+    w = Window.partitionBy("ccd_num", "imageid", "star_id").orderBy("dist", "orig_catid")
+    kept = F.col("star_id").isNotNull() & (F.row_number().over(w) == 1)
+    return calibrated.withColumn("is_kept", kept)
 
 
 def observations(calibrated: DataFrame) -> DataFrame:
@@ -33,9 +34,7 @@ def observations(calibrated: DataFrame) -> DataFrame:
 
     The block is the template star's (``s_block_index``), not the detection's.
     """
-    matched = calibrated.where(F.col("star_id").isNotNull()).repartition("star_id")
-    w = Window.partitionBy("star_id", "imageid").orderBy("dist", "orig_catid")
-    obs = matched.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
+    obs = with_kept(calibrated).where(F.col("is_kept")).drop("is_kept")
     return obs.withColumnRenamed("s_block_index", "block_index")
 
 
@@ -46,20 +45,23 @@ def label_points(obs: DataFrame, flag: str = "is_variable") -> DataFrame:
     consecutive ``imageid``: a frame where the star is normal or absent ends
     it.  Runs are numbered by ``imageid - row_number()`` among the star's
     abnormal rows; the id is ``ab_<star>_<timestamp of the first point>``.
+    Normal rows never leave their partition.
     """
-    ab = F.coalesce(F.col(flag), F.lit(False))
-    df = obs.withColumn("_ab", ab)
-    run = Window.partitionBy("star_id", "_ab").orderBy("imageid")
-    df = df.withColumn("_grp", F.col("imageid") - F.row_number().over(run))
-    island = Window.partitionBy("star_id", "_ab", "_grp")
-    df = (df.withColumn("_first", F.min("imageid").over(island))
-            .withColumn("_t0", F.min_by("timestamp", "imageid").over(island)))
-    state = (F.when(~F.col("_ab"), F.lit("normal"))
-             .when(F.col("imageid") == F.col("_first"), F.lit("new"))
-             .otherwise(F.lit("continuing")))
-    return (df.withColumn("state", state)
-              .withColumn("episode_id", F.when(F.col("_ab"), episode_id("star_id", "_t0")))
-              .drop("_grp", "_first", "_t0"))
+    ab_flag = F.coalesce(F.col(flag), F.lit(False))
+    df = obs.withColumn("_ab", ab_flag)
+    ab = df.where(F.col("_ab"))
+    run = Window.partitionBy("star_id").orderBy("imageid")
+    ab = ab.withColumn("_grp", F.col("imageid") - F.row_number().over(run))
+    island = Window.partitionBy("star_id", "_grp")
+    ab = ab.withColumns({"_first": F.min("imageid").over(island),
+                         "_t0": F.min_by("timestamp", "imageid").over(island)})
+    ab = ab.withColumns({
+        "state": F.when(F.col("imageid") == F.col("_first"), F.lit("new")).otherwise(F.lit("continuing")),
+        "episode_id": episode_id("star_id", "_t0"),
+    }).drop("_grp", "_first", "_t0")
+    normal = df.where(~F.col("_ab")).withColumns({"state": F.lit("normal"),
+                                                  "episode_id": F.lit(None).cast("string")})
+    return ab.unionByName(normal)
 
 
 EPISODE_COLUMNS = ["episode_id", "star_id", "ccd_num", "block_index", "x_pix", "y_pix",

@@ -55,8 +55,7 @@ def plane_pairs(det: DataFrame, tmpl: DataFrame, radius: float = settings.MATCH_
     lo_y, hi_y = F.floor((F.col("s_y") - radius) / side), F.floor((F.col("s_y") + radius) / side)
     halo = (stars.withColumn("s_cx", F.explode(F.sequence(lo_x, hi_x)))
             .withColumn("s_cy", F.explode(F.sequence(lo_y, hi_y))))
-    d = (det.withColumn("cx", F.floor(F.col("x_pix") / side))
-         .withColumn("cy", F.floor(F.col("y_pix") / side)))
+    d = det.withColumns({"cx": F.floor(F.col("x_pix") / side), "cy": F.floor(F.col("y_pix") / side)})
     dx = F.col("x_pix") - F.col("s_x")
     dy = F.col("y_pix") - F.col("s_y")
     cond = ((F.col("ccd_num") == F.col("s_ccd")) & (F.col("cx") == F.col("s_cx"))

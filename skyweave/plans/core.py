@@ -22,6 +22,9 @@ from skyweave.sources import tables
 from skyweave.sources.tables import FRAME_KEY
 
 
+_SKY_INDEXES: dict[tuple, SkyIndex] = {}
+
+
 class Survey:
     """Lazily built DataFrames of one survey root with one set of settings."""
 
@@ -67,7 +70,19 @@ class Survey:
     # ---------------------------------------------------------------- index
     @cached_property
     def sky_index(self) -> SkyIndex:
-        return build_sky_index(self.ref_stars, self.n_blocks)
+        """Camera boxes, blocks and the block-tagged template.
+
+        These are dimensions (one promoted frame per camera), so they are
+        cached once per session, root and block count and shared by every
+        query and setting on those tables.
+        """
+        key = (self.spark.sparkContext.applicationId, id(self.spark), self.root, self.n_blocks)
+        idx = _SKY_INDEXES.get(key)
+        if idx is None:
+            built = build_sky_index(self.ref_stars, self.n_blocks)
+            idx = _SKY_INDEXES[key] = SkyIndex(bounds=built.bounds.cache(), blocks=built.blocks.cache(),
+                                               template=built.template.cache())
+        return idx
 
     @cached_property
     def template(self) -> DataFrame:
@@ -98,6 +113,31 @@ class Survey:
         return ep.episodes(self.labeled)
 
 
+_SURVEYS: dict[tuple, Survey] = {}
+_MAX_SURVEYS = 16
+
+
+def survey_of(spark: SparkSession, root: str, **settings_kw) -> Survey:
+    """The shared :class:`Survey` of a root and settings within a session.
+
+    Queries on the same tables reuse one lineage (and its cached dimension
+    tables) instead of rebuilding the plan each time; only plans are kept,
+    the detections themselves are never cached.
+    """
+    kw = dict(settings_kw)
+    if "detection_columns" in kw:
+        kw["detection_columns"] = tuple(kw["detection_columns"])
+    if "grid" in kw:
+        kw["grid"] = tuple(kw["grid"])
+    key = (spark.sparkContext.applicationId, id(spark), root, tuple(sorted(kw.items())))
+    hit = _SURVEYS.get(key)
+    if hit is None:
+        if len(_SURVEYS) >= _MAX_SURVEYS:
+            _SURVEYS.pop(next(iter(_SURVEYS)))
+        hit = _SURVEYS[key] = Survey(spark, root, **settings_kw)
+    return hit
+
+
 def time_filter(col: str, a, b, closed: bool = True):
     """``a <= t <= b`` (or strict when not closed); a null bound is unbounded."""
     cond = F.lit(True)

@@ -7,15 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyweave import settings
 from skyweave.operators import episodes as ep
-from skyweave.plans.core import Survey, ids_frame
-from skyweave.sources import tables
+from skyweave.plans.core import ids_frame, survey_of
 
 
 def build_episodes(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
     """Each star's maximal runs of consecutive abnormal frames, one row per episode."""
-    return Survey(spark, root, **settings_kw).episodes
+    return survey_of(spark, root, **settings_kw).episodes
 
 
 BUILD_EPISODES_SQL = """
@@ -26,7 +24,7 @@ SELECT episode_id, star_id, ccd_num, block_index, x_pix, y_pix, t_begin, t_end,
 
 def label_episode_points(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
     """Every observation labelled 'normal', 'new' (first point) or 'continuing'."""
-    lab = Survey(spark, root, **settings_kw).labeled
+    lab = survey_of(spark, root, **settings_kw).labeled
     return lab.select("star_id", "imageid", "timestamp", "mag", "state", "episode_id")
 
 
@@ -37,7 +35,7 @@ SELECT star_id, imageid, timestamp, mag, state, episode_id FROM labeled
 
 def block_event_counts(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
     """Per (camera, template block, frame): abnormal stars and new episodes."""
-    lab = Survey(spark, root, **settings_kw).labeled
+    lab = survey_of(spark, root, **settings_kw).labeled
     return ep.block_event_counts(lab).select(
         "ccd_num", "block_index", "imageid", "timestamp", "n_active", "n_new")
 
@@ -51,7 +49,7 @@ FROM labeled WHERE state <> 'normal' GROUP BY ccd_num, block_index, imageid
 
 def recovered_stars(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
     """Stars abnormal in the previous frame of their camera but not in this existing one."""
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     return ep.recovered_stars(s.labeled, s.frames)
 
 
@@ -66,7 +64,7 @@ WHERE EXISTS (SELECT 1 FROM detections d WHERE d.ccd_num = a.ccd_num AND d.image
 
 def abnormal_star_total(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
     """Per camera of the layout, distinct stars that ever had an episode (0 if none)."""
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     per = s.episodes.groupBy("ccd_num").agg(F.countDistinct("star_id").alias("n_stars"))
     cams = s.ccd_layout.select("ccd_num")
     return (cams.join(per, "ccd_num", "left")
@@ -88,7 +86,7 @@ def episodes_active_at(spark: SparkSession, root: str, instants: Iterable[int] |
     an episode is copied to each bin it overlaps (episodes last minutes, so
     one or two), instants fall in one bin each.
     """
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     if instants is None:
         ts = s.raw_detections.select(F.col("timestamp").alias("t")).distinct()
     else:
@@ -105,11 +103,3 @@ EPISODES_ACTIVE_AT_SQL = """
 , ts AS (SELECT DISTINCT timestamp AS t FROM detections)
 SELECT ts.t, e.episode_id, e.star_id FROM ts JOIN episodes e ON e.t_begin <= ts.t AND ts.t <= e.t_end
 """
-
-
-def frames_table(spark: SparkSession, root: str) -> DataFrame:
-    return tables.detections(spark, root).select("ccd_num", "imageid").distinct()
-
-
-DEFAULT_SETTINGS = dict(radius=settings.MATCH_RADIUS_PX, grid=settings.FLUX_GRID,
-                        k=settings.VARIABILITY_K, n_blocks=settings.N_BLOCKS)

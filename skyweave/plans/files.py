@@ -19,7 +19,7 @@ from skyweave.functions.geometry import sky_to_local_pixel
 from skyweave.functions.ids import night_label, star_id
 from skyweave.operators import episodes as ep
 from skyweave.operators.dedup import distinct_detections
-from skyweave.plans.core import Survey
+from skyweave.plans.core import Survey, survey_of
 from skyweave.plans.ingest import frame_summary_df
 from skyweave.plans.search import context_curves, found_episodes
 from skyweave.session import scratch_path
@@ -146,7 +146,7 @@ def archive_frames(spark: SparkSession, root: str, radius: float = settings.MATC
                    out: str | None = None) -> DataFrame:
     """Archive every distinct detection, matched or not, with its star id, by night and camera."""
     from skyweave.operators.matching import match_plane
-    s = Survey(spark, root, radius=radius, detection_columns=CATALOG_COLUMNS)
+    s = survey_of(spark, root, radius=radius, detection_columns=CATALOG_COLUMNS)
     m = match_plane(s.detections, s.ref_stars, radius)
     path = _out(spark, out, "archive")
     writers.archive_frames(m, path)
@@ -178,7 +178,7 @@ def load_with_row_ids(spark: SparkSession, root: str, mode: str = "recreate",
 def write_observations_by_star(spark: SparkSession, root: str, buckets: int = 16,
                                out: str | None = None) -> DataFrame:
     """Observations stored by camera and star bucket; returns the stored rows."""
-    obs = Survey(spark, root).observations.select("star_id", "imageid", "ccd_num", "timestamp", "mag")
+    obs = survey_of(spark, root).observations.select("star_id", "imageid", "ccd_num", "timestamp", "mag")
     path = _out(spark, out, "by-star")
     writers.write_by_star(obs, path, buckets)
     return writers.read_stored(spark, path).select("star_id", "imageid", "ccd_num", "bucket", "timestamp", "mag")
@@ -186,7 +186,7 @@ def write_observations_by_star(spark: SparkSession, root: str, buckets: int = 16
 
 def write_observations_by_ccd(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Observations stored by night and camera in time order; returns the stored rows."""
-    obs = Survey(spark, root).observations.select("star_id", "imageid", "ccd_num", "timestamp", "mag")
+    obs = survey_of(spark, root).observations.select("star_id", "imageid", "ccd_num", "timestamp", "mag")
     path = _out(spark, out, "by-ccd")
     writers.write_by_ccd(obs, path)
     return writers.read_stored(spark, path).select("star_id", "imageid", "ccd_num", "night", "timestamp", "mag")
@@ -194,7 +194,7 @@ def write_observations_by_ccd(spark: SparkSession, root: str, out: str | None =
 
 def write_photometry_by_block(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Narrow photometry stored by night and camera, sorted by block and time."""
-    obs = Survey(spark, root).observations
+    obs = survey_of(spark, root).observations
     path = _out(spark, out, "photometry")
     writers.write_by_block(obs, path)
     return writers.read_stored(spark, path).select("ccd_num", "block_index", "star_id", "imageid", "mag",
@@ -230,7 +230,7 @@ def export_light_curves_json(spark: SparkSession, root: str, a=None, b=None, cir
 def export_episode_ids_text(spark: SparkSession, root: str, a=None, b=None, circle=None,
                             exact: bool = False, out: str | None = None) -> DataFrame:
     """Found episode ids and per-star episode counts as two text outputs, read back."""
-    found = found_episodes(Survey(spark, root), a, b, circle, exact)
+    found = found_episodes(survey_of(spark, root), a, b, circle, exact)
     path = _out(spark, out, "episode-text")
     writers.export_text(found.select("episode_id"), f"{path}/ids")
     per = found.groupBy("star_id").agg(F.count(F.lit(1)).alias("n"))
@@ -251,7 +251,7 @@ FRAME_SUMMARY_SCHEMA = StructType([
 def export_result_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The frame summary as CSV with a header, read back with its schema."""
     path = _out(spark, out, "summary-csv")
-    writers.export_csv(frame_summary_df(Survey(spark, root)), path)
+    writers.export_csv(frame_summary_df(survey_of(spark, root)), path)
     return spark.read.schema(FRAME_SUMMARY_SCHEMA).option("header", True).csv(path)
 
 

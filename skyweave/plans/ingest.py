@@ -11,7 +11,7 @@ from skyweave.functions.photometry import expected_mag_error as exp_err
 from skyweave.functions.photometry import flux_mjy, unit_vector, zone
 from skyweave.operators import calibration, matching
 from skyweave.operators.dedup import distinct_detections
-from skyweave.plans.core import Survey
+from skyweave.plans.core import Survey, survey_of
 from skyweave.session import shared_dir
 from skyweave.sources import tables
 from skyweave.sources.tables import DETECTION_KEY
@@ -28,7 +28,7 @@ def _truncate(c):
 
 def match_plane(spark: SparkSession, root: str, radius: float = settings.MATCH_RADIUS_PX) -> DataFrame:
     """Nearest same-camera template star strictly within ``radius`` pixels, or nulls."""
-    s = Survey(spark, root, radius=radius)
+    s = survey_of(spark, root, radius=radius)
     m = matching.match_plane(s.detections, s.ref_stars, radius)
     return m.select(*KEY, "star_id", F.col("s_mag").alias("ref_mag"), "dist")
 
@@ -38,7 +38,7 @@ MATCH_PLANE_SQL = "SELECT ccd_num, imageid, orig_catid, star_id, s_mag AS ref_ma
 
 def matched_pairs(spark: SparkSession, root: str, radius: float = settings.MATCH_RADIUS_PX) -> DataFrame:
     """Matched detection/star pairs with both positions and their distance."""
-    s = Survey(spark, root, radius=radius)
+    s = survey_of(spark, root, radius=radius)
     m = matching.match_plane(s.detections, s.ref_stars, radius)
     return m.where(F.col("star_id").isNotNull()).select(
         *KEY, "star_id", F.col("x_pix").alias("det_x"), F.col("y_pix").alias("det_y"),
@@ -53,7 +53,7 @@ FROM matched WHERE star_id IS NOT NULL
 
 def match_report(spark: SparkSession, root: str, radius: float = settings.MATCH_RADIUS_PX) -> DataFrame:
     """Every distinct detection with its match, nulls (never 0) when unmatched."""
-    s = Survey(spark, root, radius=radius)
+    s = survey_of(spark, root, radius=radius)
     m = matching.match_plane(s.detections, s.ref_stars, radius)
     return m.select(*KEY, F.col("x_pix").alias("det_x"), F.col("y_pix").alias("det_y"), "star_id",
                     F.col("s_x").alias("star_x"), F.col("s_y").alias("star_y"), "dist")
@@ -68,7 +68,7 @@ FROM matched
 def transient_candidates(spark: SparkSession, root: str,
                          radius: float = settings.MATCH_RADIUS_PX) -> DataFrame:
     """Detections with no same-camera star within the radius."""
-    s = Survey(spark, root, radius=radius)
+    s = survey_of(spark, root, radius=radius)
     pairs = matching.plane_pairs(s.detections, s.ref_stars, radius, "left_anti")
     return pairs.select(*KEY, "timestamp", "x_pix", "y_pix", "mag")
 
@@ -81,7 +81,7 @@ SELECT ccd_num, imageid, orig_catid, timestamp, x_pix, y_pix, mag FROM matched W
 def identify_observations(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
     """One observation per (star, frame): the closest matched detection, with the
     template star's block."""
-    obs = Survey(spark, root, **settings_kw).observations
+    obs = survey_of(spark, root, **settings_kw).observations
     return obs.select("star_id", "ccd_num", "imageid", "orig_catid", "timestamp", "mag", "dist",
                       "block_index")
 
@@ -94,7 +94,7 @@ SELECT star_id, ccd_num, imageid, orig_catid, timestamp, mag, dist, block_index
 def nearest_plane(spark: SparkSession, root: str) -> DataFrame:
     """Nearest same-camera star with no radius limit."""
     shared_dir(spark)
-    s = Survey(spark, root)
+    s = survey_of(spark, root)
     return matching.nearest_plane(s.detections, s.ref_stars)
 
 
@@ -122,7 +122,7 @@ ASSIGN_FLUX_CELLS_SQL = "SELECT ccd_num, imageid, orig_catid, cell FROM matched"
 
 def cell_flux_stats(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
     """Per frame and cell: ratio mean, population deviation, calibrator median, offset."""
-    return calibration.cell_flux_stats(Survey(spark, root, **settings_kw).calibrated)
+    return calibration.cell_flux_stats(survey_of(spark, root, **settings_kw).calibrated)
 
 
 CELL_FLUX_STATS_SQL = """
@@ -132,7 +132,7 @@ SELECT ccd_num, imageid, cell, n_matched, mean_ratio, dev_ratio, median_ratio, m
 
 def frame_flux_stats(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
     """Per frame: the cell statistics averaged over cells with equal weight."""
-    return calibration.frame_flux_stats(Survey(spark, root, **settings_kw).calibrated)
+    return calibration.frame_flux_stats(survey_of(spark, root, **settings_kw).calibrated)
 
 
 FRAME_FLUX_STATS_SQL = """
@@ -142,7 +142,7 @@ SELECT ccd_num, imageid, n_cells, mean_ratio, dev_ratio, median_ratio, mag_diff
 
 def normalize_mags(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
     """Calibrated magnitude: the cell's offset for matches, else the frame's."""
-    return Survey(spark, root, **settings_kw).calibrated.select(*KEY, "mag_norm")
+    return survey_of(spark, root, **settings_kw).calibrated.select(*KEY, "mag_norm")
 
 
 NORMALIZE_MAGS_SQL = "SELECT ccd_num, imageid, orig_catid, mag_norm FROM calibrated"
@@ -150,7 +150,7 @@ NORMALIZE_MAGS_SQL = "SELECT ccd_num, imageid, orig_catid, mag_norm FROM calibra
 
 def flag_variables(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
     """Matched detections with their variability flag."""
-    c = Survey(spark, root, **settings_kw).calibrated
+    c = survey_of(spark, root, **settings_kw).calibrated
     return c.where(F.col("star_id").isNotNull()).select(*KEY, "star_id", "is_variable")
 
 
@@ -179,7 +179,7 @@ def with_in_area(df: DataFrame, layout: DataFrame) -> DataFrame:
 
 def flag_in_field(spark: SparkSession, root: str, radius: float = settings.MATCH_RADIUS_PX) -> DataFrame:
     """Matched (0), unmatched inside the camera field (1) or outside it (-1)."""
-    s = Survey(spark, root, radius=radius)
+    s = survey_of(spark, root, radius=radius)
     m = matching.match_plane(s.detections, s.ref_stars, radius)
     return with_in_area(m, s.ccd_layout).select(*KEY, "in_area")
 
@@ -196,7 +196,7 @@ FROM matched m LEFT JOIN ccd_layout c ON c.ccd_num = m.ccd_num
 def flag_in_field_sky(spark: SparkSession, root: str,
                       radius: float = settings.MATCH_RADIUS_PX) -> DataFrame:
     """The field flag from ra/dec projected onto the camera (TAN, no rotation)."""
-    s = Survey(spark, root, radius=radius)
+    s = survey_of(spark, root, radius=radius)
     m = matching.match_plane(s.detections, s.ref_stars, radius)
     p = sky_to_local_pixel("ra", "dec", "ra0", "dec0", "pixel_scale", "width", "height")
     cams = s.ccd_layout.select(F.col("ccd_num").alias("_l_ccd"), "width", "height", "ra0", "dec0",
@@ -226,7 +226,7 @@ def frame_summary_df(s: Survey) -> DataFrame:
 def frame_summary(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
     """Per frame: rows received (repeats included), distinct detections,
     matched, unmatched and variable counts."""
-    return frame_summary_df(Survey(spark, root, **settings_kw))
+    return frame_summary_df(survey_of(spark, root, **settings_kw))
 
 
 FRAME_SUMMARY_SQL = """
@@ -316,7 +316,7 @@ def nearest_sphere(spark: SparkSession, root: str) -> DataFrame:
 def compare_matches(spark: SparkSession, root: str, radius: float = settings.MATCH_RADIUS_PX,
                     radius_deg: float = settings.MATCH_RADIUS_DEG) -> DataFrame:
     """Plane match against sky match of the same detections, counted by outcome."""
-    s = Survey(spark, root, radius=radius, detection_columns=["x_pix", "y_pix", "ra", "dec"])
+    s = survey_of(spark, root, radius=radius, detection_columns=["x_pix", "y_pix", "ra", "dec"])
     plane = matching.match_plane(s.detections, s.ref_stars, radius).select(
         *KEY, F.col("star_id").alias("p_star"))
     sky = matching.match_sphere(s.detections, s.ref_stars, radius_deg).select(
@@ -343,8 +343,7 @@ def ingest_result(s: Survey) -> DataFrame:
     """Per distinct detection: match, calibrated magnitude, flags and whether it
     is the observation kept for its star and frame."""
     from skyweave.operators.episodes import with_kept
-    c = with_in_area(s.calibrated, s.ccd_layout)
-    return with_kept(c)
+    return with_kept(with_in_area(s.calibrated, s.ccd_layout))
 
 
 def ingest_frames(spark: SparkSession, root: str, out: str | None = None, **settings_kw) -> DataFrame:
@@ -356,7 +355,7 @@ def ingest_frames(spark: SparkSession, root: str, out: str | None = None, **sett
     ``episodes`` and ``episode_points``.  Returns the stored ingest table.
     """
     from skyweave.sinks.ingest_store import store_ingest
-    s = Survey(spark, root, detection_columns=tables.CATALOG_COLUMNS, **settings_kw)
+    s = survey_of(spark, root, detection_columns=tables.CATALOG_COLUMNS, **settings_kw)
     return store_ingest(s, out)
 
 

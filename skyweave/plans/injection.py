@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyweave import settings
 from skyweave.operators import calibration, episodes as ep
-from skyweave.plans.core import Survey
+from skyweave.plans.core import survey_of
 from skyweave.session import scratch_path
 from skyweave.sources import tables
 
@@ -46,7 +46,7 @@ def overlay(obs: DataFrame, requests: DataFrame) -> DataFrame:
 
 def overlay_injections(spark: SparkSession, root: str) -> DataFrame:
     """Every observation with its magnitude after users' injection requests."""
-    s = Survey(spark, root)
+    s = survey_of(spark, root)
     out = overlay(s.observations, tables.injections(spark, root))
     return out.select("star_id", "imageid", "mag", "is_injected",
                       F.col("injection_id").cast("bigint").alias("injection_id"))
@@ -60,7 +60,7 @@ def inject_and_recover(spark: SparkSession, root: str, k: float = settings.VARIA
     frames are recalibrated (cell statistics and flags) and episodes rebuilt on
     the changed data and stored under ``out`` (a fresh folder by default).
     """
-    s = Survey(spark, root, k=k)
+    s = survey_of(spark, root, k=k)
     reqs = tables.injections(spark, root)
     pts = injection_points(reqs)
     kept = s.observations.select("star_id", "imageid", "orig_catid").join(pts, ["star_id", "imageid"])

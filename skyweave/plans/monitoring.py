@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyweave import settings
 from skyweave.functions.ids import survey_seconds
 from skyweave.operators.dedup import distinct_detections
-from skyweave.plans.core import Survey
+from skyweave.plans.core import survey_of
 from skyweave.plans.ingest import frame_summary_df
 from skyweave.sources import tables
 
@@ -165,7 +165,7 @@ def running_totals(spark: SparkSession, root: str, every: int = 5,
     Per-round sums form a small table (one row per round); the running sum
     over it is the only step that sees all rounds.
     """
-    fs = frame_summary_df(Survey(spark, root, **settings_kw))
+    fs = frame_summary_df(survey_of(spark, root, **settings_kw))
     per = fs.groupBy(F.floor(F.col("timestamp") / F.lit(cadence_s)).alias("round")).agg(
         F.sum("n_rows").alias("r_rows"), F.sum("n_detections").alias("r_det"),
         F.sum("n_matched").alias("r_m"), F.sum("n_unmatched").alias("r_u"))

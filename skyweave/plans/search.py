@@ -24,7 +24,7 @@ from skyweave.functions.ids import star_of_episode
 from skyweave.operators import episodes as ep
 from skyweave.operators.index import select_in_circle
 from skyweave.plans.catalog import cone_stars, neighbor_stars
-from skyweave.plans.core import Survey, ids_frame, time_filter
+from skyweave.plans.core import Survey, survey_of, ids_frame, time_filter
 from skyweave.plans.reference import bound_sql
 
 Circle = tuple[float, float, float]
@@ -91,7 +91,7 @@ def find_episodes(spark: SparkSession, root: str, a=None, b=None, circle: Circle
                   exact: bool = False, **settings_kw) -> DataFrame:
     """Episodes overlapping ``[a, b]`` whose star lies in the circle's blocks
     (or, with ``exact``, in the circle itself)."""
-    f = found_episodes(Survey(spark, root, **settings_kw), a, b, circle, exact)
+    f = found_episodes(survey_of(spark, root, **settings_kw), a, b, circle, exact)
     return f.select("episode_id", "star_id", "ccd_num", "block_index", "x_pix", "y_pix",
                     "t_begin", "t_end", "n_points")
 
@@ -105,7 +105,7 @@ SELECT episode_id, star_id, ccd_num, block_index, x_pix, y_pix, t_begin, t_end,
 def count_episodes(spark: SparkSession, root: str, a=None, b=None, circle: Circle | None = None,
                    **settings_kw) -> DataFrame:
     """Number of episodes (not stars) found in the range and the circle's blocks."""
-    f = found_episodes(Survey(spark, root, **settings_kw), a, b, circle, False)
+    f = found_episodes(survey_of(spark, root, **settings_kw), a, b, circle, False)
     return f.agg(F.count(F.lit(1)).alias("n_episodes"))
 
 
@@ -116,14 +116,14 @@ def count_episodes_sql(a=None, b=None, circle=None, exact=False) -> str:
 def count_episodes_exact(spark: SparkSession, root: str, a=None, b=None,
                          circle: Circle | None = None, **settings_kw) -> DataFrame:
     """Number of episodes whose template star lies inside the circle (inclusive)."""
-    f = found_episodes(Survey(spark, root, **settings_kw), a, b, circle, True)
+    f = found_episodes(survey_of(spark, root, **settings_kw), a, b, circle, True)
     return f.agg(F.count(F.lit(1)).alias("n_episodes"))
 
 
 def episodes_per_star(spark: SparkSession, root: str, a=None, b=None,
                       circle: Circle | None = None, **settings_kw) -> DataFrame:
     """Found episodes per star."""
-    f = found_episodes(Survey(spark, root, **settings_kw), a, b, circle, False)
+    f = found_episodes(survey_of(spark, root, **settings_kw), a, b, circle, False)
     return f.groupBy("star_id").agg(F.count(F.lit(1)).alias("n_episodes"))
 
 
@@ -134,7 +134,7 @@ def episodes_per_star_sql(a=None, b=None, circle=None) -> str:
 def abnormal_stars(spark: SparkSession, root: str, a=None, b=None,
                    circle: Circle | None = None, **settings_kw) -> DataFrame:
     """Distinct stars behind the found episodes, with their camera."""
-    f = found_episodes(Survey(spark, root, **settings_kw), a, b, circle, False)
+    f = found_episodes(survey_of(spark, root, **settings_kw), a, b, circle, False)
     return f.select("star_id", "ccd_num").distinct()
 
 
@@ -145,7 +145,7 @@ def abnormal_stars_sql(a=None, b=None, circle=None) -> str:
 def most_active_stars(spark: SparkSession, root: str, a=None, b=None,
                       circle: Circle | None = None, k: int = 10, **settings_kw) -> DataFrame:
     """Top ``k`` stars by number of found episodes; ties broken by star id."""
-    f = found_episodes(Survey(spark, root, **settings_kw), a, b, circle, False)
+    f = found_episodes(survey_of(spark, root, **settings_kw), a, b, circle, False)
     per = f.groupBy("star_id").agg(F.count(F.lit(1)).alias("n_episodes"))
     top = per.orderBy(F.desc("n_episodes"), "star_id").limit(int(k))
     w = Window.orderBy(F.desc("n_episodes"), "star_id")
@@ -168,7 +168,7 @@ def count_episodes_fast(spark: SparkSession, root: str, a=None, b=None,
     selected blocks' ``n_active`` at ``f0`` plus their ``n_new`` at later
     frames up to ``b``.  It reads neither episodes nor light curves.
     """
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     return fast_counts(ep.block_event_counts(s.labeled), s.sky_index.blocks, s.frames, a, b, circle)
 
 
@@ -214,7 +214,7 @@ FROM (SELECT DISTINCT ccd_num FROM sel) s LEFT JOIN per p USING (ccd_num)
 def episode_curves(spark: SparkSession, root: str, a=None, b=None,
                    circle: Circle | None = None, **settings_kw) -> DataFrame:
     """Abnormal points of each found episode, whole (not clipped to the range)."""
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     f = found_episodes(s, a, b, circle, False).select("episode_id")
     pts = s.labeled.where(F.col("_ab"))
     return pts.join(f, "episode_id", "left_semi").select("episode_id", "imageid", "mag", "timestamp")
@@ -231,7 +231,7 @@ def context_curves(spark: SparkSession, root: str, a=None, b=None,
                    circle: Circle | None = None, exact: bool = False, **settings_kw) -> DataFrame:
     """Full light curves (normal and abnormal points) of stars with a found
     episode, clipped to ``[a, b]``."""
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     stars = found_episodes(s, a, b, circle, exact).select("star_id").distinct()
     obs = s.observations.where(time_filter("timestamp", a, b))
     return obs.join(stars, "star_id", "left_semi").select(
@@ -253,7 +253,7 @@ def episode_star_curve(spark: SparkSession, root: str, episode_id: str | None =
     episode need not exist.  Without an id, the curves of every star behind
     any episode.
     """
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     if episode_id is None:
         stars = s.episodes.select("star_id").distinct()
     else:
@@ -286,7 +286,7 @@ def light_curves(spark: SparkSession, root: str, star_ids: Iterable[str] | None
                  a=None, b=None, **settings_kw) -> DataFrame:
     """Curves of the listed stars (all when ``None``) with ``a < t < b``, ordered
     by star then time."""
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     return _curves(s, _stars(spark, star_ids), a, b, False).orderBy("star_id", "timestamp")
 
 
@@ -300,7 +300,7 @@ ORDER BY star_id, timestamp
 def star_curve(spark: SparkSession, root: str, star_id: str | None = None, a=None, b=None,
                **settings_kw) -> DataFrame:
     """One star's curve with ``a <= t <= b`` (every star's when no id is given)."""
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     return _curves(s, _stars(spark, None if star_id is None else [star_id]), a, b, True)
 
 
@@ -312,7 +312,7 @@ def cone_curves(spark: SparkSession, root: str, ra: float | None = None, dec: fl
                 radius_arcsec: float = 3600.0, a=None, b=None, closed: bool = False,
                 **settings_kw) -> DataFrame:
     """Curves of all template stars in a cone (see ``cone_search``)."""
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     stars = cone_stars(s.ref_stars, ra, dec, radius_arcsec).select("star_id")
     return _curves(s, stars, a, b, closed)
 
@@ -320,7 +320,7 @@ def cone_curves(spark: SparkSession, root: str, ra: float | None = None, dec: fl
 def neighbor_curves(spark: SparkSession, root: str, star_id: str | None = None,
                     radius_arcsec: float = 3600.0, a=None, b=None, **settings_kw) -> DataFrame:
     """Curves, ``a < t < b``, of a star and its neighbours within the radius."""
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     stars = neighbor_stars(s.ref_stars, star_id, radius_arcsec).select("star_id")
     return _curves(s, stars, a, b, False)
 
@@ -328,7 +328,7 @@ def neighbor_curves(spark: SparkSession, root: str, star_id: str | None = None,
 def scan_blocks(spark: SparkSession, root: str, blocks: Sequence[tuple[int, int]] | None = None,
                 a=None, b=None, **settings_kw) -> DataFrame:
     """Observations in the listed (camera, template block) pairs with ``a <= t <= b``."""
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     obs = s.observations.where(time_filter("timestamp", a, b))
     if blocks is not None:
         sel = spark.createDataFrame([(int(c), int(k)) for c, k in dict.fromkeys(blocks)],
@@ -350,7 +350,7 @@ OBS_ATTRIBUTES = ["ccd_num", "imageid", "orig_catid", "ra", "dec", "mag", "x_pix
 def scan_stars(spark: SparkSession, root: str, star_ids: Iterable[str] | None = None,
                **settings_kw) -> DataFrame:
     """Every stored attribute of every observation of the listed stars, no time filter."""
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     obs = s.observations
     stars = _stars(spark, star_ids)
     if stars is not None:
@@ -366,7 +366,7 @@ SELECT star_id, ccd_num, imageid, orig_catid, ra, dec, mag, x_pix, y_pix, mag_er
 def scan_episode(spark: SparkSession, root: str, episode_ids: Iterable[str] | None = None,
                  **settings_kw) -> DataFrame:
     """Every attribute of every point of the listed episodes (all when ``None``)."""
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     pts = s.labeled.where(F.col("_ab"))
     if episode_ids is not None:
         pts = pts.join(ids_frame(spark, list(episode_ids), "episode_id"), "episode_id", "left_semi")
@@ -385,7 +385,7 @@ FROM labeled l JOIN obs o USING (star_id, imageid) WHERE l.state <> 'normal'
 def ccd_coverage(spark: SparkSession, root: str, star_ids: Iterable[str] | None = None,
                  a=None, b=None, **settings_kw) -> DataFrame:
     """Observations per star and camera with ``a < t < b`` (open)."""
-    s = Survey(spark, root, **settings_kw)
+    s = survey_of(spark, root, **settings_kw)
     obs = s.observations.where(time_filter("timestamp", a, b, False))
     stars = _stars(spark, star_ids)
     if stars is not None:

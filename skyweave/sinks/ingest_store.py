@@ -1,9 +1,12 @@
-"""Stores every output of a batch ingest from one materialized result.
+"""Stores every output of a batch ingest from one written archive.
 
-The per-detection result (match, calibration, flags) is checkpointed once to
-the shared checkpoint folder; each stored table is then derived from it, so
-an executor lost while writing one output recomputes from the checkpoint,
-not from the raw frames.
+The per-detection result (all catalog columns, match, calibration, flags) is
+written once as the archive, partitioned by night and camera; every other
+table is derived from reading it back, the independent writes running as
+concurrent Spark jobs.  The archive is the lineage cut: an
+executor lost while writing a later output recomputes from the archive
+files, not from the raw frames.  Episode tables only need the abnormal
+observations, so only those are shuffled by star.
 """
 
 from __future__ import annotations
@@ -14,6 +17,10 @@ from pyspark.sql import functions as F
 from skyweave.operators import episodes as ep
 from skyweave.session import scratch_path, shared_dir
 from skyweave.sinks import writers
+from skyweave.sources.tables import CATALOG_COLUMNS
+
+ARCHIVE_EXTRA = ["star_id", "s_catid", "s_x", "s_y", "s_mag", "s_block_index", "dist", "cell", "n_copies",
+                 "mag_norm", "is_variable", "in_area", "is_kept"]
 
 
 def store_ingest(s, out: str | None = None) -> DataFrame:
@@ -22,33 +29,37 @@ def store_ingest(s, out: str | None = None) -> DataFrame:
     spark = s.spark
     shared_dir(spark)
     path = out or scratch_path(spark, "ingest")
-    enriched = ingest_result(s).checkpoint(eager=True)
-
-    writers.write_parquet(writers.with_night(enriched.select(*INGEST_COLUMNS)), f"{path}/ingest",
-                          ["night", "ccd_num"], ["imageid", "orig_catid"])
-    writers.archive_frames(enriched, f"{path}/archive")
 
-    obs = enriched.where(F.col("is_kept")).withColumnRenamed("s_block_index", "block_index")
-    writers.write_by_ccd(obs.select("star_id", "ccd_num", "imageid", "orig_catid", "timestamp", "mag",
-                                    "mag_norm", "dist", "block_index", "is_variable"),
-                         f"{path}/observations")
-    writers.write_by_block(obs, f"{path}/photometry")
+    enriched = ingest_result(s).select(*CATALOG_COLUMNS, *ARCHIVE_EXTRA)
+    writers.write_parquet(writers.with_night(enriched), f"{path}/archive", ["night", "ccd_num"],
+                          ["imageid", "orig_catid"], shuffle=False)
+    stored = writers.read_stored(spark, f"{path}/archive")
 
-    summary = enriched.groupBy("ccd_num", "imageid").agg(
+    obs = stored.where(F.col("is_kept")).withColumnRenamed("s_block_index", "block_index")
+    summary = stored.groupBy("ccd_num", "imageid").agg(
         F.first("timestamp").alias("timestamp"),
         F.sum("n_copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_detections"),
         F.count("star_id").alias("n_matched"),
         F.count(F.when(F.col("star_id").isNull(), 1)).alias("n_unmatched"),
         F.count(F.when(F.col("is_variable"), 1)).alias("n_variable"))
-    writers.write_parquet(summary, f"{path}/frame_summary", sort_by=["ccd_num", "imageid"])
-
-    labeled = ep.label_points(obs).checkpoint(eager=True)
-    writers.write_parquet(ep.block_event_counts(labeled), f"{path}/block_counts",
-                          ["ccd_num"], ["block_index", "timestamp"])
-    writers.write_parquet(ep.episodes(labeled), f"{path}/episodes", ["ccd_num"], ["t_end"])
-    points = labeled.where(F.col("_ab")).select(
-        "episode_id", "star_id", (F.col("state") == "new").alias("is_new"), "ccd_num", "imageid",
-        "orig_catid", "ra", "dec", "mag", "x_pix", "y_pix", "timestamp")
-    writers.write_parquet(points, f"{path}/episode_points", ["ccd_num"], ["episode_id", "imageid"])
-    return writers.read_stored(s.spark, f"{path}/ingest").select(*INGEST_COLUMNS)
+    labeled = ep.label_points(obs.where(F.col("is_variable")))
+    points = labeled.select("episode_id", "star_id", (F.col("state") == "new").alias("is_new"), "state", "_ab",
+                            "ccd_num", "imageid", "orig_catid", "ra", "dec", "mag", "x_pix", "y_pix", "timestamp",
+                            "block_index", "s_x", "s_y")
+    writers.write_all([
+        (stored.select("night", *INGEST_COLUMNS), f"{path}/ingest", ["night", "ccd_num"], ["imageid", "orig_catid"]),
+        (obs.select("night", "star_id", "ccd_num", "imageid", "orig_catid", "timestamp", "mag", "mag_norm", "dist",
+                    "block_index", "is_variable"),
+         f"{path}/observations", ["night", "ccd_num"], ["timestamp", "star_id"]),
+        (obs.select("night", "ccd_num", "block_index", "star_id", "imageid", "mag", "timestamp"),
+         f"{path}/photometry", ["night", "ccd_num"], ["block_index", "timestamp"]),
+        (summary, f"{path}/frame_summary", [], ["ccd_num", "imageid"]),
+        (points, f"{path}/episode_points", ["ccd_num"], ["episode_id", "imageid"]),
+    ])
+    pts = writers.read_stored(spark, f"{path}/episode_points")
+    writers.write_all([
+        (ep.block_event_counts(pts), f"{path}/block_counts", ["ccd_num"], ["block_index", "timestamp"]),
+        (ep.episodes(pts), f"{path}/episodes", ["ccd_num"], ["t_end"]),
+    ])
+    return writers.read_stored(spark, f"{path}/ingest").select(*INGEST_COLUMNS)

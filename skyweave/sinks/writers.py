@@ -19,19 +19,42 @@ from skyweave.sources.tables import CATALOG_COLUMNS, FRAME_KEY
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  sort_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
-    """Write with one task per partition directory group, rows sorted inside files."""
+                  sort_by: Sequence[str] = (), mode: str = "errorifexists", shuffle: bool = True) -> None:
+    """Write a table, rows sorted by ``partition_by`` then ``sort_by`` inside files.
+
+    With ``shuffle`` the rows are first range partitioned on those columns,
+    so a directory's rows sit in few contiguous tasks (few, large files) and
+    a busy camera-night is split across tasks instead of landing in one.
+    Without it the existing partitioning is kept; use that when the input is
+    already clustered by the directory columns (frames range partitioned by
+    camera, or a table read back from such a layout).
+    """
+    keys = [*partition_by, *sort_by]
     out = df
-    if partition_by:
-        out = out.repartition(*partition_by)
-    if sort_by:
-        out = out.sortWithinPartitions(*partition_by, *sort_by)
+    if keys:
+        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys) if shuffle \
+            else out.sortWithinPartitions(*keys)
     w = out.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
+def write_all(outputs: Sequence[tuple], shuffle: bool = False) -> None:
+    """Write independent tables as concurrent Spark jobs.
+
+    Each item is ``(df, path, partition_by, sort_by)``.  The jobs share the
+    cluster instead of running one after the other; the first failure is
+    raised once all have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        futures = [pool.submit(write_parquet, df, path, part, sort, "errorifexists", shuffle)
+                   for df, path, part, sort in outputs]
+    for f in futures:
+        f.result()
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table back; partition values keep their stored types
     (``night`` labels stay strings, camera numbers ints)."""
@@ -92,8 +115,8 @@ def compact_frames(df: DataFrame, path: str, ratio: int = 200) -> None:
     if ratio <= 0:
         raise ValueError("ratio must be positive")
     g = (F.floor((F.col("imageid") - 1) / F.lit(ratio)) + 1).cast("int")
-    out = df.withColumn("file_group", g)
-    write_parquet(out, path, ["ccd_num", "file_group"], ["imageid", "orig_catid"])
+    out = df.withColumn("file_group", g).repartition("ccd_num", "file_group")
+    write_parquet(out, path, ["ccd_num", "file_group"], ["imageid", "orig_catid"], shuffle=False)
 
 
 def append_with_ids(spark: SparkSession, df: DataFrame, target: str, mode: str = "recreate",
