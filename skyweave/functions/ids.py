@@ -25,6 +25,33 @@ def star_of_episode(episode) -> Column:
     return F.regexp_extract(col(episode), r"^ab_(.+)_[^_]*$", 1)
 
 
+def block_star_id(ccd_num, block_index, orig_catid) -> Column:
+    """The block form of a star id, ``ref_<ccd>_<block>_<catid>``."""
+    return F.concat(F.lit("ref_"), col(ccd_num).cast("string"), F.lit("_"), col(block_index).cast("string"),
+                    F.lit("_"), col(orig_catid).cast("string"))
+
+
+def split_ids(ident) -> dict[str, Column]:
+    """Parts of a star id (short or block form) or of an episode id.
+
+    Returns ``ccd_num``, ``block_index`` (block form only), ``orig_catid`` and
+    ``t_begin`` (episode ids only); parts that do not fit are null.
+    """
+    c = col(ident)
+    star = F.when(c.startswith("ab_"), star_of_episode(c)).otherwise(c)
+    short = r"^ref_(-?\d+)_(-?\d+)$"
+    block = r"^ref_(-?\d+)_(-?\d+)_(-?\d+)$"
+
+    def part(pattern, i):
+        return F.nullif(F.regexp_extract(star, pattern, i), F.lit("")).try_cast("int")
+
+    begin = F.when(c.startswith("ab_"), F.regexp_extract(c, r"_(-?\d+)$", 1).try_cast("long"))
+    return {"ccd_num": F.coalesce(part(short, 1), part(block, 1)),
+            "block_index": part(block, 2),
+            "orig_catid": F.coalesce(part(short, 2), part(block, 3)),
+            "t_begin": begin}
+
+
 def catid_of_star(star) -> Column:
     """The row number at the end of a star id (``ref_<ccd>_<catid>``)."""
     return F.regexp_extract(col(star), r"_(-?\d+)$", 1).cast("long")

@@ -215,6 +215,13 @@ def build_sky_index(spark: SparkSession, root: str, n_blocks: int = settings.N_B
         "ccd_num", "block_index", "min_x", "min_y", "max_x", "max_y", "n_stars")
 
 
+def load_sky_index(spark: SparkSession, path: str) -> index.SkyIndex:
+    """A sky index stored by :func:`build_sky_index` (camera boxes, blocks, tagged template)."""
+    return index.SkyIndex(bounds=writers.read_stored(spark, f"{path}/ccds"),
+                          blocks=writers.read_stored(spark, f"{path}/blocks"),
+                          template=writers.read_stored(spark, f"{path}/template"))
+
+
 BUILD_SKY_INDEX_SQL = "SELECT ccd_num, block_index, min_x, min_y, max_x, max_y, n_stars FROM blocks"
 
 

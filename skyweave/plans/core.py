@@ -155,3 +155,17 @@ def ids_frame(spark: SparkSession, values, name: str, dtype: str = "string") ->
     t = StringType() if dtype == "string" else LongType()
     rows = [(v,) for v in dict.fromkeys(values)]
     return spark.createDataFrame(rows, StructType([StructField(name, t, True)]))
+
+
+def preview(df: DataFrame, order, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of a result in the given order (a top-n, not a sample)."""
+    cols = [order] if isinstance(order, str) else list(order)
+    return df.orderBy(*cols).limit(int(n))
+
+
+def union_catalogs(*dfs: DataFrame) -> DataFrame:
+    """Bag union of catalogs with the same columns (per camera or per bucket)."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave import settings
 from skyweave.functions.ids import survey_seconds
+from skyweave.operators.cumulative import running_sums
 from skyweave.operators.dedup import distinct_detections
 from skyweave.plans.core import survey_of
 from skyweave.plans.ingest import frame_summary_df
@@ -162,20 +163,36 @@ def running_totals(spark: SparkSession, root: str, every: int = 5,
                    cadence_s: int = settings.CADENCE_S, **settings_kw) -> DataFrame:
     """Cumulative ingest totals by exposure round, one row every ``every`` rounds.
 
-    Per-round sums form a small table (one row per round); the running sum
-    over it is the only step that sees all rounds.
+    Per-round sums (one row per round) are accumulated in buckets of 1000
+    rounds, so no task has to see every round.
     """
     fs = frame_summary_df(survey_of(spark, root, **settings_kw))
     per = fs.groupBy(F.floor(F.col("timestamp") / F.lit(cadence_s)).alias("round")).agg(
         F.sum("n_rows").alias("r_rows"), F.sum("n_detections").alias("r_det"),
         F.sum("n_matched").alias("r_m"), F.sum("n_unmatched").alias("r_u"))
-    w = Window.orderBy("round")
-    cum = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = per.select(
-        F.row_number().over(w).cast("bigint").alias("round_no"),
+    cum = running_sums(per, ["round"], F.floor(F.col("round") / 1000), ["r_rows", "r_det", "r_m", "r_u"],
+                       number="round_no")
+    out = cum.select(
+        F.col("round_no").cast("bigint").alias("round_no"),
         (F.col("round") * cadence_s).cast("bigint").alias("round_ts"),
-        F.sum("r_rows").over(cum).cast("bigint").alias("cum_rows"),
-        F.sum("r_det").over(cum).cast("bigint").alias("cum_detections"),
-        F.sum("r_m").over(cum).cast("bigint").alias("cum_matched"),
-        F.sum("r_u").over(cum).cast("bigint").alias("cum_unmatched"))
+        F.col("cum_r_rows").cast("bigint").alias("cum_rows"),
+        F.col("cum_r_det").cast("bigint").alias("cum_detections"),
+        F.col("cum_r_m").cast("bigint").alias("cum_matched"),
+        F.col("cum_r_u").cast("bigint").alias("cum_unmatched"))
     return out.where(F.col("round_no") % every == 0)
+
+
+RUNNING_TOTALS_SQL = """
+, fs AS (SELECT c.ccd_num, c.imageid, any_value(c.timestamp) AS timestamp, any_value(r.n_rows) AS n_rows,
+                count(*) AS n_detections, count(c.star_id) AS n_matched,
+                count(*) FILTER (WHERE c.star_id IS NULL) AS n_unmatched
+         FROM calibrated c JOIN (SELECT ccd_num, imageid, count(*) AS n_rows FROM detections GROUP BY ALL) r
+              USING (ccd_num, imageid) GROUP BY c.ccd_num, c.imageid),
+per AS (SELECT CAST(floor(timestamp / 15) AS BIGINT) AS rnd, sum(n_rows) AS r_rows, sum(n_detections) AS r_det,
+               sum(n_matched) AS r_m, sum(n_unmatched) AS r_u FROM fs GROUP BY ALL),
+cum AS (SELECT row_number() OVER w AS round_no, rnd * 15 AS round_ts,
+               CAST(sum(r_rows) OVER w AS BIGINT) AS cum_rows, CAST(sum(r_det) OVER w AS BIGINT) AS cum_detections,
+               CAST(sum(r_m) OVER w AS BIGINT) AS cum_matched, CAST(sum(r_u) OVER w AS BIGINT) AS cum_unmatched
+        FROM per WINDOW w AS (ORDER BY rnd ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT * FROM cum WHERE round_no % 5 = 0
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyweave.functions.ids import catid_of_star, night_label
+from skyweave.operators.cumulative import running_sums
 from skyweave.operators.index import SkyIndex
 from skyweave.sources.tables import CATALOG_COLUMNS, FRAME_KEY
 
@@ -124,8 +125,9 @@ def append_with_ids(spark: SparkSession, df: DataFrame, target: str, mode: str =
     """Load rows into ``target`` with sequential 64-bit ids after the existing maximum.
 
     Ids follow ``order``: frames by (ccd_num, imageid), rows by orig_catid.
-    Offsets come from per-frame counts (one small row per frame), so rows are
-    numbered inside their frame without gathering the table anywhere.
+    Offsets are running sums of per-frame counts (one small row per frame,
+    accumulated in buckets of frames), so rows are numbered inside their
+    frame without gathering the table anywhere.
     """
     if mode not in ("recreate", "append"):
         raise ValueError("mode must be 'recreate' or 'append'")
@@ -137,8 +139,9 @@ def append_with_ids(spark: SparkSession, df: DataFrame, target: str, mode: str =
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
     counts = df.groupBy(*FRAME_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(*FRAME_KEY).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    bucket = F.struct(F.col("ccd_num"), F.floor(F.col("imageid") / 1000))
+    offsets = running_sums(counts, FRAME_KEY, bucket, ["_n"]).select(
+        *FRAME_KEY, (F.col("cum__n") - F.col("_n")).alias("_off"))
     within = Window.partitionBy(*FRAME_KEY).orderBy(*[c for c in order if c not in FRAME_KEY])
     rows = df.join(offsets, list(FRAME_KEY)).withColumn(
         "row_id", (F.lit(start) + F.col("_off") + F.row_number().over(within)).cast("bigint"))

@@ -222,3 +222,22 @@ def test_night_label_spans_midnight(spark):
     df = spark.createDataFrame([(43199,), (43200,), (129599,), (2232001,)], "t long")
     got = [r[0] for r in df.select(night_label("t")).collect()]
     assert got == ["20171011", "20171012", "20171012", "20171106"]
+
+
+def test_split_ids(spark):
+    from skyweave.functions.ids import split_ids
+    df = spark.createDataFrame([("ref_3_17",), ("ref_3_42_17",), ("ab_ref_1_22_2232046",), ("junk",)], "i string")
+    parts = split_ids("i")
+    got = [tuple(r) for r in df.select(*[v.alias(k) for k, v in parts.items()]).collect()]
+    assert got == [(3, None, 17, None), (3, 42, 17, None), (1, None, 22, 2232046), (None, None, None, None)]
+
+
+def test_running_sums_match_a_global_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from skyweave.operators.cumulative import running_sums
+    df = spark.range(0, 5000).withColumn("v", (F.col("id") % 7).cast("long"))
+    got = running_sums(df, ["id"], F.floor(F.col("id") / 333), ["v"], number="n").orderBy("id").toPandas()
+    w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("id", F.sum("v").over(w).alias("c")).orderBy("id").toPandas()
+    assert (got.cum_v.values == want.c.values).all() and (got.n.values == got.id.values + 1).all()

@@ -107,6 +107,8 @@ CASES = {
                                 monitoring.RECONCILE_REPORTED_ROWS_SQL),
     "node_ingest_rates": (lambda s, r: monitoring.node_ingest_rates(s, r), monitoring.NODE_INGEST_RATES_SQL),
     "round_completeness": (lambda s, r: monitoring.round_completeness(s, r), monitoring.ROUND_COMPLETENESS_SQL),
+    "running_totals": (lambda s, r: monitoring.running_totals(s, r, every=1),
+                       with_core(monitoring.RUNNING_TOTALS_SQL.replace("round_no % 5 = 0", "TRUE"))),
 }
 
 
