@@ -56,10 +56,7 @@ def store_ingest(s, out: str | None = None) -> DataFrame:
          f"{path}/photometry", ["night", "ccd_num"], ["block_index", "timestamp"]),
         (summary, f"{path}/frame_summary", [], ["ccd_num", "imageid"]),
         (points, f"{path}/episode_points", ["ccd_num"], ["episode_id", "imageid"]),
-    ])
-    pts = writers.read_stored(spark, f"{path}/episode_points")
-    writers.write_all([
-        (ep.block_event_counts(pts), f"{path}/block_counts", ["ccd_num"], ["block_index", "timestamp"]),
-        (ep.episodes(pts), f"{path}/episodes", ["ccd_num"], ["t_end"]),
+        (ep.block_event_counts(labeled), f"{path}/block_counts", ["ccd_num"], ["block_index", "timestamp"]),
+        (ep.episodes(labeled), f"{path}/episodes", ["ccd_num"], ["t_end"]),
     ])
     return writers.read_stored(spark, f"{path}/ingest").select(*INGEST_COLUMNS)
