@@ -398,3 +398,59 @@ def ccd_coverage_sql(a=None, b=None) -> str:
 SELECT star_id, ccd_num, count(*) AS n_obs FROM obs WHERE {bound_sql('timestamp', a, b, False)}
 GROUP BY star_id, ccd_num
 """
+
+
+# ---------------------------------------------------------------- light-curve statistics
+
+def star_variability(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
+    """Per template star with observations: how often it was abnormal and how much
+    its calibrated magnitude varies.
+
+    ``n_obs`` observations, ``n_abnormal`` flagged ones, ``mean_mag_norm`` and
+    ``std_mag_norm`` (population) over non-null calibrated magnitudes, their
+    range, and the first and last observation time.  Grouping by star after
+    the frame-partitioned calibration is one shuffle with partial aggregation.
+    """
+    obs = survey_of(spark, root, **settings_kw).observations
+    return obs.groupBy("star_id").agg(
+        F.first("ccd_num").alias("ccd_num"),
+        F.count(F.lit(1)).alias("n_obs"),
+        F.count(F.when(F.col("is_variable"), 1)).alias("n_abnormal"),
+        F.avg("mag_norm").alias("mean_mag_norm"),
+        F.stddev_pop("mag_norm").alias("std_mag_norm"),
+        F.min("mag_norm").alias("min_mag_norm"),
+        F.max("mag_norm").alias("max_mag_norm"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"))
+
+
+STAR_VARIABILITY_SQL = """
+SELECT star_id, any_value(ccd_num) AS ccd_num, count(*) AS n_obs, count(*) FILTER (WHERE is_variable) AS n_abnormal,
+       avg(mag_norm) AS mean_mag_norm, stddev_pop(mag_norm) AS std_mag_norm, min(mag_norm) AS min_mag_norm,
+       max(mag_norm) AS max_mag_norm, min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM obs GROUP BY star_id
+"""
+
+
+def frame_zero_points(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
+    """Per camera, night and frame: the frame's magnitude offset and its spread
+    over calibration cells, a time series of transparency and detector drift."""
+    from skyweave.functions.ids import night_label
+    c = survey_of(spark, root, **settings_kw).calibrated.where(F.col("is_cell_rep"))
+    return c.groupBy("ccd_num", "imageid").agg(
+        F.first("timestamp").alias("timestamp"),
+        F.count(F.lit(1)).alias("n_cells"),
+        F.avg("mag_diff").alias("mag_diff"),
+        F.stddev_pop("mag_diff").alias("cell_spread"),
+    ).withColumn("night", night_label("timestamp")).select(
+        "ccd_num", "night", "imageid", "timestamp", "n_cells", "mag_diff", "cell_spread")
+
+
+FRAME_ZERO_POINTS_SQL = """
+SELECT c.ccd_num, strftime(DATE '2017-10-12' + CAST(floor((c.timestamp - 43200) / 86400) AS INTEGER), '%Y%m%d') AS night,
+       c.imageid, c.timestamp, f.n_cells, f.mag_diff, c.cell_spread
+FROM (SELECT ccd_num, imageid, any_value(m.timestamp) AS timestamp, stddev_pop(s.mag_diff) AS cell_spread
+      FROM cellstats s JOIN (SELECT DISTINCT ccd_num, imageid, timestamp FROM det) m USING (ccd_num, imageid)
+      GROUP BY ALL) c
+JOIN framestats f USING (ccd_num, imageid)
+"""

@@ -98,6 +98,8 @@ CASES = {
     "star_curve": (lambda s, r: search.star_curve(s, r, None, A, B), with_core(search.star_curve_sql(A, B))),
     "scan_blocks": (lambda s, r: search.scan_blocks(s, r, None, A, B), with_core(search.scan_blocks_sql(A, B))),
     "scan_stars": (lambda s, r: search.scan_stars(s, r), with_core(search.SCAN_STARS_SQL)),
+    "star_variability": (lambda s, r: search.star_variability(s, r), with_core(search.STAR_VARIABILITY_SQL)),
+    "frame_zero_points": (lambda s, r: search.frame_zero_points(s, r), with_core(search.FRAME_ZERO_POINTS_SQL)),
     "scan_episode": (lambda s, r: search.scan_episode(s, r), with_core(search.SCAN_EPISODE_SQL)),
     "ccd_coverage": (lambda s, r: search.ccd_coverage(s, r, None, A, B), with_core(search.ccd_coverage_sql(A, B))),
     "frame_delivery_report": (lambda s, r: monitoring.frame_delivery_report(s, r),
