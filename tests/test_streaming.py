@@ -43,8 +43,7 @@ def streamed(spark, sf0001, tmp_path_factory):
         _land(table, ["ccd_num", "imageid"], f"{base}/landing", part)
         jobs.run_frame_ingest(spark, sf0001, f"{base}/landing", store, f"{base}/ckpt", schema, max_files=3)
         jobs.run_episode_tracker(spark, store, f"{base}/episodes", f"{base}/ckpt-track", max_files=2)
-        jobs.run_block_counts(spark, f"{base}/episodes/points", f"{base}/counts", f"{base}/ckpt-counts",
-                              max_files=2)
+        jobs.run_block_counts(spark, store, f"{base}/counts", f"{base}/ckpt-counts", max_files=2)
         jobs.run_ingest_totals(spark, store, f"{base}/totals", f"{base}/ckpt-totals", max_files=2)
     return base, store
 
@@ -70,7 +69,8 @@ def test_tracked_episodes_equal_batch(spark, sf0001, streamed):
 
 def test_stream_block_counts_equal_batch(spark, sf0001, streamed):
     base, _ = streamed
-    assert_same_rows(jobs.current_block_counts(spark, f"{base}/counts").toPandas(),
+    assert_same_rows(jobs.current_block_counts(spark, f"{base}/counts", f"{base}/episodes/episode_versions")
+                     .toPandas(),
                      episodes.block_event_counts(spark, sf0001).toPandas())
 
 
