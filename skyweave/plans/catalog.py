@@ -301,3 +301,61 @@ SELECT d.ccd_num, d.imageid, d.orig_catid, d.x_pix - c.x_off AS x_local, d.y_pix
 FROM det d JOIN ccd_layout c ON c.ccd_num = d.ccd_num
 WHERE d.x_pix - c.x_off > 0 AND d.x_pix - c.x_off < c.width AND d.y_pix - c.y_off > 0 AND d.y_pix - c.y_off < c.height
 """
+
+
+# ---------------------------------------------------------------- reference SQL, geometry
+
+_TP = """
+  sin(radians(r.dec)) * sin(radians(c.dec0)) + cos(radians(r.dec)) * cos(radians(c.dec0)) * cos(radians(r.ra) - radians(c.ra0))
+"""
+_TP_STATUS = f"CASE WHEN ({_TP}) > 1e-6 THEN 0 WHEN ({_TP}) >= 0 THEN 1 WHEN ({_TP}) > -1e-6 THEN 2 ELSE 3 END"
+_TP_D = (f"CASE WHEN ({_TP}) > 1e-6 THEN ({_TP}) WHEN ({_TP}) >= 0 THEN 1e-6 "
+         f"WHEN ({_TP}) > -1e-6 THEN -1e-6 ELSE ({_TP}) END")
+_XI = f"(cos(radians(r.dec)) * sin(radians(r.ra) - radians(c.ra0)) / ({_TP_D}))"
+_ETA = (f"((sin(radians(r.dec)) * cos(radians(c.dec0)) - cos(radians(r.dec)) * sin(radians(c.dec0))"
+        f" * cos(radians(r.ra) - radians(c.ra0))) / ({_TP_D}))")
+
+TO_TANGENT_PLANE_SQL = f"""
+SELECT r.star_id, degrees({_XI}) AS xi_deg, degrees({_ETA}) AS eta_deg, CAST({_TP_STATUS} AS INTEGER) AS status
+FROM ref_stars r JOIN ccd_layout c ON c.ccd_num = r.ccd_num
+"""
+
+SKY_TO_PIXEL_SQL = f"""
+SELECT r.star_id, c.width / 2 - 0.5 + degrees({_XI}) * 3600.0 / c.pixel_scale AS x_local,
+       c.height / 2 - 0.5 + degrees({_ETA}) * 3600.0 / c.pixel_scale AS y_local,
+       CAST({_TP_STATUS} AS INTEGER) AS status
+FROM ref_stars r JOIN ccd_layout c ON c.ccd_num = r.ccd_num
+"""
+
+PIXEL_TO_SKY_SQL = """
+WITH p AS (
+  SELECT r.star_id, c.ra0, c.dec0,
+         radians((r.x_pix - c.x_off - c.width / 2 + 0.5) * c.pixel_scale / 3600.0) AS xi,
+         radians((r.y_pix - c.y_off - c.height / 2 + 0.5) * c.pixel_scale / 3600.0) AS eta
+  FROM ref_stars r JOIN ccd_layout c ON c.ccd_num = r.ccd_num)
+SELECT star_id,
+       ((ra0 + degrees(atan2(xi, cos(radians(dec0)) - eta * sin(radians(dec0))))) % 360.0 + 360.0) % 360.0 AS ra,
+       degrees(atan2(sin(radians(dec0)) + eta * cos(radians(dec0)),
+                     sqrt(xi * xi + (cos(radians(dec0)) - eta * sin(radians(dec0)))
+                                  * (cos(radians(dec0)) - eta * sin(radians(dec0)))))) AS dec
+FROM p
+"""
+
+_SEP_ARCSEC = """degrees(2 * asin(sqrt(least(pow(sin((radians(r.dec) - radians(c.c_dec)) / 2), 2)
+    + cos(radians(c.c_dec)) * cos(radians(r.dec)) * pow(sin((radians(r.ra) - radians(c.c_ra)) / 2), 2), 1)))) * 3600.0"""
+_BRIGHTEST = "(SELECT ra AS c_ra, dec AS c_dec FROM ref_stars WHERE mag IS NOT NULL ORDER BY mag, star_id LIMIT 1)"
+
+
+def cone_search_sql(radius_arcsec: float = 3600.0) -> str:
+    """Cone around the brightest template star (the query's default centre)."""
+    return f"""
+SELECT r.star_id, r.ccd_num, r.block_index, {_SEP_ARCSEC} AS sep_arcsec
+FROM tmpl r, {_BRIGHTEST} c WHERE {_SEP_ARCSEC} < {float(radius_arcsec)!r}
+"""
+
+
+def neighbors_of_star_sql(radius_arcsec: float = 3600.0) -> str:
+    return f"""
+SELECT r.star_id, {_SEP_ARCSEC} AS sep_arcsec
+FROM ref_stars r, {_BRIGHTEST} c WHERE {_SEP_ARCSEC} < {float(radius_arcsec)!r}
+"""

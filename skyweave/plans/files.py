@@ -336,3 +336,166 @@ def read_episode_store(spark: SparkSession, path: str, missing_ok: bool = False)
     best = F.max_by(F.struct(*cols), "version")
     return v.groupBy("episode_id").agg(best.alias("_e")).select(
         "episode_id", *[F.col(f"_e.{c}").alias(c) for c in cols])
+
+
+# ---------------------------------------------------------------- reference SQL
+
+NIGHT_SQL = "strftime(DATE '2017-10-12' + CAST(floor((timestamp - 43200) / 86400) AS INTEGER), '%Y%m%d')"
+
+ARCHIVE_FRAMES_SQL = f"""
+SELECT ccd_num, imageid, orig_catid, {NIGHT_SQL} AS night, star_id, timestamp, mag FROM matched
+"""
+
+WRITE_OBSERVATIONS_BY_STAR_SQL = """
+SELECT star_id, imageid, ccd_num,
+       CAST(((CAST(regexp_extract(star_id, '_(-?[0-9]+)$', 1) AS BIGINT) % 16) + 16) % 16 AS INT) AS bucket,
+       timestamp, mag
+FROM obs
+"""
+
+WRITE_OBSERVATIONS_BY_CCD_SQL = f"SELECT star_id, imageid, ccd_num, {NIGHT_SQL} AS night, timestamp, mag FROM obs"
+
+WRITE_PHOTOMETRY_BY_BLOCK_SQL = "SELECT ccd_num, block_index, star_id, imageid, mag, timestamp FROM obs"
+
+COMPACT_FRAMES_SQL = """
+SELECT ccd_num, CAST(floor((imageid - 1) / 200) + 1 AS INT) AS file_group, count(*) AS n_rows,
+       min(imageid) AS first_imageid, max(imageid) AS last_imageid
+FROM detections GROUP BY ALL
+"""
+
+LOAD_WITH_ROW_IDS_SQL = """
+SELECT row_number() OVER (ORDER BY ccd_num, imageid, orig_catid) AS row_id, ccd_num, imageid, orig_catid FROM det
+"""
+
+PROMOTE_FIRST_FRAME_TEMPLATE_SQL = """
+SELECT 'ref_' || ccd_num || '_' || orig_catid AS star_id, ccd_num, orig_catid, ra, dec, mag, x_pix, y_pix
+FROM det WHERE (ccd_num, imageid) IN (SELECT ccd_num, min(imageid) FROM det GROUP BY ccd_num)
+"""
+
+EXPORT_EPISODE_IDS_TEXT_SQL = """
+SELECT 'id' AS kind, episode_id AS line FROM episodes
+UNION ALL
+SELECT 'count' AS kind, star_id || ' ' || CAST(count(*) AS VARCHAR) AS line FROM episodes GROUP BY star_id
+"""
+
+EXPORT_LIGHT_CURVES_JSON_SQL = """
+SELECT star_id, mag, timestamp FROM obs WHERE star_id IN (SELECT star_id FROM episodes)
+"""
+
+# DuckDB statements of the text parsers: cleaned line, tokens, token checks.
+_CLEAN = r"regexp_replace(regexp_replace(line, '\r$', ''), '^[ \t]+|[ \t]+$', '', 'g')"
+_INT = r"'^[+-]?[0-9]+$'"
+_DEC = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"
+_NUM = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_DISTINCT_LINES = """
+lines AS (SELECT file_name, line_no, arg_min(line, received_at) AS line, min(received_at) AS received_at
+          FROM catalog_lines GROUP BY file_name, line_no)
+"""
+
+
+def _catalog_columns_sql() -> str:
+    cols, checks = [], []
+    for i, c in enumerate(CATALOG_COLUMNS, start=1):
+        integer = c in ("ccd_num", "imageid", "zone", "orig_catid", "timestamp")
+        t = "BIGINT" if c == "timestamp" else ("INTEGER" if integer else "DOUBLE")
+        cols.append(f"TRY_CAST(t[{i}] AS {t}) AS {c}")
+        checks.append(f"regexp_full_match(t[{i}], {_INT if integer else _DEC})")
+    return ", ".join(cols), " AND ".join(checks)
+
+
+_COLS, _CHECKS = _catalog_columns_sql()
+
+CONVERT_TEXT_CATALOGS_SQL = f"""
+WITH {_DISTINCT_LINES},
+c AS (SELECT file_name, line_no, {_CLEAN} AS c FROM lines),
+t AS (SELECT file_name, line_no, string_split_regex(c, '[ \\t]+') AS t FROM c WHERE c <> '' AND NOT starts_with(c, '#'))
+SELECT file_name, line_no, {_COLS} FROM t
+WHERE len(t) = 24 AND {_CHECKS}
+"""
+
+PARSE_XY_LINES_SQL = f"""
+WITH {_DISTINCT_LINES},
+t AS (SELECT file_name, line_no, line, string_split_regex({_CLEAN}, '[ \\t]+') AS t FROM lines),
+k AS (SELECT * FROM t WHERE len(t) >= 3 AND regexp_full_match(t[1], {_DEC}) AND regexp_full_match(t[2], {_DEC})
+      AND regexp_full_match(t[3], {_DEC}))
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS row_id,
+       CAST(t[1] AS DOUBLE) AS x, CAST(t[2] AS DOUBLE) AS y, CAST(t[3] AS DOUBLE) AS mag, line AS raw
+FROM k
+"""
+
+_FRAME_RE = r"'^RA(-?[0-9]+)_DEC(-?[0-9]+)_sqd([0-9]+)-ccd([0-9]+)-([0-9]+)\.cat$'"
+
+FRAME_MANIFEST_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT file_name,
+       TRY_CAST(nullif(regexp_extract(file_name, {_FRAME_RE}, 1), '') AS INTEGER) AS ra0,
+       TRY_CAST(nullif(regexp_extract(file_name, {_FRAME_RE}, 2), '') AS INTEGER) AS dec0,
+       TRY_CAST(nullif(regexp_extract(file_name, {_FRAME_RE}, 3), '') AS INTEGER) AS area,
+       TRY_CAST(nullif(regexp_extract(file_name, {_FRAME_RE}, 4), '') AS INTEGER) AS ccd_num,
+       TRY_CAST(nullif(regexp_extract(file_name, {_FRAME_RE}, 5), '') AS INTEGER) AS imageid,
+       count(*) FILTER (WHERE {_CLEAN} <> '' AND NOT starts_with({_CLEAN}, '#')) AS n_lines,
+       CAST(sum(octet_length(encode(line)) + 1) AS BIGINT) AS size_bytes,
+       CAST(timezone('UTC', min(received_at)) AS TIMESTAMP) AS received_at
+FROM lines GROUP BY file_name
+"""
+
+
+def _survey_field_sql(name: str, start: int, end: int, t: str) -> str:
+    piece = f"trim(substr(trim(line, ' '), {start + 1}, {end - start}), ' ')"
+    return f"CASE WHEN regexp_full_match({piece}, {_NUM}) THEN TRY_CAST({piece} AS {t}) END AS {name}"
+
+
+PARSE_SURVEY_LINES_SQL = "SELECT rec_no, " + ", ".join(
+    _survey_field_sql(n, a, b, "BIGINT" if t == "bigint" else "DOUBLE") for n, a, b, t in text.SURVEY_FIELDS
+) + " FROM survey_stars"
+
+
+def select_field_sql(area_sq_deg: float = 225.0) -> str:
+    s = math.sqrt(area_sq_deg)
+    h = math.floor(s)
+    sa = area_sq_deg / (180.0 / math.pi) ** 2
+    return f"""
+WITH p AS ({PARSE_SURVEY_LINES_SQL}),
+sur AS (SELECT survey_id, arg_min(ra, rec_no) AS ra, arg_min(dec, rec_no) AS dec
+        FROM p WHERE ra IS NOT NULL AND dec IS NOT NULL GROUP BY survey_id),
+box AS (SELECT CAST(ccd_num AS INTEGER) AS ccd_num, ra0, dec0, {h / 2.0!r} AS half_h,
+               degrees({sa!r} / (sin(radians(dec0 + {s / 2!r})) - sin(radians(dec0 - {s / 2!r})))) / 2 AS half_w
+        FROM ccd_layout)
+SELECT b.ccd_num, s.survey_id FROM sur s JOIN box b
+  ON abs(s.dec - b.dec0) <= b.half_h AND abs(((s.ra - b.ra0 + 540.0) % 360.0 + 360.0) % 360.0 - 180.0) <= b.half_w
+"""
+
+
+def build_template_from_survey_sql(area_sq_deg: float = 225.0) -> str:
+    """Survey stars selected per camera, projected (TAN), clipped strictly to
+    the detector and numbered from 1 by survey id."""
+    s = math.sqrt(area_sq_deg)
+    h = math.floor(s)
+    sa = area_sq_deg / (180.0 / math.pi) ** 2
+    d = ("sin(radians(s.dec)) * sin(radians(b.dec0)) + cos(radians(s.dec)) * cos(radians(b.dec0))"
+         " * cos(radians(s.ra) - radians(b.ra0))")
+    dd = f"(CASE WHEN ({d}) > 1e-6 THEN ({d}) WHEN ({d}) >= 0 THEN 1e-6 WHEN ({d}) > -1e-6 THEN -1e-6 ELSE ({d}) END)"
+    xi = f"(cos(radians(s.dec)) * sin(radians(s.ra) - radians(b.ra0)) / {dd})"
+    eta = (f"((sin(radians(s.dec)) * cos(radians(b.dec0)) - cos(radians(s.dec)) * sin(radians(b.dec0))"
+           f" * cos(radians(s.ra) - radians(b.ra0))) / {dd})")
+    return f"""
+WITH p AS ({PARSE_SURVEY_LINES_SQL}),
+sur AS (SELECT survey_id, arg_min(ra, rec_no) AS ra, arg_min(dec, rec_no) AS dec, arg_min(mag, rec_no) AS mag
+        FROM p WHERE ra IS NOT NULL AND dec IS NOT NULL GROUP BY survey_id),
+box AS (SELECT CAST(ccd_num AS INTEGER) AS ccd_num, ra0, dec0, x_off, y_off, width, height, pixel_scale,
+               {h / 2.0!r} AS half_h,
+               degrees({sa!r} / (sin(radians(dec0 + {s / 2!r})) - sin(radians(dec0 - {s / 2!r})))) / 2 AS half_w
+        FROM ccd_layout),
+px AS (SELECT b.ccd_num, s.survey_id, s.ra, s.dec, s.mag, b.x_off, b.y_off, b.width, b.height,
+              b.width / 2 - 0.5 + degrees({xi}) * 3600.0 / b.pixel_scale AS x,
+              b.height / 2 - 0.5 + degrees({eta}) * 3600.0 / b.pixel_scale AS y
+       FROM sur s JOIN box b
+         ON abs(s.dec - b.dec0) <= b.half_h
+        AND abs(((s.ra - b.ra0 + 540.0) % 360.0 + 360.0) % 360.0 - 180.0) <= b.half_w
+       WHERE s.mag IS NOT NULL),
+kept AS (SELECT *, CAST(row_number() OVER (PARTITION BY ccd_num ORDER BY survey_id) AS INTEGER) AS orig_catid
+         FROM px WHERE x > 0 AND x < width AND y > 0 AND y < height)
+SELECT 'ref_' || ccd_num || '_' || orig_catid AS star_id, ccd_num, orig_catid, survey_id, ra, dec, mag,
+       x + x_off AS x_pix, y + y_off AS y_pix
+FROM kept
+"""

@@ -447,3 +447,33 @@ SELECT ccd_num, imageid, orig_catid, CAST(floor(dec * 3600 / 10) AS BIGINT) AS z
        sin(radians(dec)) AS z, pow(10, -0.4 * mag) * 3640000.0 AS flux
 FROM det
 """
+
+
+FLAG_IN_FIELD_SKY_SQL = """
+, pr AS (
+  SELECT m.ccd_num, m.imageid, m.orig_catid, m.star_id, m.ra, m.dec, c.ccd_num AS l_ccd, c.width, c.height,
+         c.pixel_scale, c.ra0, c.dec0,
+         sin(radians(m.dec)) * sin(radians(c.dec0))
+           + cos(radians(m.dec)) * cos(radians(c.dec0)) * cos(radians(m.ra) - radians(c.ra0)) AS d
+  FROM matched m LEFT JOIN ccd_layout c ON c.ccd_num = m.ccd_num),
+px AS (
+  SELECT *, trunc(width / 2 - 0.5 + degrees(cos(radians(dec)) * sin(radians(ra) - radians(ra0)) / d) * 3600.0 / pixel_scale) AS xi,
+            trunc(height / 2 - 0.5 + degrees((sin(radians(dec)) * cos(radians(dec0))
+                 - cos(radians(dec)) * sin(radians(dec0)) * cos(radians(ra) - radians(ra0))) / d) * 3600.0 / pixel_scale) AS yi
+  FROM pr)
+SELECT ccd_num, imageid, orig_catid,
+       CAST(CASE WHEN star_id IS NOT NULL THEN 0 WHEN l_ccd IS NULL THEN -1
+                 WHEN ra IS NULL OR dec IS NULL OR NOT (d > 1e-6) THEN NULL
+                 WHEN xi > 0 AND xi < width AND yi > 0 AND yi < height THEN 1 ELSE -1 END AS INTEGER) AS in_area
+FROM px
+"""
+
+INGEST_FRAMES_SQL = """
+SELECT k.ccd_num, k.imageid, k.orig_catid, k.timestamp, k.star_id, k.dist, k.mag_norm, k.is_variable,
+       CAST(CASE WHEN k.star_id IS NOT NULL THEN 0 WHEN c.ccd_num IS NULL THEN -1
+            WHEN trunc(k.x_pix - c.x_off) > 0 AND trunc(k.x_pix - c.x_off) < c.width
+             AND trunc(k.y_pix - c.y_off) > 0 AND trunc(k.y_pix - c.y_off) < c.height THEN 1 ELSE -1 END AS INTEGER)
+         AS in_area,
+       k.is_kept
+FROM kept k LEFT JOIN ccd_layout c ON c.ccd_num = k.ccd_num
+"""

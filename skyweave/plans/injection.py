@@ -77,3 +77,19 @@ def inject_and_recover(spark: SparkSession, root: str, k: float = settings.VARIA
                       F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points"),
                       F.coalesce("n_flagged", F.lit(0)).cast("bigint").alias("n_flagged"),
                       (F.coalesce("n_flagged", F.lit(0)) > 0).alias("recovered"))
+
+
+OVERLAY_INJECTIONS_SQL = """
+, req AS (
+  SELECT injection_id, star_id, start_imageid, mags, start_imageid + len(mags) - 1 AS end_imageid,
+         min(start_imageid) OVER (PARTITION BY star_id ORDER BY requested_at, injection_id
+                                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_start
+  FROM injections WHERE len(mags) > 0),
+pts AS (
+  SELECT injection_id, star_id, CAST(start_imageid + i - 1 AS INTEGER) AS imageid, mags[i] AS inj_mag,
+         CASE WHEN next_start IS NOT NULL AND next_start <= end_imageid THEN next_start - 1 ELSE end_imageid END AS stop
+  FROM req, generate_series(1, len(mags)) AS g(i))
+SELECT o.star_id, o.imageid, CASE WHEN p.injection_id IS NOT NULL THEN p.inj_mag ELSE o.mag END AS mag,
+       p.injection_id IS NOT NULL AS is_injected, p.injection_id
+FROM obs o LEFT JOIN (SELECT * FROM pts WHERE imageid <= stop) p USING (star_id, imageid)
+"""

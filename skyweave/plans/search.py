@@ -454,3 +454,20 @@ FROM (SELECT ccd_num, imageid, any_value(m.timestamp) AS timestamp, stddev_pop(s
       GROUP BY ALL) c
 JOIN framestats f USING (ccd_num, imageid)
 """
+
+
+def cone_curves_sql(radius_arcsec: float = 3600.0) -> str:
+    """Curves of the stars in the default cone (around the brightest star), all times."""
+    from skyweave.plans.catalog import cone_search_sql
+    return f"""
+, cone AS ({cone_search_sql(radius_arcsec)})
+SELECT star_id, imageid, mag, timestamp FROM obs WHERE star_id IN (SELECT star_id FROM cone)
+"""
+
+
+def neighbor_curves_sql(radius_arcsec: float = 3600.0) -> str:
+    from skyweave.plans.catalog import neighbors_of_star_sql
+    return f"""
+, near AS ({neighbors_of_star_sql(radius_arcsec)})
+SELECT star_id, imageid, mag, timestamp FROM obs WHERE star_id IN (SELECT star_id FROM near)
+"""

@@ -42,8 +42,8 @@ def streamed(spark, sf0001, tmp_path_factory):
     for part in (0, 1):
         _land(table, ["ccd_num", "imageid"], f"{base}/landing", part)
         jobs.run_frame_ingest(spark, sf0001, f"{base}/landing", store, f"{base}/ckpt", schema, max_files=3)
-        jobs.run_episode_tracker(spark, store, f"{base}/episodes", f"{base}/ckpt-track", max_files=2)
-        jobs.run_block_counts(spark, store, f"{base}/counts", f"{base}/ckpt-counts", max_files=2)
+        jobs.run_episode_tracker(spark, store, f"{base}/episodes", f"{base}/ckpt-track")
+        jobs.run_block_counts(spark, store, f"{base}/counts", f"{base}/ckpt-counts")
         jobs.run_ingest_totals(spark, store, f"{base}/totals", f"{base}/ckpt-totals", max_files=2)
     return base, store
 
@@ -92,3 +92,22 @@ def test_text_stream_equals_batch(spark, sf0001, tmp_path_factory):
         jobs.run_text_ingest(spark, f"{base}/landing", f"{base}/store", f"{base}/ckpt", schema, max_files=2)
     got = spark.read.parquet(f"{base}/store/rows").drop("batch_id").toPandas()
     assert_same_rows(got, files.convert_text_catalogs(spark, sf0001).toPandas())
+
+
+def test_repair_after_lost_points_restores_batch_result(spark, sf0001, streamed):
+    base, store = streamed
+    from skyweave.streaming import jobs as J
+    # made-up damage for the test: three versions under episode ids that do not exist
+    versions = f"{base}/episodes"
+    n = J.repair_episodes(spark, store, versions)
+    assert n == 0
+    cur = J.current_episodes(spark, f"{versions}/episode_versions")
+    some = cur.limit(3).select("episode_id", "star_id", "ccd_num", "block_index", "x_pix", "y_pix", "t_begin",
+                               "t_end", "first_imageid", "last_imageid", "n_points")
+    from pyspark.sql import functions as F
+    bogus = some.withColumn("episode_id", F.concat("episode_id", F.lit("_x"))).withColumn("deleted", F.lit(False)) \
+        .withColumn("version", F.lit(1).cast("long"))
+    bogus.write.parquet(f"{versions}/episode_versions/batch_id=900000")
+    assert J.repair_episodes(spark, store, versions) == 3
+    assert_same_rows(J.current_episodes(spark, f"{versions}/episode_versions").toPandas(),
+                     episodes.build_episodes(spark, sf0001).toPandas())
