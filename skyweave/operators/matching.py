@@ -100,37 +100,83 @@ def match_plane(det: DataFrame, tmpl: DataFrame, radius: float = settings.MATCH_
     return out.drop("_d2")
 
 
-def nearest_plane(det: DataFrame, tmpl: DataFrame, start_radius: float = 16.0,
-                  max_rounds: int = 24) -> DataFrame:
-    """Nearest same-camera star with no radius limit.
+def _nearest_by_rounds(points: DataFrame, tmpl: DataFrame, radius: float, max_rounds: int) -> DataFrame:
+    """Exact nearest star by rounds of the cell join with a doubling radius.
 
-    Rows still unresolved after a cell-join round are matched again with a
-    doubled radius; a star found within radius ``R`` is the true nearest, so
-    each round is exact.  Rounds stop once every row whose camera has stars is
-    resolved; rows of cameras without stars stay null.
+    A star found within radius ``R`` is the true nearest, so each round is
+    exact; unresolved rows are checkpointed and tried again with ``2R``.
+    ``points`` must only hold cameras that have stars.
     """
     key = list(DETECTION_KEY)
-    base = det.select(*key, "x_pix", "y_pix")
-    has_stars = tmpl.select(F.col("ccd_num").alias("_c")).distinct()
-    pending = base.join(F.broadcast(has_stars), base["ccd_num"] == F.col("_c"), "left_semi")
-    without = base.join(F.broadcast(has_stars), base["ccd_num"] == F.col("_c"), "left_anti")
     results = []
-    radius = start_radius
+    pending = points
     for _ in range(max_rounds):
         m = match_plane(pending, tmpl, radius)
-        found = m.where(F.col("star_id").isNotNull()).select(*key, "star_id", "dist")
-        results.append(found)
-        pending = m.where(F.col("star_id").isNull()).select(*key, "x_pix", "y_pix")
-        pending = pending.checkpoint(eager=True)
+        results.append(m.where(F.col("star_id").isNotNull()).select(*key, "star_id", "s_catid", "dist"))
+        pending = m.where(F.col("star_id").isNull()).select(*key, "x_pix", "y_pix").checkpoint(eager=True)
         if pending.isEmpty():
             break
         radius *= 2.0
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
+    return out
+
+
+def nearest_plane(det: DataFrame, tmpl: DataFrame, start_radius: float = 16.0, cell: float = 64.0,
+                  max_rounds: int = 24) -> DataFrame:
+    """Nearest same-camera star with no radius limit.
+
+    Detections inside their camera's star box are resolved by rounds of the
+    cell join with a doubling radius, which stay local.  A detection ``p``
+    outside the box (pushed off its camera) would make those rounds scan
+    most of the camera, so it is bounded first: with ``q`` its projection
+    onto the box, ``D = |p - q|`` and ``e`` the distance from ``q`` to its own
+    nearest star (found by rounds, since ``q`` is on the box), every star
+    ``s`` obeys ``|p - s|^2 >= D^2 + |q - s|^2``, so the nearest star lies
+    within ``sqrt(e^2 + 2 D e)`` of ``q``.  Only that disk is searched, as an
+    equi-join of the detection, copied over the ``cell``-sized cells the disk
+    touches, with the stars of those cells.  Ties go to the lowest
+    ``orig_catid``; rows of cameras without stars stay null.
+    """
+    key = list(DETECTION_KEY)
+    base = det.select(*key, "x_pix", "y_pix")
+    box = tmpl.groupBy(F.col("ccd_num").alias("_c")).agg(
+        F.min("x_pix").alias("_x0"), F.max("x_pix").alias("_x1"),
+        F.min("y_pix").alias("_y0"), F.max("y_pix").alias("_y1"))
+    b = F.broadcast(box)
+    with_box = base.join(b, base["ccd_num"] == F.col("_c")).drop("_c")
+    without = base.join(b, base["ccd_num"] == F.col("_c"), "left_anti")
+    qx = F.least(F.greatest(F.col("x_pix"), F.col("_x0")), F.col("_x1"))
+    qy = F.least(F.greatest(F.col("y_pix"), F.col("_y0")), F.col("_y1"))
+    pts = with_box.withColumns({"_qx": qx, "_qy": qy})
+    inside = pts.where((F.col("_qx") == F.col("x_pix")) & (F.col("_qy") == F.col("y_pix"))).select(*key, "x_pix", "y_pix")
+    outside = pts.where((F.col("_qx") != F.col("x_pix")) | (F.col("_qy") != F.col("y_pix")))
+    near_in = _nearest_by_rounds(inside, tmpl, start_radius, max_rounds).select(*key, "star_id", "dist")
+
+    proj = outside.select(*key, F.col("_qx").alias("x_pix"), F.col("_qy").alias("y_pix"))
+    e = _nearest_by_rounds(proj, tmpl, start_radius, max_rounds).select(*key, F.col("dist").alias("_e"))
+    dx0, dy0 = F.col("x_pix") - F.col("_qx"), F.col("y_pix") - F.col("_qy")
+    far = (outside.join(e, key)
+           .withColumn("_rho", F.sqrt(F.col("_e") * F.col("_e") + 2.0 * F.sqrt(dx0 * dx0 + dy0 * dy0) * F.col("_e"))))
+    far = far.withColumns({
+        "_cx": F.explode(F.sequence(F.floor((F.col("_qx") - F.col("_rho")) / cell),
+                                    F.floor((F.col("_qx") + F.col("_rho")) / cell)))})
+    far = far.withColumn("_cy", F.explode(F.sequence(F.floor((F.col("_qy") - F.col("_rho")) / cell),
+                                                     F.floor((F.col("_qy") + F.col("_rho")) / cell))))
+    stars = _star_side(tmpl).withColumns({"s_cx": F.floor(F.col("s_x") / cell),
+                                          "s_cy": F.floor(F.col("s_y") / cell)})
+    qs2 = (F.col("_qx") - F.col("s_x")) ** 2 + (F.col("_qy") - F.col("s_y")) ** 2
+    cand = far.join(stars, (F.col("ccd_num") == F.col("s_ccd")) & (F.col("_cx") == F.col("s_cx"))
+                    & (F.col("_cy") == F.col("s_cy")))
+    cand = cand.where(qs2 <= F.col("_rho") * F.col("_rho") * (1 + 1e-9))
+    pdx, pdy = F.col("x_pix") - F.col("s_x"), F.col("y_pix") - F.col("s_y")
+    best = cand.groupBy(*key).agg(F.min(F.struct((pdx * pdx + pdy * pdy).alias("d2"), "s_catid", "star_id")).alias("_b"))
+    near_out = best.select(*key, F.col("_b.star_id").alias("star_id"), F.sqrt("_b.d2").alias("dist"))
+
     none = without.select(*key, F.lit(None).cast("string").alias("star_id"),
                           F.lit(None).cast("double").alias("dist"))
-    return out.unionByName(none)
+    return near_in.unionByName(near_out).unionByName(none)
 
 
 # ---------------------------------------------------------------- sky matching
