@@ -138,6 +138,15 @@ def survey_of(spark: SparkSession, root: str, **settings_kw) -> Survey:
     return hit
 
 
+def clear_surveys() -> None:
+    """Forget shared lineages and unpersist cached sky indexes (after tables change)."""
+    for idx in _SKY_INDEXES.values():
+        for df in (idx.bounds, idx.blocks, idx.template):
+            df.unpersist()
+    _SKY_INDEXES.clear()
+    _SURVEYS.clear()
+
+
 def time_filter(col: str, a, b, closed: bool = True):
     """``a <= t <= b`` (or strict when not closed); a null bound is unbounded."""
     cond = F.lit(True)

@@ -178,3 +178,26 @@ def test_overlay_marks_only_covered_points(spark, sf001):
     covered = ov.where("is_injected").groupBy("injection_id").count()
     mismatched = rec.join(covered, "injection_id", "left").fillna(0, ["count"]).where("n_points != count")
     assert mismatched.count() == 0
+
+
+def test_nearest_plane_far_outside_equals_brute_force(spark):
+    from skyweave.operators.matching import nearest_plane
+    rng = np.random.default_rng(11)
+    n_st = 500
+    sx, sy = rng.uniform(1000, 1400, n_st), rng.uniform(2000, 2400, n_st)
+    stars = pd.DataFrame({"star_id": [f"s{i}" for i in range(n_st)], "ccd_num": 1, "orig_catid": np.arange(n_st),
+                          "x_pix": sx, "y_pix": sy, "mag": 10.0})
+    # made-up detections: some near stars, some pushed far off the field, one on a camera without stars
+    px = np.concatenate([sx[:50] + 0.3, rng.uniform(-3000, 5000, 200)])
+    py = np.concatenate([sy[:50] - 0.2, rng.uniform(-3000, 6000, 200)])
+    det = pd.DataFrame({"ccd_num": 1, "imageid": 1, "orig_catid": np.arange(len(px)), "x_pix": px, "y_pix": py})
+    det = pd.concat([det, pd.DataFrame({"ccd_num": [2], "imageid": [1], "orig_catid": [0], "x_pix": [1.0],
+                                        "y_pix": [1.0]})])
+    got = nearest_plane(spark.createDataFrame(det), spark.createDataFrame(stars)).toPandas()
+    got = got.set_index(["ccd_num", "orig_catid"]).sort_index()
+    d2 = (px[:, None] - sx[None, :]) ** 2 + (py[:, None] - sy[None, :]) ** 2
+    for i in range(len(px)):
+        j = min(range(n_st), key=lambda k: (d2[i, k], k))
+        row = got.loc[(1, i)]
+        assert row.star_id == f"s{j}" and abs(row.dist - math.sqrt(d2[i, j])) < 1e-9
+    assert got.loc[(2, 0)].star_id is None
