@@ -35,8 +35,10 @@ def test_time_filters_and_columns_reach_the_scan(spark, sf001):
 def test_ingest_core_shuffles_once_per_partitioning(spark, sf001):
     s = Survey(spark, sf001)
     plan = _plan(s.episodes)
-    # one shuffle by frame (dedup, match, calibration, kept observation) and
-    # one by star, of the abnormal observations only (episodes)
+    # copies collapse map-side before the detection-key shuffle; then one
+    # shuffle by frame (match, calibration, kept observation) and one by star,
+    # of the abnormal observations only (episodes)
+    assert len(re.findall(r"Exchange hashpartitioning\(ccd_num#\d+, imageid#\d+, orig_catid#\d+", plan)) == 1
     assert len(re.findall(r"Exchange rangepartitioning\(ccd_num#\d+ ASC NULLS FIRST, imageid#\d+", plan)) == 1
     assert plan.count("Exchange hashpartitioning(star_id") == 1
     assert "NestedLoopJoin" not in plan and "Python" not in plan
