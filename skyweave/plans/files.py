@@ -18,6 +18,7 @@ from skyweave import settings
 from skyweave.functions.geometry import sky_to_local_pixel
 from skyweave.functions.ids import night_label, star_id
 from skyweave.operators import episodes as ep
+from skyweave.operators.cumulative import running_sums
 from skyweave.operators.dedup import distinct_detections
 from skyweave.plans.core import Survey, survey_of
 from skyweave.plans.ingest import frame_summary_df
@@ -105,18 +106,17 @@ def build_template_from_survey(spark: SparkSession, root: str, area_sq_deg: floa
                                out: str | None = None) -> DataFrame:
     """Every camera's template from the survey: select, project, clip, number.
 
-    Stars are numbered per camera from 1 by survey id; the window holds one
-    camera's field, bounded by the survey's density times the field area.
+    Stars are numbered per camera from 1 by survey id, in buckets of survey
+    ids, so a dense field is not numbered by a single task.
     """
-    from pyspark.sql import Window
     sur = survey_catalog(spark, root).where(F.col("mag").isNotNull())
     sel = select_field_df(sur, tables.ccd_layout(spark, root), area_sq_deg)
     p = sky_to_local_pixel("ra", "dec", "ra0", "dec0", "pixel_scale", "width", "height")
     sel = sel.withColumn("_x", p["x_local"]).withColumn("_y", p["y_local"])
     sel = sel.where((F.col("_x") > 0) & (F.col("_x") < F.col("width"))
                     & (F.col("_y") > 0) & (F.col("_y") < F.col("height")))
-    w = Window.partitionBy("ccd_num").orderBy("survey_id")
-    t = sel.withColumn("orig_catid", F.row_number().over(w).cast("int"))
+    t = running_sums(sel, ["survey_id"], F.floor(F.col("survey_id") / 100_000), [], number="orig_catid",
+                     partition_by=["ccd_num"]).withColumn("orig_catid", F.col("orig_catid").cast("int"))
     t = t.select(star_id("ccd_num", "orig_catid").alias("star_id"), "ccd_num", "orig_catid",
                  "survey_id", "ra", "dec", "mag", (F.col("_x") + F.col("x_off")).alias("x_pix"),
                  (F.col("_y") + F.col("y_off")).alias("y_pix"))
