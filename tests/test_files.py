@@ -146,3 +146,11 @@ def test_catalog_line_formats(spark):
     line = writers.catalog_line(df).first().line
     parts = line.split(" ")
     assert parts[:3] == ["1", "2", "-3"] and parts[10] == "-0.5000000000000000" and parts[3] == "1.2346"
+
+
+def test_clean_catalog_lines(spark):
+    # made-up raw lines: padding, a carriage return, a comment without digits, an empty line
+    df = spark.createDataFrame([(1, "  1 2 3\r"), (2, "# no digits here"), (3, "\t "), (4, "a,b 4")],
+                               "line_no int, line string")
+    got = {r.line_no: r.clean for r in text.clean_catalog_lines(df, {",": " "}).collect()}
+    assert got == {1: "1 2 3", 4: "a b 4"}
