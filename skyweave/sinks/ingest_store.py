@@ -58,5 +58,8 @@ def store_ingest(s, out: str | None = None) -> DataFrame:
         (points, f"{path}/episode_points", ["ccd_num"], ["episode_id", "imageid"]),
         (ep.block_event_counts(labeled), f"{path}/block_counts", ["ccd_num"], ["block_index", "timestamp"]),
         (ep.episodes(labeled), f"{path}/episodes", ["ccd_num"], ["t_end"]),
+        (s.sky_index.bounds, f"{path}/sky_index/ccds", [], ["ccd_num"]),
+        (s.sky_index.blocks, f"{path}/sky_index/blocks", [], ["ccd_num", "block_index"]),
+        (s.sky_index.template, f"{path}/sky_index/template", ["ccd_num"], ["block_index", "orig_catid"]),
     ])
     return writers.read_stored(spark, f"{path}/ingest").select(*INGEST_COLUMNS)

@@ -154,3 +154,25 @@ def test_clean_catalog_lines(spark):
                                "line_no int, line string")
     got = {r.line_no: r.clean for r in text.clean_catalog_lines(df, {",": " "}).collect()}
     assert got == {1: "1 2 3", 4: "a b 4"}
+
+
+def test_stored_queries_equal_computed(spark, sf001):
+    from tests.conftest import assert_same_rows
+    from skyweave.plans import stored
+    out = scratch_path(spark, "store-test")
+    ingest.ingest_frames(spark, sf001, out=out)
+    a, b, c = 2232100, 2318500, (4096.0, 2048.0, 3000.0)
+    pairs = [
+        (stored.find_episodes(spark, out, a, b, c), search.find_episodes(spark, sf001, a, b, c)),
+        (stored.find_episodes(spark, out, a, b, c, True), search.find_episodes(spark, sf001, a, b, c, True)),
+        (stored.count_episodes(spark, out, a, b, c), search.count_episodes(spark, sf001, a, b, c)),
+        (stored.episodes_per_star(spark, out, a, b, c), search.episodes_per_star(spark, sf001, a, b, c)),
+        (stored.count_episodes_fast(spark, out, a, b, c), search.count_episodes_fast(spark, sf001, a, b, c)),
+        (stored.episode_curves(spark, out, a, b, c), search.episode_curves(spark, sf001, a, b, c)),
+        (stored.context_curves(spark, out, a, b, c), search.context_curves(spark, sf001, a, b, c)),
+        (stored.episode_star_curve(spark, out, None, a, b), search.episode_star_curve(spark, sf001, None, a, b)),
+    ]
+    for got, want in pairs:
+        assert_same_rows(got.toPandas(), want.toPandas())
+    plan = stored.context_curves(spark, out, a, b, c)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(night" in plan
