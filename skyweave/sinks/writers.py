@@ -41,7 +41,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     w.parquet(path)
 
 
-def write_all(outputs: Sequence[tuple], shuffle: bool = False) -> None:
+def write_all(outputs: Sequence[tuple], shuffle: bool = False, mode: str = "errorifexists") -> None:
     """Write independent tables as concurrent Spark jobs.
 
     Each item is ``(df, path, partition_by, sort_by)``.  The jobs share the
@@ -50,7 +50,7 @@ def write_all(outputs: Sequence[tuple], shuffle: bool = False) -> None:
     """
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
-        futures = [pool.submit(write_parquet, df, path, part, sort, "errorifexists", shuffle)
+        futures = [pool.submit(write_parquet, df, path, part, sort, mode, shuffle)
                    for df, path, part, sort in outputs]
     for f in futures:
         f.result()
