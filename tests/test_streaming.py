@@ -111,3 +111,13 @@ def test_repair_after_lost_points_restores_batch_result(spark, sf0001, streamed)
     assert J.repair_episodes(spark, store, versions) == 3
     assert_same_rows(J.current_episodes(spark, f"{versions}/episode_versions").toPandas(),
                      episodes.build_episodes(spark, sf0001).toPandas())
+
+
+def test_stream_side_outputs(spark, sf0001, streamed):
+    _, store = streamed
+    from skyweave.sinks.writers import read_stored
+    archive = read_stored(spark, f"{store}/archive")
+    n = spark.read.parquet(f"{sf0001}/detections.parquet").select("ccd_num", "imageid", "orig_catid").distinct().count()
+    assert archive.count() == n
+    phot = read_stored(spark, f"{store}/photometry")
+    assert phot.count() == ingest.identify_observations(spark, sf0001).count()
