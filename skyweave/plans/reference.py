@@ -32,18 +32,6 @@ def with_core(tail: str, **params) -> str:
     return "WITH " + core_ctes(**params) + tail
 
 
-def sql_literal(v) -> str:
-    if v is None:
-        return "NULL"
-    if isinstance(v, str):
-        return "'" + v.replace("'", "''") + "'"
-    if isinstance(v, bool):
-        return "TRUE" if v else "FALSE"
-    if isinstance(v, float):
-        return repr(v)
-    return str(v)
-
-
 def bound_sql(col: str, a, b, closed: bool = True) -> str:
     """SQL text of a time filter; null bounds are unbounded."""
     parts = []

@@ -241,3 +241,29 @@ def test_running_sums_match_a_global_window(spark):
     w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("id", F.sum("v").over(w).alias("c")).orderBy("id").toPandas()
     assert (got.cum_v.values == want.c.values).all() and (got.n.values == got.id.values + 1).all()
+
+
+def test_small_helpers(spark, sf0001):
+    from skyweave.functions.geometry import pixel_distance
+    from skyweave.functions.ids import block_star_id
+    from skyweave.plans.core import preview, union_catalogs
+    df = spark.createDataFrame([(3, 42, 17, 0.0, 0.0, 3.0, 4.0)],
+                               "c int, b int, k int, x1 double, y1 double, x2 double, y2 double")
+    r = df.select(block_star_id("c", "b", "k").alias("i"), pixel_distance("x1", "y1", "x2", "y2").alias("d")).first()
+    assert (r.i, r.d) == ("ref_3_42_17", 5.0)
+    ref = spark.read.parquet(f"{sf0001}/ref_stars.parquet")
+    one, two = ref.where("ccd_num = 1"), ref.where("ccd_num <> 1")
+    assert union_catalogs(one, two).count() == ref.count()
+    top = preview(ref, "mag", 3).collect()
+    assert [r.mag for r in top] == sorted(r.mag for r in ref.orderBy("mag").limit(3).collect())
+
+
+def test_stored_sky_index_reads_back(spark, sf0001):
+    from skyweave.plans import catalog
+    from skyweave.session import scratch_path
+    out = scratch_path(spark, "index-test")
+    built = catalog.build_sky_index(spark, sf0001, out=out)
+    idx = catalog.load_sky_index(spark, out)
+    assert idx.blocks.count() == built.count()
+    assert idx.template.count() == spark.read.parquet(f"{sf0001}/ref_stars.parquet").count()
+    assert idx.bounds.count() == spark.read.parquet(f"{sf0001}/ref_stars.parquet").select("ccd_num").distinct().count()
