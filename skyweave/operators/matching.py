@@ -41,11 +41,14 @@ def _star_side(tmpl: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def plane_pairs(det: DataFrame, tmpl: DataFrame, radius: float = settings.MATCH_RADIUS_PX,
-                how: str = "left", star_extra: Sequence[str] = ()) -> DataFrame:
+                how: str = "left", star_extra: Sequence[str] = (), broadcast: bool = False) -> DataFrame:
     """Detection/star pairs of the same camera closer than ``radius`` (strict).
 
     With ``how='left'`` detections without a candidate appear once with null
-    star columns.  Output keeps the detection's cell (``cx``, ``cy``).
+    star columns.  Output keeps the detection's cell (``cx``, ``cy``).  With
+    ``broadcast`` the star side is sent to every task (use only for a
+    template whose size was checked); the detections then keep their
+    partitioning and are not shuffled.
     """
     if radius <= 0:
         raise ValueError("radius must be positive")
@@ -60,7 +63,7 @@ def plane_pairs(det: DataFrame, tmpl: DataFrame, radius: float = settings.MATCH_
     dy = F.col("y_pix") - F.col("s_y")
     cond = ((F.col("ccd_num") == F.col("s_ccd")) & (F.col("cx") == F.col("s_cx"))
             & (F.col("cy") == F.col("s_cy")) & (dx * dx + dy * dy < F.lit(radius * radius)))
-    pairs = d.join(halo, cond, how)
+    pairs = d.join(F.broadcast(halo) if broadcast else halo, cond, how)
     if how in ("left_anti", "left_semi"):
         return pairs
     return pairs.withColumn(
@@ -81,16 +84,17 @@ def _best_per_detection(pairs: DataFrame, det_cols: Sequence[str], order: Sequen
 
 
 def match_plane(det: DataFrame, tmpl: DataFrame, radius: float = settings.MATCH_RADIUS_PX,
-                star_extra: Sequence[str] = ()) -> DataFrame:
+                star_extra: Sequence[str] = (), broadcast: bool = False) -> DataFrame:
     """Each detection with its nearest same-camera star strictly within ``radius``.
 
     Ties go to the star with the lowest ``orig_catid``.  Adds ``star_id``,
     ``s_catid``, ``s_x``, ``s_y``, ``s_mag`` (the reference magnitude),
     ``dist`` and any ``s_<extra>`` template columns; all null when unmatched.
-    Grouping is on the detection key plus its cell, which the join already
-    partitions by, so choosing the nearest star adds no shuffle.
+    Grouping is on the detection key plus its cell, which both the
+    broadcast and the shuffled join already satisfy, so choosing the
+    nearest star adds no shuffle.
     """
-    pairs = plane_pairs(det, tmpl, radius, "left", star_extra)
+    pairs = plane_pairs(det, tmpl, radius, "left", star_extra, broadcast)
     dx = F.col("x_pix") - F.col("s_x")
     dy = F.col("y_pix") - F.col("s_y")
     pairs = pairs.withColumn("_d2", F.when(F.col("star_id").isNotNull(), dx * dx + dy * dy))

@@ -90,11 +90,22 @@ class Survey:
         return self.sky_index.template
 
     # ---------------------------------------------------------------- ingest
+    @cached_property
+    def broadcast_template(self) -> bool:
+        """Whether the template is small enough to broadcast (counted once, from the cached index)."""
+        return self.template.count() <= settings.MAX_BROADCAST_TEMPLATE_STARS
+
     @cached_property
     def matched(self) -> DataFrame:
-        """Distinct detections with calibration cell and nearest star (or nulls)."""
+        """Distinct detections with calibration cell and nearest star (or nulls).
+
+        With a template below the broadcast limit the frame-partitioned
+        detections are matched in place, so the ingest shuffles the
+        detections only for deduplication and by frame.
+        """
         det = calibration.with_flux_cells(self.detections, self.grid)
-        return match_plane(det, self.template, self.radius, star_extra=["block_index"])
+        return match_plane(det, self.template, self.radius, star_extra=["block_index"],
+                           broadcast=self.broadcast_template)
 
     @cached_property
     def calibrated(self) -> DataFrame:

@@ -48,3 +48,21 @@ def test_curve_query_prunes_detection_columns(spark, sf001):
     plan = _plan(search.light_curves(spark, sf001, ["ref_1_1"], 0, 10**9))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "detections" in line]
     assert scan and "background" not in scan[0] and "class_star" not in scan[0]
+
+
+def test_template_broadcast_is_size_checked(spark, sf001, monkeypatch):
+    from skyweave import settings
+    s = Survey(spark, sf001)
+    assert s.broadcast_template
+    assert "BroadcastHashJoin" in _plan(s.matched)
+    monkeypatch.setattr(settings, "MAX_BROADCAST_TEMPLATE_STARS", 10)
+    big = Survey(spark, sf001)
+    assert not big.broadcast_template
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(big.matched)
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert re.search(r"Exchange hashpartitioning\(ccd_num#\d+, cx#\d+L?, cy#\d+", plan)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
