@@ -309,6 +309,12 @@ EPISODE_VERSION_SCHEMA = StructType([
 
 
 def append_episode_slice(spark: SparkSession, s: Survey, path: str, version: int) -> None:
+    """Add one slice to the episode store; safe to rerun after a failure.
+
+    Episode versions are written before the points: a run stopped between
+    the two rewrites the same versions (identical rows) on the rerun, and a
+    run that stored its points finds nothing new and writes nothing.
+    """
     points_path, versions_path = f"{path}/points", f"{path}/episode_versions"
     stored = _read_or_empty(spark, points_path, POINT_SCHEMA)
     new = s.observations.where(F.col("is_variable")).select(*STORE_POINT_COLUMNS)
@@ -316,16 +322,16 @@ def append_episode_slice(spark: SparkSession, s: Survey, path: str, version: int
     new = new.checkpoint(eager=True)
     if new.isEmpty():
         return
-    new.write.mode("append").parquet(points_path)
+    stars = new.select("star_id").distinct()
     latest = read_episode_store(spark, path, missing_ok=True)
-    last = (latest.join(new.select("star_id").distinct(), "star_id", "left_semi")
+    last = (latest.join(stars, "star_id", "left_semi")
             .groupBy("star_id").agg(F.max("first_imageid").alias("_from")))
-    pts = spark.read.schema(POINT_SCHEMA).parquet(points_path)
-    ctx = pts.join(new.select("star_id").distinct(), "star_id", "left_semi") \
-             .join(last, "star_id", "left") \
+    pts = stored.join(stars, "star_id", "left_semi").unionByName(new)
+    ctx = pts.join(last, "star_id", "left") \
              .where(F.col("_from").isNull() | (F.col("imageid") >= F.col("_from"))).drop("_from")
     eps = ep.episodes(ep.label_points(ctx))
     eps.withColumn("version", F.lit(version).cast("bigint")).write.mode("append").parquet(versions_path)
+    new.write.mode("append").parquet(points_path)
 
 
 def read_episode_store(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:

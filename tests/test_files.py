@@ -176,3 +176,19 @@ def test_stored_queries_equal_computed(spark, sf001):
         assert_same_rows(got.toPandas(), want.toPandas())
     plan = stored.context_curves(spark, out, a, b, c)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(night" in plan
+
+
+def test_episode_store_rerun_of_a_slice_changes_nothing(spark, sf0001):
+    from tests.conftest import assert_same_rows
+    from skyweave.plans import episodes
+    from skyweave.plans.core import Survey
+    from skyweave.functions.ids import night_label
+    out = scratch_path(spark, "store-rerun")
+    raw = spark.read.parquet(f"{sf0001}/detections.parquet").withColumn("_night", night_label("timestamp"))
+    nights = [r[0] for r in raw.select("_night").distinct().orderBy("_night").collect()]
+    for v, night in enumerate(nights, start=1):
+        part = raw.where(F.col("_night") == night).drop("_night")
+        for _ in range(2):
+            files.append_episode_slice(spark, Survey(spark, sf0001, raw_detections=part), out, v)
+    assert_same_rows(files.read_episode_store(spark, out).toPandas()[episodes.ep.EPISODE_COLUMNS],
+                     episodes.build_episodes(spark, sf0001).toPandas())
