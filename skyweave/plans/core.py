@@ -64,8 +64,12 @@ class Survey:
 
     @cached_property
     def frames(self) -> DataFrame:
-        """Existing frames (ccd_num, imageid) with their time."""
-        return self.raw_detections.groupBy(*FRAME_KEY).agg(F.min("timestamp").alias("timestamp"))
+        """Existing frames (ccd_num, imageid) with their time.
+
+        Taken from the distinct detections, whose frame partitioning the
+        grouping reuses, so the plan shares that shuffle instead of a new one.
+        """
+        return self.detections.groupBy(*FRAME_KEY).agg(F.min("timestamp").alias("timestamp"))
 
     # ---------------------------------------------------------------- index
     @cached_property
