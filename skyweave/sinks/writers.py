@@ -41,17 +41,42 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     w.parquet(path)
 
 
-def write_all(outputs: Sequence[tuple], shuffle: bool = False, mode: str = "errorifexists") -> None:
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a completed write already produced ``path`` (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+    """Write ``path`` unless a completed write already made it.
+
+    Used where a step may run again for the same output (a replayed
+    micro-batch): a finished output is kept as it is and nothing is removed;
+    an unfinished one (no ``_SUCCESS``) makes the write fail rather than be
+    silently replaced.
+    """
+    if not is_committed(df.sparkSession, path):
+        write_parquet(df, path, partition_by, sort_by, mode="errorifexists", shuffle=False)
+
+
+def write_all(outputs: Sequence[tuple], shuffle: bool = False, mode: str = "errorifexists",
+              once: bool = False) -> None:
     """Write independent tables as concurrent Spark jobs.
 
     Each item is ``(df, path, partition_by, sort_by)``.  The jobs share the
     cluster instead of running one after the other; the first failure is
-    raised once all have finished.
+    raised once all have finished.  With ``once``, outputs a completed
+    earlier attempt already wrote are kept (see :func:`write_once`).
     """
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
-        futures = [pool.submit(write_parquet, df, path, part, sort, mode, shuffle)
-                   for df, path, part, sort in outputs]
+        if once:
+            futures = [pool.submit(write_once, df, path, part, sort) for df, path, part, sort in outputs]
+        else:
+            futures = [pool.submit(write_parquet, df, path, part, sort, mode, shuffle)
+                       for df, path, part, sort in outputs]
     for f in futures:
         f.result()
 
@@ -124,6 +149,9 @@ def append_with_ids(spark: SparkSession, df: DataFrame, target: str, mode: str =
                     order: Sequence[str] = ("ccd_num", "imageid", "orig_catid")) -> None:
     """Load rows into ``target`` with sequential 64-bit ids after the existing maximum.
 
+    ``recreate`` creates the table and starts after 0 (an existing target is
+    refused, never removed); ``append`` adds after the target's largest id.
+
     Ids follow ``order``: frames by (ccd_num, imageid), rows by orig_catid.
     Offsets are running sums of per-frame counts (one small row per frame,
     accumulated in buckets of frames), so rows are numbered inside their
@@ -146,7 +174,7 @@ def append_with_ids(spark: SparkSession, df: DataFrame, target: str, mode: str =
     rows = df.join(offsets, list(FRAME_KEY)).withColumn(
         "row_id", (F.lit(start) + F.col("_off") + F.row_number().over(within)).cast("bigint"))
     rows = rows.drop("_off")
-    write_parquet(rows, target, mode="overwrite" if mode == "recreate" else "append")
+    write_parquet(rows, target, mode="errorifexists" if mode == "recreate" else "append")
 
 
 def export_json(df: DataFrame, path: str) -> None:

@@ -192,3 +192,14 @@ def test_episode_store_rerun_of_a_slice_changes_nothing(spark, sf0001):
             files.append_episode_slice(spark, Survey(spark, sf0001, raw_detections=part), out, v)
     assert_same_rows(files.read_episode_store(spark, out).toPandas()[episodes.ep.EPISODE_COLUMNS],
                      episodes.build_episodes(spark, sf0001).toPandas())
+
+
+def test_write_once_keeps_completed_output(spark, tmp_path):
+    out = str(tmp_path / "once")
+    writers.write_once(spark.range(3), out)
+    writers.write_once(spark.range(5), out)
+    assert spark.read.parquet(out).count() == 3
+    os.remove(os.path.join(out, "_SUCCESS"))
+    import pytest
+    with pytest.raises(Exception):
+        writers.write_once(spark.range(5), out)

@@ -76,7 +76,7 @@ def test_stream_block_counts_equal_batch(spark, sf0001, streamed):
 
 def test_stream_totals(spark, sf0001, streamed):
     base, _ = streamed
-    t = spark.read.parquet(f"{base}/totals").first()
+    t = jobs.current_totals(spark, f"{base}/totals").first()
     fs = ingest.frame_summary(spark, sf0001).toPandas()
     assert (t.n_frames, t.n_rows, t.n_detections, t.n_matched, t.n_unmatched, t.latest_ts) == (
         len(fs), fs.n_rows.sum(), fs.n_detections.sum(), fs.n_matched.sum(), fs.n_unmatched.sum(),
