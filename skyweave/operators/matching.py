@@ -285,24 +285,104 @@ def has_counterpart(det: DataFrame, tmpl: DataFrame,
     return _sky_group(pairs, [(F.count("r_star_id") > 0).alias("has_match")])
 
 
-def nearest_sphere(det: DataFrame, tmpl: DataFrame, start_radius_deg: float = 60.0 / 3600.0,
-                   max_rounds: int = 24) -> DataFrame:
-    """Nearest star anywhere on the sky, by doubling the search radius per round."""
+def _sphere_rounds(points: DataFrame, tmpl: DataFrame, radius: float, stop_radius: float,
+                   max_rounds: int = 24) -> tuple[DataFrame, DataFrame]:
+    """Rounds of the sky join with a doubling radius; returns (resolved, unresolved).
+
+    A star found within radius ``R`` is the true nearest, so every round is
+    exact; unresolved rows are checkpointed between rounds.
+    """
     key = list(DETECTION_KEY)
-    pending = det.select(*key, "ra", "dec").where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
     results = []
-    radius = start_radius_deg
+    pending = points
     for _ in range(max_rounds):
         m = match_sphere(pending, tmpl, min(radius, 180.0))
         results.append(m.where(F.col("star_id").isNotNull()))
-        if radius >= 180.0:
-            break
         pending = (m.where(F.col("star_id").isNull()).select(*key)
-                   .join(pending, key)).checkpoint(eager=True)
-        if pending.isEmpty():
+                   .join(points, key)).checkpoint(eager=True)
+        if radius >= stop_radius or pending.isEmpty():
             break
         radius *= 2.0
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out
+    return out, pending
+
+
+def _unit(ra, dec) -> list:
+    r, d = F.radians(F.col(ra)), F.radians(F.col(dec))
+    return [F.cos(d) * F.cos(r), F.cos(d) * F.sin(r), F.sin(d)]
+
+
+def nearest_sphere(det: DataFrame, tmpl: DataFrame, start_radius_deg: float = 60.0 / 3600.0,
+                   near_limit_deg: float = 1.0, max_rounds: int = 24) -> DataFrame:
+    """Nearest star anywhere on the sky, with no radius limit.
+
+    Positions with a star within ``near_limit_deg`` are resolved by rounds of
+    the sky join with a doubling radius.  A position ``p`` farther from every
+    star is bounded per camera instead of widening the search over the whole
+    sky: with ``q`` the projection of ``p`` (a unit vector) onto the box of a
+    camera's star vectors and ``D = |p - q|``, every star ``s`` of that camera
+    obeys ``|p - s|^2 >= D^2 + |q - s|^2``.  An upper bound ``U`` is the chord
+    to the nearest star of ``q / |q|`` for the closest box; cameras with
+    ``D <= U`` are searched only within chord ``|1 - |q|| + sqrt(U^2 - D^2)``
+    of ``q / |q|``.  Camera boxes are one row per camera.  Ties go to the
+    lowest (camera, orig_catid), as in :func:`match_sphere`.
+    """
+    key = list(DETECTION_KEY)
+    pts = det.select(*key, "ra", "dec").where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
+    near, far = _sphere_rounds(pts, tmpl, start_radius_deg, near_limit_deg, max_rounds)
+    if far.isEmpty():
+        return near
+
+    ux, uy, uz = _unit("ra", "dec")
+    stars = tmpl.select("ccd_num", "star_id", "orig_catid", "ra", "dec")
+    boxes = stars.select("ccd_num", ux.alias("_x"), uy.alias("_y"), uz.alias("_z")).groupBy(
+        F.col("ccd_num").alias("_cam")).agg(
+        *[f(c).alias(f"{n}{c}") for c in ("_x", "_y", "_z") for n, f in (("lo", F.min), ("hi", F.max))])
+    fv = far.select(*key, "ra", "dec", ux.alias("px"), uy.alias("py"), uz.alias("pz"))
+    fc = fv.crossJoin(F.broadcast(boxes))
+    q = {a: F.least(F.greatest(F.col(f"p{a}"), F.col(f"lo_{a}")), F.col(f"hi_{a}")) for a in ("x", "y", "z")}
+    fc = fc.withColumns({"qx": q["x"], "qy": q["y"], "qz": q["z"]})
+    fc = fc.withColumns({
+        "_d": F.sqrt((F.col("px") - F.col("qx")) ** 2 + (F.col("py") - F.col("qy")) ** 2
+                     + (F.col("pz") - F.col("qz")) ** 2),
+        "_qn": F.sqrt(F.col("qx") ** 2 + F.col("qy") ** 2 + F.col("qz") ** 2)})
+    fc = fc.withColumns({"q_ra": F.pmod(F.degrees(F.atan2("qy", "qx")), F.lit(360.0)),
+                         "q_dec": F.degrees(F.asin(F.least(F.greatest(F.col("qz") / F.col("_qn"), F.lit(-1.0)),
+                                                           F.lit(1.0))))}).checkpoint(eager=True)
+
+    # upper bound: the nearest star of the projection on the closest box
+    closest = fc.groupBy(*key).agg(F.min_by(F.struct("q_ra", "q_dec"), F.struct("_d", "_cam")).alias("_b"))
+    probe = closest.select(*key, F.col("_b.q_ra").alias("ra"), F.col("_b.q_dec").alias("dec"))
+    found, _ = _sphere_rounds(probe, tmpl, start_radius_deg, 180.0, max_rounds)
+    s_at = stars.select(F.col("star_id").alias("_s"), F.col("ra").alias("_sra"), F.col("dec").alias("_sdec"))
+    sx, sy, sz = _unit("_sra", "_sdec")
+    ub = (found.join(s_at, found["star_id"] == s_at["_s"]).join(fv, key)
+          .select(*key, F.sqrt((F.col("px") - sx) ** 2 + (F.col("py") - sy) ** 2
+                               + (F.col("pz") - sz) ** 2).alias("_u")))
+
+    cand = fc.join(ub, key).where(F.col("_d") <= F.col("_u") * (1 + 1e-9) + 1e-12)
+    tau = (F.abs(F.lit(1.0) - F.col("_qn"))
+           + F.sqrt(F.greatest(F.col("_u") ** 2 - F.col("_d") ** 2, F.lit(0.0)))) * (1 + 1e-9) + 1e-12
+    cand = cand.withColumn("_theta", F.degrees(F.lit(2.0) * F.asin(F.least(tau / 2, F.lit(1.0)))) + 1e-9)
+    cand = cand.withColumn("_cls", F.greatest(F.ceil(F.log2(F.col("_theta") / start_radius_deg)), F.lit(0)))
+    cand = cand.select(*key, F.col("ra").alias("p_ra"), F.col("dec").alias("p_dec"), "_cam", "q_ra", "q_dec",
+                       "_theta", "_cls").checkpoint(eager=True)
+    right = tmpl.select(F.col("star_id").alias("r_star_id"), F.col("ccd_num").alias("r_ccd"),
+                        F.col("orig_catid").alias("r_catid"), F.col("ra").alias("r_ra"),
+                        F.col("dec").alias("r_dec"))
+    parts = []
+    for (cls,) in cand.select("_cls").distinct().collect():
+        radius = min(start_radius_deg * 2.0 ** int(cls), 180.0)
+        left = cand.where(F.col("_cls") == cls).withColumnsRenamed({"q_ra": "ra", "q_dec": "dec"})
+        pairs = sky_pairs(left, right.where(F.col("r_ccd").isNotNull()), radius, "inner")
+        pairs = pairs.where((F.col("r_ccd") == F.col("_cam")) & (F.col("sep_deg") <= F.col("_theta")))
+        parts.append(pairs.select(*key, separation_deg("p_ra", "p_dec", "r_ra", "r_dec").alias("_sep"),
+                                  "r_ccd", "r_catid", "r_star_id"))
+    allc = parts[0]
+    for p in parts[1:]:
+        allc = allc.unionByName(p)
+    best = allc.groupBy(*key).agg(F.min(F.struct("_sep", "r_ccd", "r_catid", "r_star_id")).alias("_b"))
+    far_res = best.select(*key, F.col("_b.r_star_id").alias("star_id"), F.col("_b._sep").alias("sep_deg"))
+    return near.unionByName(far_res)

@@ -201,3 +201,25 @@ def test_nearest_plane_far_outside_equals_brute_force(spark):
         row = got.loc[(1, i)]
         assert row.star_id == f"s{j}" and abs(row.dist - math.sqrt(d2[i, j])) < 1e-9
     assert got.loc[(2, 0)].star_id is None
+
+
+def test_nearest_sphere_far_positions_equal_brute_force(spark):
+    from skyweave.operators.matching import nearest_sphere
+    rng = np.random.default_rng(5)
+    # made-up star fields around three pointings, one across RA 0 and one near a pole
+    centres = [(0.5, 10.0), (120.0, -40.0), (200.0, 85.0)]
+    rows = []
+    for c, (ra0, dec0) in enumerate(centres, start=1):
+        for k in range(120):
+            rows.append((f"s{c}_{k}", c, k, (ra0 + rng.uniform(-3, 3)) % 360, float(np.clip(dec0 + rng.uniform(-3, 3), -90, 90))))
+    stars = pd.DataFrame(rows, columns=["star_id", "ccd_num", "orig_catid", "ra", "dec"])
+    n = 150
+    det = pd.DataFrame({"ccd_num": 1, "imageid": 1, "orig_catid": np.arange(n),
+                        "ra": rng.uniform(0, 360, n), "dec": np.degrees(np.arcsin(rng.uniform(-1, 1, n)))})
+    got = nearest_sphere(spark.createDataFrame(det), spark.createDataFrame(stars), near_limit_deg=0.5) \
+        .toPandas().set_index("orig_catid").sort_index()
+    s = _sep(det.ra.values[:, None], det.dec.values[:, None], stars.ra.values[None, :], stars.dec.values[None, :])
+    for i in range(n):
+        j = min(range(len(stars)), key=lambda k: (s[i, k], stars.ccd_num[k], stars.orig_catid[k]))
+        assert got.loc[i].star_id == stars.star_id[j]
+        assert abs(got.loc[i].sep_deg - s[i, j]) < 1e-9
