@@ -337,37 +337,50 @@ def nearest_sphere(det: DataFrame, tmpl: DataFrame, start_radius_deg: float = 60
 
     ux, uy, uz = _unit("ra", "dec")
     stars = tmpl.select("ccd_num", "star_id", "orig_catid", "ra", "dec")
-    boxes = stars.select("ccd_num", ux.alias("_x"), uy.alias("_y"), uz.alias("_z")).groupBy(
-        F.col("ccd_num").alias("_cam")).agg(
+    boxes = stars.select("ccd_num", ux.alias("_x"), uy.alias("_y"), uz.alias("_z")).groupBy("ccd_num").agg(
         *[f(c).alias(f"{n}{c}") for c in ("_x", "_y", "_z") for n, f in (("lo", F.min), ("hi", F.max))])
+    # one box per camera: a literal array, so each position meets every box in its own row
+    cams = F.array(*[F.struct(F.lit(int(r["ccd_num"])).alias("cam"),
+                              *[F.lit(float(r[f"{n}_{a}"])).alias(f"{n}_{a}")
+                                for a in ("x", "y", "z") for n in ("lo", "hi")])
+                     for r in boxes.collect()])
     fv = far.select(*key, "ra", "dec", ux.alias("px"), uy.alias("py"), uz.alias("pz"))
-    fc = fv.crossJoin(F.broadcast(boxes))
-    q = {a: F.least(F.greatest(F.col(f"p{a}"), F.col(f"lo_{a}")), F.col(f"hi_{a}")) for a in ("x", "y", "z")}
-    fc = fc.withColumns({"qx": q["x"], "qy": q["y"], "qz": q["z"]})
-    fc = fc.withColumns({
-        "_d": F.sqrt((F.col("px") - F.col("qx")) ** 2 + (F.col("py") - F.col("qy")) ** 2
-                     + (F.col("pz") - F.col("qz")) ** 2),
-        "_qn": F.sqrt(F.col("qx") ** 2 + F.col("qy") ** 2 + F.col("qz") ** 2)})
-    fc = fc.withColumns({"q_ra": F.pmod(F.degrees(F.atan2("qy", "qx")), F.lit(360.0)),
-                         "q_dec": F.degrees(F.asin(F.least(F.greatest(F.col("qz") / F.col("_qn"), F.lit(-1.0)),
-                                                           F.lit(1.0))))}).checkpoint(eager=True)
+
+    def project(b):
+        qx = F.least(F.greatest(F.col("px"), b["lo_x"]), b["hi_x"])
+        qy = F.least(F.greatest(F.col("py"), b["lo_y"]), b["hi_y"])
+        qz = F.least(F.greatest(F.col("pz"), b["lo_z"]), b["hi_z"])
+        d = F.sqrt((F.col("px") - qx) ** 2 + (F.col("py") - qy) ** 2 + (F.col("pz") - qz) ** 2)
+        qn = F.sqrt(qx * qx + qy * qy + qz * qz)
+        return F.struct(d.alias("d"), b["cam"].alias("cam"), qx.alias("qx"), qy.alias("qy"), qz.alias("qz"),
+                        qn.alias("qn"))
+
+    fv = fv.withColumn("_boxes", F.transform(cams, project)).checkpoint(eager=True)
+    closest = fv.select(*key, F.array_min("_boxes").alias("_b"))
+    q_ra = F.pmod(F.degrees(F.atan2("_b.qy", "_b.qx")), F.lit(360.0))
+    q_dec = F.degrees(F.asin(F.least(F.greatest(F.col("_b.qz") / F.col("_b.qn"), F.lit(-1.0)), F.lit(1.0))))
 
     # upper bound: the nearest star of the projection on the closest box
-    closest = fc.groupBy(*key).agg(F.min_by(F.struct("q_ra", "q_dec"), F.struct("_d", "_cam")).alias("_b"))
-    probe = closest.select(*key, F.col("_b.q_ra").alias("ra"), F.col("_b.q_dec").alias("dec"))
+    probe = closest.select(*key, q_ra.alias("ra"), q_dec.alias("dec"))
     found, _ = _sphere_rounds(probe, tmpl, start_radius_deg, 180.0, max_rounds)
     s_at = stars.select(F.col("star_id").alias("_s"), F.col("ra").alias("_sra"), F.col("dec").alias("_sdec"))
     sx, sy, sz = _unit("_sra", "_sdec")
-    ub = (found.join(s_at, found["star_id"] == s_at["_s"]).join(fv, key)
+    ub = (found.join(s_at, found["star_id"] == s_at["_s"]).join(fv.select(*key, "px", "py", "pz"), key)
           .select(*key, F.sqrt((F.col("px") - sx) ** 2 + (F.col("py") - sy) ** 2
                                + (F.col("pz") - sz) ** 2).alias("_u")))
 
-    cand = fc.join(ub, key).where(F.col("_d") <= F.col("_u") * (1 + 1e-9) + 1e-12)
-    tau = (F.abs(F.lit(1.0) - F.col("_qn"))
-           + F.sqrt(F.greatest(F.col("_u") ** 2 - F.col("_d") ** 2, F.lit(0.0)))) * (1 + 1e-9) + 1e-12
+    # cameras whose box lies within the bound, one row each
+    cand = fv.join(ub, key).select(*key, "ra", "dec", "_u", F.explode(F.filter(
+        "_boxes", lambda b: b["d"] <= F.col("_u") * (1 + 1e-9) + 1e-12)).alias("_b"))
+    tau = (F.abs(F.lit(1.0) - F.col("_b.qn"))
+           + F.sqrt(F.greatest(F.col("_u") ** 2 - F.col("_b.d") ** 2, F.lit(0.0)))) * (1 + 1e-9) + 1e-12
     cand = cand.withColumn("_theta", F.degrees(F.lit(2.0) * F.asin(F.least(tau / 2, F.lit(1.0)))) + 1e-9)
     cand = cand.withColumn("_cls", F.greatest(F.ceil(F.log2(F.col("_theta") / start_radius_deg)), F.lit(0)))
-    cand = cand.select(*key, F.col("ra").alias("p_ra"), F.col("dec").alias("p_dec"), "_cam", "q_ra", "q_dec",
+    cand = cand.select(*key, F.col("ra").alias("p_ra"), F.col("dec").alias("p_dec"),
+                       F.col("_b.cam").alias("_cam"),
+                       F.pmod(F.degrees(F.atan2("_b.qy", "_b.qx")), F.lit(360.0)).alias("q_ra"),
+                       F.degrees(F.asin(F.least(F.greatest(F.col("_b.qz") / F.col("_b.qn"), F.lit(-1.0)),
+                                                F.lit(1.0)))).alias("q_dec"),
                        "_theta", "_cls").checkpoint(eager=True)
     right = tmpl.select(F.col("star_id").alias("r_star_id"), F.col("ccd_num").alias("r_ccd"),
                         F.col("orig_catid").alias("r_catid"), F.col("ra").alias("r_ra"),

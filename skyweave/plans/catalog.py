@@ -94,27 +94,37 @@ def assign_blocks(spark: SparkSession, root: str, n_blocks: int = settings.N_BLO
 
 # ---------------------------------------------------------------- cones
 
-def _center(ref: DataFrame, ra, dec) -> DataFrame:
-    """One-row centre: the given position, or the brightest star (ties by id)."""
+def _center(ref: DataFrame, ra, dec, star_id: str | None = None) -> tuple[float, float] | None:
+    """The cone centre as two numbers: the given position, the named star's, or
+    the brightest star's (ties by id).  Only this one position is fetched, so
+    the cone becomes literal predicates the scan can use."""
     if ra is not None and dec is not None:
-        return ref.sparkSession.createDataFrame([(float(ra), float(dec))], "c_ra double, c_dec double")
-    return (ref.where(F.col("mag").isNotNull()).orderBy("mag", "star_id").limit(1)
-            .select(F.col("ra").alias("c_ra"), F.col("dec").alias("c_dec")))
+        return float(ra), float(dec)
+    if star_id is not None:
+        rows = ref.where(F.col("star_id") == F.lit(star_id)).select("ra", "dec").limit(1).collect()
+    else:
+        rows = ref.where(F.col("mag").isNotNull()).orderBy("mag", "star_id").select("ra", "dec").limit(1).collect()
+    return (float(rows[0][0]), float(rows[0][1])) if rows else None
 
 
 def cone_stars(ref: DataFrame, ra=None, dec=None, radius_arcsec: float = 3600.0,
-               ccd: int | None = None) -> DataFrame:
-    """Stars strictly closer than the radius (arcseconds) with ``sep_arcsec``."""
+               ccd: int | None = None, star_id: str | None = None) -> DataFrame:
+    """Stars strictly closer than the radius (arcseconds) with ``sep_arcsec``.
+
+    The centre is a position, a named star or (by default) the brightest
+    star; an unknown star gives no rows.  A declination band is applied
+    first: a range predicate the parquet scan can use.
+    """
+    centre = _center(ref, ra, dec, star_id)
+    if centre is None:
+        return ref.where(F.lit(False)).withColumn("sep_arcsec", F.lit(None).cast("double"))
+    c_ra, c_dec = centre
     if ccd is not None:
         ref = ref.where(F.col("ccd_num") == F.lit(int(ccd)))
     r_deg = float(radius_arcsec) / 3600.0
-    if ra is not None and dec is not None:
-        # declination band first: a range predicate the parquet scan can use
-        ref = ref.where(F.col("dec").between(float(dec) - r_deg, float(dec) + r_deg))
-    c = F.broadcast(_center(ref, ra, dec))
-    j = ref.crossJoin(c)
-    sep = separation_deg("c_ra", "c_dec", "ra", "dec") * 3600.0
-    return j.withColumn("sep_arcsec", sep).where(F.col("sep_arcsec") < F.lit(float(radius_arcsec)))
+    ref = ref.where(F.col("dec").between(c_dec - r_deg, c_dec + r_deg))
+    sep = separation_deg(F.lit(c_ra), F.lit(c_dec), "ra", "dec") * 3600.0
+    return ref.withColumn("sep_arcsec", sep).where(F.col("sep_arcsec") < F.lit(float(radius_arcsec)))
 
 
 def cone_search(spark: SparkSession, root: str, ra: float | None = None, dec: float | None = None,
@@ -126,26 +136,12 @@ def cone_search(spark: SparkSession, root: str, ra: float | None = None, dec: fl
     """
     t = index.build_sky_index(tables.ref_stars(spark, root), n_blocks).template
     if ra is None or dec is None:
-        center = _center(tables.ref_stars(spark, root), None, None)
-        j = t.crossJoin(F.broadcast(center))
-        sep = separation_deg("c_ra", "c_dec", "ra", "dec") * 3600.0
-        out = j.withColumn("sep_arcsec", sep).where(F.col("sep_arcsec") < F.lit(float(radius_arcsec)))
-        if ccd is not None:
-            out = out.where(F.col("ccd_num") == F.lit(int(ccd)))
-    else:
-        out = cone_stars(t, ra, dec, radius_arcsec, ccd)
-    return out.select("star_id", "ccd_num", "block_index", "sep_arcsec")
+        ra, dec = _center(tables.ref_stars(spark, root), None, None)
+    return cone_stars(t, ra, dec, radius_arcsec, ccd).select("star_id", "ccd_num", "block_index", "sep_arcsec")
 
 
 def neighbor_stars(ref: DataFrame, star_id: str | None, radius_arcsec: float) -> DataFrame:
-    if star_id is None:
-        center = _center(ref, None, None)
-    else:
-        center = (ref.where(F.col("star_id") == F.lit(star_id))
-                  .select(F.col("ra").alias("c_ra"), F.col("dec").alias("c_dec")))
-    j = ref.crossJoin(F.broadcast(center))
-    sep = separation_deg("c_ra", "c_dec", "ra", "dec") * 3600.0
-    return j.withColumn("sep_arcsec", sep).where(F.col("sep_arcsec") < F.lit(float(radius_arcsec)))
+    return cone_stars(ref, None, None, radius_arcsec, star_id=star_id)
 
 
 def neighbors_of_star(spark: SparkSession, root: str, star_id: str | None = None,

@@ -89,11 +89,20 @@ def field_boxes(layout: DataFrame, area_sq_deg: float = 225.0) -> DataFrame:
 
 
 def select_field_df(survey: DataFrame, layout: DataFrame, area_sq_deg: float = 225.0) -> DataFrame:
-    """Survey stars inside each camera's box; cameras are a broadcast dimension."""
-    boxes = F.broadcast(field_boxes(layout, area_sq_deg))
+    """Survey stars inside each camera's box.
+
+    Each camera box is copied to the whole-degree declination bands it
+    spans (one small row per camera and band, broadcast); survey stars join
+    on their own band, then the exact box test applies, so no star meets a
+    camera whose band it is not in.
+    """
+    boxes = field_boxes(layout, area_sq_deg)
+    bands = boxes.withColumn("_band", F.explode(F.sequence(
+        F.floor(F.col("dec0") - F.col("half_h")).cast("int"), F.ceil(F.col("dec0") + F.col("half_h")).cast("int"))))
+    s = survey.withColumn("_band", F.floor(F.col("dec")).cast("int"))
     dra = F.abs(F.pmod(F.col("ra") - F.col("ra0") + 540.0, F.lit(360.0)) - 180.0)
     cond = (F.abs(F.col("dec") - F.col("dec0")) <= F.col("half_h")) & (dra <= F.col("half_w"))
-    return survey.join(boxes, cond)
+    return s.join(F.broadcast(bands), "_band").where(cond).drop("_band")
 
 
 def select_field(spark: SparkSession, root: str, area_sq_deg: float = 225.0) -> DataFrame:

@@ -130,18 +130,18 @@ FROM rep GROUP BY ALL
 def round_completeness(spark: SparkSession, root: str, cadence_s: int = settings.CADENCE_S) -> DataFrame:
     """Per exposure round: cameras that delivered a frame and those missing.
 
-    Camera lists are bounded by the number of cameras, so the full list of
-    layout cameras is a one-row broadcast.
+    Camera lists are bounded by the number of cameras: the layout's camera
+    numbers become a literal array compared with each round's set.
     """
     layout = tables.ccd_layout(spark, root).select("ccd_num")
     frames = tables.detections(spark, root).select("ccd_num", "timestamp") \
         .join(F.broadcast(layout), "ccd_num", "left_semi")
     rounds = frames.groupBy(F.floor(F.col("timestamp") / F.lit(cadence_s)).alias("round")) \
         .agg(F.collect_set("ccd_num").alias("present"))
-    all_cams = layout.agg(F.array_sort(F.collect_set("ccd_num")).alias("all_ccds"))
-    j = rounds.crossJoin(F.broadcast(all_cams))
-    missing = F.array_sort(F.array_except("all_ccds", "present"))
-    return j.select((F.col("round") * cadence_s).cast("bigint").alias("round_ts"),
+    cams = sorted(r[0] for r in layout.collect())
+    all_ccds = F.array(*[F.lit(int(c)) for c in cams]).cast("array<int>")
+    missing = F.array_sort(F.array_except(all_ccds, F.col("present")))
+    return rounds.select((F.col("round") * cadence_s).cast("bigint").alias("round_ts"),
                     F.size("present").cast("bigint").alias("n_reported"),
                     F.size(missing).cast("bigint").alias("n_missing"),
                     missing.alias("missing_ccds"))
