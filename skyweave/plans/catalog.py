@@ -136,8 +136,10 @@ def cone_search(spark: SparkSession, root: str, ra: float | None = None, dec: fl
     """
     t = index.build_sky_index(tables.ref_stars(spark, root), n_blocks).template
     if ra is None or dec is None:
-        ra, dec = _center(tables.ref_stars(spark, root), None, None)
-    return cone_stars(t, ra, dec, radius_arcsec, ccd).select("star_id", "ccd_num", "block_index", "sep_arcsec")
+        ra, dec = _center(tables.ref_stars(spark, root), None, None) or (None, None)
+    out = cone_stars(t, ra, dec, radius_arcsec, ccd) if ra is not None else \
+        t.where(F.lit(False)).withColumn("sep_arcsec", F.lit(None).cast("double"))
+    return out.select("star_id", "ccd_num", "block_index", "sep_arcsec")
 
 
 def neighbor_stars(ref: DataFrame, star_id: str | None, radius_arcsec: float) -> DataFrame:
