@@ -43,7 +43,8 @@ def store_ingest(s, out: str | None = None) -> DataFrame:
         F.count("star_id").alias("n_matched"),
         F.count(F.when(F.col("star_id").isNull(), 1)).alias("n_unmatched"),
         F.count(F.when(F.col("is_variable"), 1)).alias("n_variable"))
-    labeled = ep.label_points(obs.where(F.col("is_variable")))
+    # abnormal points with their labels feed three tables: kept once, not recomputed per write
+    labeled = ep.label_points(obs.where(F.col("is_variable"))).persist()
     points = labeled.select("episode_id", "star_id", (F.col("state") == "new").alias("is_new"), "state", "_ab",
                             "ccd_num", "imageid", "orig_catid", "ra", "dec", "mag", "x_pix", "y_pix", "timestamp",
                             "block_index", "s_x", "s_y")
@@ -62,4 +63,5 @@ def store_ingest(s, out: str | None = None) -> DataFrame:
         (s.sky_index.blocks, f"{path}/sky_index/blocks", [], ["ccd_num", "block_index"]),
         (s.sky_index.template, f"{path}/sky_index/template", ["ccd_num"], ["block_index", "orig_catid"]),
     ])
+    labeled.unpersist()
     return writers.read_stored(spark, f"{path}/ingest").select(*INGEST_COLUMNS)
