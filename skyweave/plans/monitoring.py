@@ -44,11 +44,15 @@ def _latest_reports(reports: DataFrame) -> DataFrame:
         "ccd_num", "imageid", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def lost_frames(spark: SparkSession, root: str) -> DataFrame:
+def lost_frames(spark: SparkSession, root: str, chunk_frames: int = 100_000) -> DataFrame:
     """Frame numbers missing between each camera's first and last frame."""
     frames = tables.detections(spark, root).select("ccd_num", "imageid").distinct()
     span = frames.groupBy("ccd_num").agg(F.min("imageid").alias("lo"), F.max("imageid").alias("hi"))
-    expected = span.select("ccd_num", F.explode(F.sequence("lo", "hi")).alias("imageid"))
+    # frame numbers are generated in chunks spread over tasks, not all in the camera's task
+    chunk = int(chunk_frames)
+    starts = span.select("ccd_num", "hi", F.explode(F.sequence("lo", "hi", F.lit(chunk))).alias("_s"))
+    expected = starts.repartition("ccd_num", "_s").select(
+        "ccd_num", F.explode(F.sequence("_s", F.least(F.col("_s") + chunk - 1, F.col("hi")))).alias("imageid"))
     missing = expected.join(frames, ["ccd_num", "imageid"], "left_anti")
     rep = tables.frame_reports(spark, root).select("ccd_num", "imageid").distinct() \
         .withColumn("reported", F.lit(True))

@@ -223,3 +223,12 @@ def test_nearest_sphere_far_positions_equal_brute_force(spark):
         j = min(range(len(stars)), key=lambda k: (s[i, k], stars.ccd_num[k], stars.orig_catid[k]))
         assert got.loc[i].star_id == stars.star_id[j]
         assert abs(got.loc[i].sep_deg - s[i, j]) < 1e-9
+
+
+def test_lost_frames_do_not_depend_on_chunking(spark, sf001, odd):
+    from skyweave.plans import monitoring
+    for root in (sf001, odd):
+        a = monitoring.lost_frames(spark, root).toPandas().sort_values(["ccd_num", "imageid"]).reset_index(drop=True)
+        b = monitoring.lost_frames(spark, root, chunk_frames=2).toPandas().sort_values(
+            ["ccd_num", "imageid"]).reset_index(drop=True)
+        pd.testing.assert_frame_equal(a, b)
