@@ -106,3 +106,18 @@ def episode_star_curve(spark: SparkSession, store: str, episode_id: str | None =
         stars = ids_frame(spark, [episode_id], "episode_id").select(star_of_episode("episode_id").alias("star_id"))
     return _observations(spark, store, a, b).join(stars, "star_id", "left_semi").select(
         *CURVE_COLUMNS, F.col("is_variable").alias("is_abnormal"))
+
+
+def abnormal_stars(spark: SparkSession, store: str, a=None, b=None, circle: Circle | None = None) -> DataFrame:
+    """Distinct stars (with camera) behind the stored episodes found."""
+    return _found(spark, store, a, b, circle, False).select("star_id", "ccd_num").distinct()
+
+
+def most_active_stars(spark: SparkSession, store: str, a=None, b=None, circle: Circle | None = None,
+                      k: int = 10) -> DataFrame:
+    """Top ``k`` stars by number of stored episodes found; ties broken by star id."""
+    from pyspark.sql import Window
+    per = episodes_per_star(spark, store, a, b, circle)
+    top = per.orderBy(F.desc("n_episodes"), "star_id").limit(int(k))
+    w = Window.orderBy(F.desc("n_episodes"), "star_id")
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "star_id", "n_episodes")

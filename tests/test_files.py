@@ -171,6 +171,8 @@ def test_stored_queries_equal_computed(spark, sf001):
         (stored.episode_curves(spark, out, a, b, c), search.episode_curves(spark, sf001, a, b, c)),
         (stored.context_curves(spark, out, a, b, c), search.context_curves(spark, sf001, a, b, c)),
         (stored.episode_star_curve(spark, out, None, a, b), search.episode_star_curve(spark, sf001, None, a, b)),
+        (stored.abnormal_stars(spark, out, a, b, c), search.abnormal_stars(spark, sf001, a, b, c)),
+        (stored.most_active_stars(spark, out, a, b, c, k=4), search.most_active_stars(spark, sf001, a, b, c, k=4)),
     ]
     for got, want in pairs:
         assert_same_rows(got.toPandas(), want.toPandas())
