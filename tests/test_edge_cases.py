@@ -267,3 +267,11 @@ def test_stored_sky_index_reads_back(spark, sf0001):
     assert idx.blocks.count() == built.count()
     assert idx.template.count() == spark.read.parquet(f"{sf0001}/ref_stars.parquet").count()
     assert idx.bounds.count() == spark.read.parquet(f"{sf0001}/ref_stars.parquet").select("ccd_num").distinct().count()
+
+
+def test_python_and_spark_night_labels_agree(spark):
+    from skyweave.functions.ids import night_label
+    from skyweave.plans.stored import night_of
+    ts = [0, 43199, 43200, 86399, 129599, 129600, 2232001, 2318400, 2404846, 10**8 + 7]
+    df = spark.createDataFrame([(t,) for t in ts], "t long")
+    assert [r[0] for r in df.select(night_label("t")).collect()] == [night_of(t) for t in ts]
