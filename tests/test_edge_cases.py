@@ -275,3 +275,13 @@ def test_python_and_spark_night_labels_agree(spark):
     ts = [0, 43199, 43200, 86399, 129599, 129600, 2232001, 2318400, 2404846, 10**8 + 7]
     df = spark.createDataFrame([(t,) for t in ts], "t long")
     assert [r[0] for r in df.select(night_label("t")).collect()] == [night_of(t) for t in ts]
+
+
+def test_range_narrower_than_a_cadence_is_allowed(spark, tiny):
+    # 1020..1025 lies between the frames at 1015 and 1030
+    assert search.context_curves(spark, tiny, 1020, 1025, **GRID1).count() == 0
+    assert search.episode_star_curve(spark, tiny, None, 1020, 1025, **GRID1).count() == 0
+    fast = {r.ccd_num: r.n_episodes for r in search.count_episodes_fast(spark, tiny, 1020, 1025, **GRID1).collect()}
+    assert fast.get(1, 0) == 0
+    # the episode spanning 1000..1015 overlaps a range touching its end
+    assert search.count_episodes(spark, tiny, 1015, 1016, **GRID1).first().n_episodes == 1
