@@ -41,14 +41,13 @@ def _star_side(tmpl: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def plane_pairs(det: DataFrame, tmpl: DataFrame, radius: float = settings.MATCH_RADIUS_PX,
-                how: str = "left", star_extra: Sequence[str] = (), broadcast: bool = False) -> DataFrame:
+                how: str = "left", star_extra: Sequence[str] = ()) -> DataFrame:
     """Detection/star pairs of the same camera closer than ``radius`` (strict).
 
     With ``how='left'`` detections without a candidate appear once with null
-    star columns.  Output keeps the detection's cell (``cx``, ``cy``).  With
-    ``broadcast`` the star side is sent to every task (use only for a
-    template whose size was checked); the detections then keep their
-    partitioning and are not shuffled.
+    star columns.  Output keeps the detection's cell (``cx``, ``cy``).  Spark
+    sends the star side to every task if it is small enough; the detections
+    then keep their partitioning.
     """
     if radius <= 0:
         raise ValueError("radius must be positive")
@@ -63,7 +62,7 @@ def plane_pairs(det: DataFrame, tmpl: DataFrame, radius: float = settings.MATCH_
     dy = F.col("y_pix") - F.col("s_y")
     cond = ((F.col("ccd_num") == F.col("s_ccd")) & (F.col("cx") == F.col("s_cx"))
             & (F.col("cy") == F.col("s_cy")) & (dx * dx + dy * dy < F.lit(radius * radius)))
-    pairs = d.join(F.broadcast(halo) if broadcast else halo, cond, how)
+    pairs = d.join(halo, cond, how)
     if how in ("left_anti", "left_semi"):
         return pairs
     return pairs.withColumn(
@@ -84,7 +83,7 @@ def _best_per_detection(pairs: DataFrame, det_cols: Sequence[str], order: Sequen
 
 
 def match_plane(det: DataFrame, tmpl: DataFrame, radius: float = settings.MATCH_RADIUS_PX,
-                star_extra: Sequence[str] = (), broadcast: bool = False) -> DataFrame:
+                star_extra: Sequence[str] = ()) -> DataFrame:
     """Each detection with its nearest same-camera star strictly within ``radius``.
 
     Ties go to the star with the lowest ``orig_catid``.  Adds ``star_id``,
@@ -94,7 +93,7 @@ def match_plane(det: DataFrame, tmpl: DataFrame, radius: float = settings.MATCH_
     broadcast and the shuffled join already satisfy, so choosing the
     nearest star adds no shuffle.
     """
-    pairs = plane_pairs(det, tmpl, radius, "left", star_extra, broadcast)
+    pairs = plane_pairs(det, tmpl, radius, "left", star_extra)
     dx = F.col("x_pix") - F.col("s_x")
     dy = F.col("y_pix") - F.col("s_y")
     pairs = pairs.withColumn("_d2", F.when(F.col("star_id").isNotNull(), dx * dx + dy * dy))
@@ -104,7 +103,7 @@ def match_plane(det: DataFrame, tmpl: DataFrame, radius: float = settings.MATCH_
     return out.drop("_d2")
 
 
-def _nearest_by_rounds(points: DataFrame, tmpl: DataFrame, radius: float, max_rounds: int) -> DataFrame:
+def _nearest_by_rounds(points: DataFrame, tmpl: DataFrame, radius: float) -> DataFrame:
     """Exact nearest star by rounds of the cell join with a doubling radius.
 
     A star found within radius ``R`` is the true nearest, so each round is
@@ -114,10 +113,10 @@ def _nearest_by_rounds(points: DataFrame, tmpl: DataFrame, radius: float, max_ro
     key = list(DETECTION_KEY)
     results = []
     pending = points
-    for _ in range(max_rounds):
-        m = match_plane(pending, tmpl, radius)
+    while True:
+        m = match_plane(pending, tmpl, radius).checkpoint(eager=True)
         results.append(m.where(F.col("star_id").isNotNull()).select(*key, "star_id", "s_catid", "dist"))
-        pending = m.where(F.col("star_id").isNull()).select(*key, "x_pix", "y_pix").checkpoint(eager=True)
+        pending = m.where(F.col("star_id").isNull()).select(*key, "x_pix", "y_pix")
         if pending.isEmpty():
             break
         radius *= 2.0
@@ -127,8 +126,7 @@ def _nearest_by_rounds(points: DataFrame, tmpl: DataFrame, radius: float, max_ro
     return out
 
 
-def nearest_plane(det: DataFrame, tmpl: DataFrame, start_radius: float = 16.0, cell: float = 64.0,
-                  max_rounds: int = 24) -> DataFrame:
+def nearest_plane(det: DataFrame, tmpl: DataFrame, start_radius: float = 16.0, cell: float = 64.0) -> DataFrame:
     """Nearest same-camera star with no radius limit.
 
     Detections inside their camera's star box are resolved by rounds of the
@@ -156,10 +154,10 @@ def nearest_plane(det: DataFrame, tmpl: DataFrame, start_radius: float = 16.0, c
     pts = with_box.withColumns({"_qx": qx, "_qy": qy})
     inside = pts.where((F.col("_qx") == F.col("x_pix")) & (F.col("_qy") == F.col("y_pix"))).select(*key, "x_pix", "y_pix")
     outside = pts.where((F.col("_qx") != F.col("x_pix")) | (F.col("_qy") != F.col("y_pix")))
-    near_in = _nearest_by_rounds(inside, tmpl, start_radius, max_rounds).select(*key, "star_id", "dist")
+    near_in = _nearest_by_rounds(inside, tmpl, start_radius).select(*key, "star_id", "dist")
 
     proj = outside.select(*key, F.col("_qx").alias("x_pix"), F.col("_qy").alias("y_pix"))
-    e = _nearest_by_rounds(proj, tmpl, start_radius, max_rounds).select(*key, F.col("dist").alias("_e"))
+    e = _nearest_by_rounds(proj, tmpl, start_radius).select(*key, F.col("dist").alias("_e"))
     dx0, dy0 = F.col("x_pix") - F.col("_qx"), F.col("y_pix") - F.col("_qy")
     far = (outside.join(e, key)
            .withColumn("_rho", F.sqrt(F.col("_e") * F.col("_e") + 2.0 * F.sqrt(dx0 * dx0 + dy0 * dy0) * F.col("_e"))))
@@ -285,8 +283,7 @@ def has_counterpart(det: DataFrame, tmpl: DataFrame,
     return _sky_group(pairs, [(F.count("r_star_id") > 0).alias("has_match")])
 
 
-def _sphere_rounds(points: DataFrame, tmpl: DataFrame, radius: float, stop_radius: float,
-                   max_rounds: int = 24) -> tuple[DataFrame, DataFrame]:
+def _sphere_rounds(points: DataFrame, tmpl: DataFrame, radius: float, stop_radius: float) -> tuple[DataFrame, DataFrame]:
     """Rounds of the sky join with a doubling radius; returns (resolved, unresolved).
 
     A star found within radius ``R`` is the true nearest, so every round is
@@ -295,8 +292,8 @@ def _sphere_rounds(points: DataFrame, tmpl: DataFrame, radius: float, stop_radiu
     key = list(DETECTION_KEY)
     results = []
     pending = points
-    for _ in range(max_rounds):
-        m = match_sphere(pending, tmpl, min(radius, 180.0))
+    while True:
+        m = match_sphere(pending, tmpl, min(radius, 180.0)).checkpoint(eager=True)
         results.append(m.where(F.col("star_id").isNotNull()))
         pending = (m.where(F.col("star_id").isNull()).select(*key)
                    .join(points, key)).checkpoint(eager=True)
@@ -315,7 +312,7 @@ def _unit(ra, dec) -> list:
 
 
 def nearest_sphere(det: DataFrame, tmpl: DataFrame, start_radius_deg: float = 60.0 / 3600.0,
-                   near_limit_deg: float = 1.0, max_rounds: int = 24) -> DataFrame:
+                   near_limit_deg: float = 1.0) -> DataFrame:
     """Nearest star anywhere on the sky, with no radius limit.
 
     Positions with a star within ``near_limit_deg`` are resolved by rounds of
@@ -331,7 +328,7 @@ def nearest_sphere(det: DataFrame, tmpl: DataFrame, start_radius_deg: float = 60
     """
     key = list(DETECTION_KEY)
     pts = det.select(*key, "ra", "dec").where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
-    near, far = _sphere_rounds(pts, tmpl, start_radius_deg, near_limit_deg, max_rounds)
+    near, far = _sphere_rounds(pts, tmpl, start_radius_deg, near_limit_deg)
     if far.isEmpty():
         return near
 
@@ -362,7 +359,7 @@ def nearest_sphere(det: DataFrame, tmpl: DataFrame, start_radius_deg: float = 60
 
     # upper bound: the nearest star of the projection on the closest box
     probe = closest.select(*key, q_ra.alias("ra"), q_dec.alias("dec"))
-    found, _ = _sphere_rounds(probe, tmpl, start_radius_deg, 180.0, max_rounds)
+    found, _ = _sphere_rounds(probe, tmpl, start_radius_deg, 180.0)
     s_at = stars.select(F.col("star_id").alias("_s"), F.col("ra").alias("_sra"), F.col("dec").alias("_sdec"))
     sx, sy, sz = _unit("_sra", "_sdec")
     ub = (found.join(s_at, found["star_id"] == s_at["_s"]).join(fv.select(*key, "px", "py", "pz"), key)

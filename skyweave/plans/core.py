@@ -22,9 +22,6 @@ from skyweave.sources import tables
 from skyweave.sources.tables import FRAME_KEY
 
 
-_SKY_INDEXES: dict[tuple, SkyIndex] = {}
-
-
 class Survey:
     """Lazily built DataFrames of one survey root with one set of settings."""
 
@@ -74,19 +71,8 @@ class Survey:
     # ---------------------------------------------------------------- index
     @cached_property
     def sky_index(self) -> SkyIndex:
-        """Camera boxes, blocks and the block-tagged template.
-
-        These are dimensions (one promoted frame per camera), so they are
-        cached once per session, root and block count and shared by every
-        query and setting on those tables.
-        """
-        key = (self.spark.sparkContext.applicationId, id(self.spark), self.root, self.n_blocks)
-        idx = _SKY_INDEXES.get(key)
-        if idx is None:
-            built = build_sky_index(self.ref_stars, self.n_blocks)
-            idx = _SKY_INDEXES[key] = SkyIndex(bounds=built.bounds.cache(), blocks=built.blocks.cache(),
-                                               template=built.template.cache())
-        return idx
+        """Camera boxes, blocks and the block-tagged template."""
+        return build_sky_index(self.ref_stars, self.n_blocks)
 
     @cached_property
     def template(self) -> DataFrame:
@@ -94,22 +80,11 @@ class Survey:
         return self.sky_index.template
 
     # ---------------------------------------------------------------- ingest
-    @cached_property
-    def broadcast_template(self) -> bool:
-        """Whether the template is small enough to broadcast (counted once, from the cached index)."""
-        return self.template.count() <= settings.MAX_BROADCAST_TEMPLATE_STARS
-
     @cached_property
     def matched(self) -> DataFrame:
-        """Distinct detections with calibration cell and nearest star (or nulls).
-
-        With a template below the broadcast limit the frame-partitioned
-        detections are matched in place, so the ingest shuffles the
-        detections only for deduplication and by frame.
-        """
+        """Distinct detections with calibration cell and nearest star (or nulls)."""
         det = calibration.with_flux_cells(self.detections, self.grid)
-        return match_plane(det, self.template, self.radius, star_extra=["block_index"],
-                           broadcast=self.broadcast_template)
+        return match_plane(det, self.template, self.radius, star_extra=["block_index"])
 
     @cached_property
     def calibrated(self) -> DataFrame:
@@ -127,39 +102,23 @@ class Survey:
     def episodes(self) -> DataFrame:
         return ep.episodes(self.labeled)
 
+    def observations_between(self, a, b, closed: bool = True, ccds: Sequence[int] | None = None) -> DataFrame:
+        """Observations with ``a <= t <= b`` (strict when not closed), of some cameras only if given.
 
-_SURVEYS: dict[tuple, Survey] = {}
-_MAX_SURVEYS = 16
+        A frame has one time and one camera and is matched and calibrated on its own, so
+        whole frames are left out at the scan, before deduplication.  Episodes need a
+        star's whole run of frames and must not be built from this.
+        """
+        raw = self.raw_detections.where(time_filter("timestamp", a, b, closed))
+        if ccds is not None:
+            raw = raw.where(F.col("ccd_num").isin([int(c) for c in ccds]))
+        part = Survey(self.spark, self.root, self.radius, self.grid, self.k, self.n_blocks, self.detection_columns, raw)
+        return part.observations
 
 
 def survey_of(spark: SparkSession, root: str, **settings_kw) -> Survey:
-    """The shared :class:`Survey` of a root and settings within a session.
-
-    Queries on the same tables reuse one lineage (and its cached dimension
-    tables) instead of rebuilding the plan each time; only plans are kept,
-    the detections themselves are never cached.
-    """
-    kw = dict(settings_kw)
-    if "detection_columns" in kw:
-        kw["detection_columns"] = tuple(kw["detection_columns"])
-    if "grid" in kw:
-        kw["grid"] = tuple(kw["grid"])
-    key = (spark.sparkContext.applicationId, id(spark), root, tuple(sorted(kw.items())))
-    hit = _SURVEYS.get(key)
-    if hit is None:
-        if len(_SURVEYS) >= _MAX_SURVEYS:
-            _SURVEYS.pop(next(iter(_SURVEYS)))
-        hit = _SURVEYS[key] = Survey(spark, root, **settings_kw)
-    return hit
-
-
-def clear_surveys() -> None:
-    """Forget shared lineages and unpersist cached sky indexes (after tables change)."""
-    for idx in _SKY_INDEXES.values():
-        for df in (idx.bounds, idx.blocks, idx.template):
-            df.unpersist()
-    _SKY_INDEXES.clear()
-    _SURVEYS.clear()
+    """The :class:`Survey` of a root as its tables are now; frames added later show in the next one."""
+    return Survey(spark, root, **settings_kw)
 
 
 def time_filter(col: str, a, b, closed: bool = True):

@@ -67,10 +67,12 @@ def frame_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- templates
 
-def survey_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed survey stars, one row per survey id (lowest rec_no), with a position."""
+def survey_catalog(spark: SparkSession, root: str, with_mag: bool = False) -> DataFrame:
+    """Parsed survey stars, one row per survey id (lowest rec_no) with a position, and a magnitude if asked for."""
     p = text.parse_survey_lines(tables.survey_stars(spark, root))
     p = p.where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
+    if with_mag:
+        p = p.where(F.col("mag").isNotNull())
     best = F.min_by(F.struct("rec_no", "ra", "dec", "mag"), "rec_no")
     return p.groupBy("survey_id").agg(best.alias("_s")).select(
         "survey_id", F.col("_s.rec_no").alias("rec_no"), F.col("_s.ra").alias("ra"),
@@ -118,7 +120,7 @@ def build_template_from_survey(spark: SparkSession, root: str, area_sq_deg: floa
     Stars are numbered per camera from 1 by survey id, in buckets of survey
     ids, so a dense field is not numbered by a single task.
     """
-    sur = survey_catalog(spark, root).where(F.col("mag").isNotNull())
+    sur = survey_catalog(spark, root, with_mag=True)
     sel = select_field_df(sur, tables.ccd_layout(spark, root), area_sq_deg)
     p = sky_to_local_pixel("ra", "dec", "ra0", "dec0", "pixel_scale", "width", "height")
     sel = sel.withColumn("_x", p["x_local"]).withColumn("_y", p["y_local"])
@@ -181,7 +183,7 @@ def load_with_row_ids(spark: SparkSession, root: str, mode: str = "recreate",
                               by_frame=False).drop("received_at", "n_copies")
     path = target or scratch_path(spark, "loaded")
     writers.append_with_ids(spark, det, path, mode)
-    return writers.read_stored(spark, path).select("row_id", "ccd_num", "imageid", "orig_catid")
+    return writers.read_loaded(spark, path).select("row_id", "ccd_num", "imageid", "orig_catid")
 
 
 def write_observations_by_star(spark: SparkSession, root: str, buckets: int = 16,
@@ -274,7 +276,8 @@ def write_episode_store(spark: SparkSession, root: str, out: str | None = None,
                         slices: list | None = None) -> DataFrame:
     """Keep an episode store current while detections load slice by slice.
 
-    Slices are nights by default, loaded in time order.  Per slice the new
+    Slices are night labels or time ranges (first second, second after the last),
+    by default every night, loaded in time order.  Per slice the new
     abnormal points are appended (points already stored are skipped, so a
     rerun changes nothing) and episode versions are appended for the stars
     that received points: the star's last stored episode plus the new points
@@ -286,10 +289,12 @@ def write_episode_store(spark: SparkSession, root: str, out: str | None = None,
     raw = tables.detections(spark, root).withColumn("_night", night_label("timestamp"))
     if slices is None:
         slices = [r[0] for r in raw.select("_night").distinct().orderBy("_night").collect()]
-    for version, night in enumerate(slices, start=1):
-        part = raw.where(F.col("_night") == F.lit(night)).drop("_night")
-        append_episode_slice(spark, Survey(spark, root, raw_detections=part), path, version)
-    return read_episode_store(spark, path)
+    newest = _read_or_empty(spark, f"{path}/episode_versions", EPISODE_VERSION_SCHEMA).agg(F.max("version")).first()[0]
+    for version, part in enumerate(slices, start=(newest or 0) + 1):
+        chosen = F.col("_night") == part if isinstance(part, str) else (
+            (F.col("timestamp") >= part[0]) & (F.col("timestamp") < part[1]))
+        append_episode_slice(spark, Survey(spark, root, raw_detections=raw.where(chosen).drop("_night")), path, version)
+    return read_episode_store(spark, path, missing_ok=True)
 
 
 def _read_or_empty(spark, p: str, schema: StructType) -> DataFrame:

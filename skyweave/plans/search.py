@@ -15,6 +15,7 @@ Star lists (``star_ids``) and block lists accept ``None`` for "all".
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -233,7 +234,7 @@ def context_curves(spark: SparkSession, root: str, a=None, b=None,
     episode, clipped to ``[a, b]``."""
     s = survey_of(spark, root, **settings_kw)
     stars = found_episodes(s, a, b, circle, exact).select("star_id").distinct()
-    obs = s.observations.where(time_filter("timestamp", a, b))
+    obs = s.observations_between(a, b)
     return obs.join(stars, "star_id", "left_semi").select(
         *CURVE_COLUMNS, F.col("is_variable").alias("is_abnormal"))
 
@@ -259,7 +260,7 @@ def episode_star_curve(spark: SparkSession, root: str, episode_id: str | None =
     else:
         stars = ids_frame(spark, [episode_id], "episode_id").select(
             star_of_episode("episode_id").alias("star_id"))
-    obs = s.observations.where(time_filter("timestamp", a, b))
+    obs = s.observations_between(a, b)
     return obs.join(stars, "star_id", "left_semi").select(
         *CURVE_COLUMNS, F.col("is_variable").alias("is_abnormal"))
 
@@ -275,8 +276,15 @@ def _stars(spark, star_ids: Iterable[str] | None):
     return None if star_ids is None else ids_frame(spark, list(star_ids), "star_id")
 
 
-def _curves(s: Survey, stars: DataFrame | None, a, b, closed: bool) -> DataFrame:
-    obs = s.observations.where(time_filter("timestamp", a, b, closed))
+def _cameras(star_ids: Iterable[str] | None) -> list[int] | None:
+    """Cameras named in the star ids (all when ``None``); other ids match no star."""
+    if star_ids is None:
+        return None
+    return sorted({int(m[1]) for i in star_ids if (m := re.match(r"ref_(\d{1,9})_", i or ""))})
+
+
+def _curves(s: Survey, stars: DataFrame | None, a, b, closed: bool, ccds: list[int] | None = None) -> DataFrame:
+    obs = s.observations_between(a, b, closed, ccds)
     if stars is not None:
         obs = obs.join(stars, "star_id", "left_semi")
     return obs.select(*CURVE_COLUMNS)
@@ -287,7 +295,7 @@ def light_curves(spark: SparkSession, root: str, star_ids: Iterable[str] | None
     """Curves of the listed stars (all when ``None``) with ``a < t < b``, ordered
     by star then time."""
     s = survey_of(spark, root, **settings_kw)
-    return _curves(s, _stars(spark, star_ids), a, b, False).orderBy("star_id", "timestamp")
+    return _curves(s, _stars(spark, star_ids), a, b, False, _cameras(star_ids)).orderBy("star_id", "timestamp")
 
 
 def light_curves_sql(a=None, b=None) -> str:
@@ -301,7 +309,8 @@ def star_curve(spark: SparkSession, root: str, star_id: str | None = None, a=Non
                **settings_kw) -> DataFrame:
     """One star's curve with ``a <= t <= b`` (every star's when no id is given)."""
     s = survey_of(spark, root, **settings_kw)
-    return _curves(s, _stars(spark, None if star_id is None else [star_id]), a, b, True)
+    ids = None if star_id is None else [star_id]
+    return _curves(s, _stars(spark, ids), a, b, True, _cameras(ids))
 
 
 def star_curve_sql(a=None, b=None) -> str:
@@ -329,11 +338,11 @@ def scan_blocks(spark: SparkSession, root: str, blocks: Sequence[tuple[int, int]
                 a=None, b=None, **settings_kw) -> DataFrame:
     """Observations in the listed (camera, template block) pairs with ``a <= t <= b``."""
     s = survey_of(spark, root, **settings_kw)
-    obs = s.observations.where(time_filter("timestamp", a, b))
+    obs = s.observations_between(a, b, ccds=None if blocks is None else sorted({c for c, _ in blocks}))
     if blocks is not None:
         sel = spark.createDataFrame([(int(c), int(k)) for c, k in dict.fromkeys(blocks)],
                                     "ccd_num int, block_index int")
-        obs = obs.join(F.broadcast(sel), ["ccd_num", "block_index"], "left_semi")
+        obs = obs.join(sel, ["ccd_num", "block_index"], "left_semi")
     return obs.select("ccd_num", "block_index", "star_id", "imageid", "mag", "timestamp")
 
 
@@ -351,7 +360,7 @@ def scan_stars(spark: SparkSession, root: str, star_ids: Iterable[str] | None =
                **settings_kw) -> DataFrame:
     """Every stored attribute of every observation of the listed stars, no time filter."""
     s = survey_of(spark, root, **settings_kw)
-    obs = s.observations
+    obs = s.observations_between(None, None, ccds=_cameras(star_ids))
     stars = _stars(spark, star_ids)
     if stars is not None:
         obs = obs.join(stars, "star_id", "left_semi")
@@ -386,7 +395,7 @@ def ccd_coverage(spark: SparkSession, root: str, star_ids: Iterable[str] | None
                  a=None, b=None, **settings_kw) -> DataFrame:
     """Observations per star and camera with ``a < t < b`` (open)."""
     s = survey_of(spark, root, **settings_kw)
-    obs = s.observations.where(time_filter("timestamp", a, b, False))
+    obs = s.observations_between(a, b, False, _cameras(star_ids))
     stars = _stars(spark, star_ids)
     if stars is not None:
         obs = obs.join(stars, "star_id", "left_semi")
@@ -402,6 +411,22 @@ GROUP BY star_id, ccd_num
 
 # ---------------------------------------------------------------- light-curve statistics
 
+def episode_light_curve_stats(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
+    """Per episode, the peak change against the template magnitude, duration and number of points.
+
+    The peak is the calibrated magnitude that differs most from the template's, the
+    earliest on a tie; null when no point could be calibrated.
+    """
+    s = survey_of(spark, root, **settings_kw)
+    change = F.col("mag_norm") - F.col("s_mag")
+    peak = F.when(change.isNotNull(), F.struct(F.abs(change).alias("size"), (-F.col("timestamp")).alias("t"), change.alias("change")))
+    stats = s.labeled.where(F.col("_ab")).groupBy("episode_id").agg(
+        F.first("star_id").alias("star_id"), F.first("s_mag").alias("ref_mag"), F.max(peak).alias("_p"),
+        (F.max("timestamp") - F.min("timestamp")).alias("duration"), F.count(F.lit(1)).alias("n_points"))
+    return stats.select("episode_id", "star_id", "ref_mag", F.col("_p.change").alias("peak_change"),
+                        (-F.col("_p.t")).alias("peak_timestamp"), "duration", "n_points")
+
+
 def star_variability(spark: SparkSession, root: str, **settings_kw) -> DataFrame:
     """Per template star with observations: how often it was abnormal and how much
     its calibrated magnitude varies.

@@ -14,11 +14,15 @@ Parameters and results are those of the same-named functions in
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave import settings
+from skyweave.operators.index import select_in_circle
+from skyweave.plans.catalog import load_sky_index
 from skyweave.plans.core import ids_frame, time_filter
 from skyweave.plans.search import CURVE_COLUMNS, Circle, fast_counts, select_episodes
 from skyweave.sinks.writers import read_stored
@@ -121,3 +125,63 @@ def most_active_stars(spark: SparkSession, store: str, a=None, b=None, circle: C
     top = per.orderBy(F.desc("n_episodes"), "star_id").limit(int(k))
     w = Window.orderBy(F.desc("n_episodes"), "star_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "star_id", "n_episodes")
+
+
+def live_answers(spark: SparkSession, store: str, a=None, b=None, circle: Circle | None = None,
+                 episode: str | None = None) -> DataFrame:
+    """The usual questions about a time range and circle, answered at once.
+
+    ``query`` names the answer that a row belongs to; columns that it doesn't have are
+    null.  The star curve is that of ``episode``, by default the found episode with the
+    lowest id.
+    """
+    found = find_episodes(spark, store, a, b, circle)
+    if episode is None:
+        episode = found.agg(F.min("episode_id")).first()[0]
+    answers = {
+        "count_episodes_fast": count_episodes_fast(spark, store, a, b, circle),
+        "find_episodes": found,
+        "episode_curves": episode_curves(spark, store, a, b, circle),
+        "episodes_per_star": episodes_per_star(spark, store, a, b, circle),
+        "context_curves": context_curves(spark, store, a, b, circle),
+        "count_episodes": count_episodes(spark, store, a, b, circle),
+        "episode_star_curve": episode_star_curve(spark, store, episode or "", a, b),
+        "count_episodes_exact": count_episodes(spark, store, a, b, circle, True),
+    }
+    kinds = {"ccd_num": "int", "block_index": "int", "episode_id": "string", "star_id": "string", "x_pix": "double",
+             "y_pix": "double", "t_begin": "bigint", "t_end": "bigint", "n_points": "bigint", "imageid": "int",
+             "timestamp": "bigint", "mag": "double", "is_abnormal": "boolean", "n_episodes": "bigint"}
+    parts = [df.select(F.lit(name).alias("query"), *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
+                                                     for c, t in kinds.items()]) for name, df in answers.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def star_curves(spark: SparkSession, by_star: str, star_ids: Iterable[str] | None = None, a=None, b=None) -> DataFrame:
+    """Curves, ``a < t < b``, of the listed stars from the observations stored by star.
+
+    Ids reach the scan as a filter, so files and row groups of other stars are skipped.
+    Unknown ids give nothing; without a list every star is returned.
+    """
+    obs = read_stored(spark, by_star).where(time_filter("timestamp", a, b, closed=False))
+    if star_ids is not None:
+        obs = obs.where(F.col("star_id").isin(list(dict.fromkeys(star_ids))))
+    return obs.select(*CURVE_COLUMNS)
+
+
+def stars_in_circle(spark: SparkSession, sky_index: str, circle: Circle | None = None) -> DataFrame:
+    """Stars of the stored sky index in blocks that meet the circle, with the block's distance.
+
+    ``in_circle`` tells whether the star itself lies in the circle.  Without a circle
+    every star is returned.
+    """
+    idx = load_sky_index(spark, sky_index)
+    stars = idx.template.select("star_id", "ccd_num", "block_index", "x_pix", "y_pix")
+    if circle is None:
+        return stars.select("star_id", "ccd_num", "block_index", F.lit(None).cast("double").alias("block_dist"),
+                            F.lit(True).alias("in_circle"))
+    x, y, r = (float(v) for v in circle)
+    blocks = select_in_circle(idx.blocks, x, y, r).select("ccd_num", "block_index", F.col("dist").alias("block_dist"))
+    near = (F.col("x_pix") - x) ** 2 + (F.col("y_pix") - y) ** 2 <= r * r
+    return (stars.join(blocks, ["ccd_num", "block_index"])
+            .join(idx.bounds.select("ccd_num"), "ccd_num", "left_semi")
+            .select("star_id", "ccd_num", "block_index", "block_dist", near.alias("in_circle")))

@@ -24,8 +24,3 @@ NIGHT_SHIFT_S = 43200
 FLUX_ZERO_JY = 3640.0
 # Strip height of the catalog zone column, in arcseconds.
 ZONE_ARCSEC = 10.0
-# Largest template (stars over all cameras) that matching broadcasts to every
-# task.  The template is one promoted frame per camera, so its size is set by
-# the camera array, not by the data volume; above this, both sides shuffle on
-# the cell key instead.
-MAX_BROADCAST_TEMPLATE_STARS = 8_000_000

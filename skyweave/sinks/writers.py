@@ -8,10 +8,12 @@ Each writer fills one new folder and never rewrites a folder a stream reads.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from skyweave.functions.ids import catid_of_star, night_label
 from skyweave.operators.cumulative import running_sums
@@ -41,24 +43,26 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     w.parquet(path)
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a completed write already produced ``path`` (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
-
-
 def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
-    """Write ``path`` unless a completed write already made it.
+    """Write ``path`` unless an earlier attempt already published it.
 
     Used where a step may run again for the same output (a replayed
-    micro-batch): a finished output is kept as it is and nothing is removed;
-    an unfinished one (no ``_SUCCESS``) makes the write fail rather than be
-    silently replaced.
+    micro-batch).  Each attempt writes a folder of its own, whose name readers
+    skip, and renames it to ``path`` when complete.  So ``path`` always holds a
+    whole output; what a killed attempt left behind is never read, and the next
+    attempt doesn't meet it.
     """
-    if not is_committed(df.sparkSession, path):
-        write_parquet(df, path, partition_by, sort_by, mode="errorifexists", shuffle=False)
+    spark = df.sparkSession
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    final = to_path(path)
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(final):
+        return
+    parent = path.rstrip("/").rpartition("/")[0]
+    attempt = f"{parent}/_attempt-{uuid.uuid4().hex}"
+    write_parquet(df, attempt, partition_by, sort_by, mode="errorifexists", shuffle=False)
+    if not fs.rename(to_path(attempt), final):
+        raise OSError(f"could not publish {path}")
 
 
 def write_all(outputs: Sequence[tuple], shuffle: bool = False, mode: str = "errorifexists",
@@ -149,8 +153,9 @@ def append_with_ids(spark: SparkSession, df: DataFrame, target: str, mode: str =
                     order: Sequence[str] = ("ccd_num", "imageid", "orig_catid")) -> None:
     """Load rows into ``target`` with sequential 64-bit ids after the existing maximum.
 
-    ``recreate`` creates the table and starts after 0 (an existing target is
-    refused, never removed); ``append`` adds after the target's largest id.
+    The table is kept as generations, of which readers take the newest
+    (:func:`read_loaded`).  ``recreate`` starts a new one with ids from 1 and
+    leaves the older ones in place; ``append`` adds to the newest.
 
     Ids follow ``order``: frames by (ccd_num, imageid), rows by orig_catid.
     Offsets are running sums of per-frame counts (one small row per frame,
@@ -159,13 +164,17 @@ def append_with_ids(spark: SparkSession, df: DataFrame, target: str, mode: str =
     """
     if mode not in ("recreate", "append"):
         raise ValueError("mode must be 'recreate' or 'append'")
-    start = 0
-    if mode == "append":
-        try:
-            start = spark.read.parquet(target).agg(F.max("row_id")).first()[0] or 0
-        except Exception as exc:  # a missing target starts from 0
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+    start, generation = 0, 1
+    try:
+        stored = spark.read.parquet(target)
+        generation = stored.agg(F.max("generation")).first()[0] or 1
+        if mode == "append":
+            start = stored.where(F.col("generation") == generation).agg(F.max("row_id")).first()[0] or 0
+        else:
+            generation += 1
+    except AnalysisException as exc:  # a missing target starts from 0
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
     counts = df.groupBy(*FRAME_KEY).agg(F.count(F.lit(1)).alias("_n"))
     bucket = F.struct(F.col("ccd_num"), F.floor(F.col("imageid") / 1000))
     offsets = running_sums(counts, FRAME_KEY, bucket, ["_n"]).select(
@@ -174,11 +183,19 @@ def append_with_ids(spark: SparkSession, df: DataFrame, target: str, mode: str =
     rows = df.join(offsets, list(FRAME_KEY)).withColumn(
         "row_id", (F.lit(start) + F.col("_off") + F.row_number().over(within)).cast("bigint"))
     rows = rows.drop("_off")
-    write_parquet(rows, target, mode="errorifexists" if mode == "recreate" else "append")
+    write_parquet(rows, f"{target}/generation={generation}", mode="append")
+
+
+def read_loaded(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a table that :func:`append_with_ids` loaded, without older generations."""
+    stored = spark.read.parquet(target)
+    newest = stored.agg(F.max("generation")).first()[0]
+    return stored.where(F.col("generation") == newest).drop("generation")
 
 
 def export_json(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").json(path)
+    """JSON lines; null values are written as ``null``."""
+    df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
 
 
 def export_text(lines: DataFrame, path: str) -> None:

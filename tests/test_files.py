@@ -196,12 +196,51 @@ def test_episode_store_rerun_of_a_slice_changes_nothing(spark, sf0001):
                      episodes.build_episodes(spark, sf0001).toPandas())
 
 
-def test_write_once_keeps_completed_output(spark, tmp_path):
-    out = str(tmp_path / "once")
-    writers.write_once(spark.range(3), out)
-    writers.write_once(spark.range(5), out)
-    assert spark.read.parquet(out).count() == 3
-    os.remove(os.path.join(out, "_SUCCESS"))
-    import pytest
-    with pytest.raises(Exception):
-        writers.write_once(spark.range(5), out)
+def test_output_is_published_whole_after_a_killed_attempt(spark, tmp_path):
+    out = tmp_path / "rows" / "batch_id=0"
+    # what a killed writer leaves: a part file of an attempt that never finished
+    spark.range(9).write.parquet(str(tmp_path / "rows" / "_attempt-dead"))
+    os.remove(tmp_path / "rows" / "_attempt-dead" / "_SUCCESS")
+    writers.write_once(spark.range(3), str(out))
+    writers.write_once(spark.range(5), str(out))
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 3
+
+
+def test_frames_added_later_show_in_the_next_query(spark, sf0001, tmp_path):
+    from skyweave.plans import ingest
+    for t in ("ref_stars", "ccd_layout", "detections"):
+        spark.read.parquet(f"{sf0001}/{t}.parquet").write.parquet(str(tmp_path / f"{t}.parquet"))
+    root, before = str(tmp_path), ingest.frame_summary(spark, str(tmp_path)).count()
+    later = spark.read.parquet(f"{sf0001}/detections.parquet").withColumn("imageid", F.col("imageid") + 100_000)
+    later.write.mode("append").parquet(f"{root}/detections.parquet")
+    assert ingest.frame_summary(spark, root).count() == 2 * before
+
+
+def test_episode_store_loaded_call_by_call(spark, sf0001, tmp_path):
+    from skyweave.plans import episodes, files
+    times = sorted(r[0] for r in spark.read.parquet(f"{sf0001}/detections.parquet").select("timestamp").distinct().collect())
+    cuts = [times[0], times[len(times) // 3], times[len(times) // 2], times[-1] + 1]
+    for part in zip(cuts, cuts[1:]):
+        got = files.write_episode_store(spark, sf0001, str(tmp_path / "store"), [part])
+    want = episodes.build_episodes(spark, sf0001)
+    cols = ["episode_id", "t_begin", "t_end", "n_points"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
+
+
+def test_reloading_a_table_replaces_its_rows(spark, sf0001, tmp_path):
+    from skyweave.plans import files
+    n = files.load_with_row_ids(spark, sf0001, "recreate", str(tmp_path / "t")).count()
+    again = files.load_with_row_ids(spark, sf0001, "recreate", str(tmp_path / "t"))
+    assert again.count() == n and again.agg(F.max("row_id")).first()[0] == n
+    assert files.load_with_row_ids(spark, sf0001, "append", str(tmp_path / "t")).count() == 2 * n
+
+
+def test_json_keeps_null_magnitudes(spark, tmp_path):
+    writers.export_json(spark.sql("SELECT 'a' AS star_id, CAST(NULL AS DOUBLE) AS mag"), str(tmp_path / "j"))
+    assert [r[0] for r in spark.read.text(str(tmp_path / "j")).collect()] == ['{"star_id":"a","mag":null}']
+
+
+def test_layout_line_with_negative_right_ascension(spark):
+    from skyweave.sources.text import parse_ccd_layout
+    row = parse_ccd_layout(spark.createDataFrame([(1, "gp01--10.5--30-4096-0")], "line_no int, line string")).first()
+    assert (row["host"], row["ra0"], row["dec0"], row["x_off"], row["y_off"]) == ("gp01", -10.5, -30.0, 4096, 0)

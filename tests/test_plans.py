@@ -50,19 +50,10 @@ def test_curve_query_prunes_detection_columns(spark, sf001):
     assert scan and "background" not in scan[0] and "class_star" not in scan[0]
 
 
-def test_template_broadcast_is_size_checked(spark, sf001, monkeypatch):
-    from skyweave import settings
-    s = Survey(spark, sf001)
-    assert s.broadcast_template
-    assert "BroadcastHashJoin" in _plan(s.matched)
-    monkeypatch.setattr(settings, "MAX_BROADCAST_TEMPLATE_STARS", 10)
-    big = Survey(spark, sf001)
-    assert not big.broadcast_template
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        plan = _plan(big.matched)
-        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-        assert re.search(r"Exchange hashpartitioning\(ccd_num#\d+, cx#\d+L?, cy#\d+", plan)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+def test_curve_of_one_star_reads_its_camera_and_times_only(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = search.star_curve(spark, sf001, "ref_1_1", 0, 300)._jdf.queryExecution().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scan = next(x for x in plan.splitlines() if "FileScan parquet" in x and "detections" in x)
+    assert "GreaterThanOrEqual(timestamp,0)" in scan and "LessThanOrEqual(timestamp,300)" in scan
+    assert "EqualTo(ccd_num,1)" in scan or "In(ccd_num, [1])" in scan
