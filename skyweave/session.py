@@ -41,8 +41,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    path = conf if conf else tempfile.mkdtemp(prefix="skyweave-")
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="skyweave-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir().rstrip("/")
 
