@@ -16,6 +16,9 @@ from __future__ import annotations
 import base64
 import codecs
 import functools
+import gc
+import sys
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,7 +33,7 @@ from skyweave.llm.tokens import UnitEncoder, tokenizer_file
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States after which the transducer starts anew, to bound its memory.
-MOST_STATES = 400_000
+MOST_STATES = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -69,7 +72,7 @@ class Transducer:
     def _restart(self) -> None:
         self.ids: dict[tuple[int | None, bytes], int] = {}
         self.states: list[tuple] = []
-        self.hops: list[dict[int, tuple[int, tuple[int, ...]]]] = []
+        self.hops: list[dict[int, tuple]] = []
         self._state(None, b"", (), (0,))
 
     def _state(self, last: int | None, pending: bytes, ends: tuple, live: tuple) -> int:
@@ -104,9 +107,8 @@ class Transducer:
             else:
                 end, b = 3 * b + 2, right[0]
 
-    def _hop(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after one more byte, and the tokens that it settles."""
-        last, pending, ends, live = self.states[state]
+    def _extend(self, last: int | None, pending: bytes, ends: tuple, live: tuple, byte: int) -> tuple[bytes, tuple, tuple]:
+        """``pending``, ``ends`` and ``live`` of a state after one more byte."""
         pending += bytes((byte,))
         for start in live:
             token = self.ranks.get(pending[start:])
@@ -115,7 +117,12 @@ class Transducer:
                 if before is None or self._apart(before, token):
                     ends += ((token, start),)
                     break
-        live = (*(i for i in live if pending[i:] in self.begun), len(pending))
+        return pending, ends, (*[i for i in live if pending[i:] in self.begun], len(pending))
+
+    def _hop(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        """The state after one more byte, and the tokens that it settles."""
+        last, *old = self.states[state]
+        pending, ends, live = self._extend(last, *old, byte)
         emitted = []
         while live[0]:
             firsts = {self._first(ends, i) for i in live}
@@ -141,20 +148,26 @@ class Transducer:
             return [whole]
         if len(self.states) > MOST_STATES:
             self._restart()
-        state, out = 0, []
-        for byte in piece:
+        state, out, rest = 0, [], b""
+        for i, byte in enumerate(piece):
             hop = self.hops[state].get(byte)
-            if hop is None:
+            if hop is None:  # a way taken for the first time gets no states yet: most never come again
+                self.hops[state][byte] = ()
+                rest = piece[i:]
+                break
+            if not hop:
                 hop = self.hops[state][byte] = self._hop(state, byte)
             state = hop[0]
             if hop[1]:
                 out += hop[1]
-        _, pending, ends, _ = self.states[state]
-        at, rest = len(pending), []
+        last, pending, ends, live = self.states[state]
+        for byte in rest:
+            pending, ends, live = self._extend(last, pending, ends, live, byte)
+        at, tail = len(pending), []
         while at:
             token, at = ends[at - 1]
-            rest.append(token)
-        return out + rest[::-1]
+            tail.append(token)
+        return out + tail[::-1]
 
 
 class StreamDecoder:
@@ -198,15 +211,20 @@ class StreamDecoder:
 
 
 @functools.cache
-def _codec(path: str, pattern: str) -> tuple[UnitEncoder, StreamDecoder]:
-    ranks = read_ranks(path)
-    transducer, split = Transducer(ranks), regex.compile(pattern)
+def _encoder(path: str, pattern: str) -> UnitEncoder:
+    transducer, split = Transducer(read_ranks(path)), regex.compile(pattern)
 
     def encode(units: list[str]) -> list[bytes]:
-        return [np.array([i for p in split.findall(u) for i in transducer.encode(p.encode())], "<u4").tobytes()
-                for u in units]
+        out = [array("I", [i for p in split.findall(u) for i in transducer.encode(p.encode())]) for u in units]
+        gc.freeze()  # states live long and hold no cycles: later collections need not visit them
+        return [np.array(x, "<u4").tobytes() if sys.byteorder == "big" else x.tobytes() for x in out]
+
+    return UnitEncoder(encode)
 
-    return UnitEncoder(encode), StreamDecoder(transducer.bytes)
+
+@functools.cache
+def _decoder(path: str) -> StreamDecoder:
+    return StreamDecoder({i: b for b, i in read_ranks(path).items()})
 
 
 def encode_texts(df: DataFrame, ranks: str, text: str = "text", pattern: str = PATTERN) -> DataFrame:
@@ -216,17 +234,17 @@ def encode_texts(df: DataFrame, ranks: str, text: str = "text", pattern: str = P
     give no ids. Other columns stay; one named ``ids`` is replaced.
     """
     def run(batches):
-        encoder = _codec(ranks, pattern)[0]
+        encoder = _encoder(ranks, pattern)
         for batch in batches:
             yield _with(batch, "ids", pa.array(encoder.encode(batch[text].to_pylist()), pa.binary()))
 
     return df.drop("ids").mapInArrow(run, df.drop("ids").withColumn("ids", F.lit(b"")).schema)
 
 
-def decode_ids(df: DataFrame, ranks: str, ids: str = "ids", pattern: str = PATTERN) -> DataFrame:
+def decode_ids(df: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``: the text of the ids in column ``ids`` (null: empty)."""
     def run(batches):
-        decoder = _codec(ranks, pattern)[1]
+        decoder = _decoder(ranks)
         for batch in batches:
             texts = [decoder.text(np.frombuffer(b or b"", "<u4").tolist()) for b in batch[ids].to_pylist()]
             yield _with(batch, "decoded", pa.array(texts, pa.string()))

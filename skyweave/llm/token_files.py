@@ -148,7 +148,7 @@ def fetch_tokens(shards: DataFrame, keys: DataFrame) -> DataFrame:
     start counts the ids of all documents before. Absent keys give no row, and a doc_id
     that several documents share gives one for each.
     """
-    listed = shards.select("first_key", "shard", "start").orderBy("first_key").collect()  # one row per shard
+    listed = shards.select("first_key", "shard", "start", "ids").orderBy("first_key").collect()  # one row per shard
     firsts, names = np.array([r["first_key"] for r in listed], np.int64), [r["shard"] for r in listed]
     starts = [r["start"] for r in listed]
 
@@ -177,7 +177,9 @@ def fetch_tokens(shards: DataFrame, keys: DataFrame) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids"])
 
     routed = keys.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().mapInArrow(route, "at long, key long")
-    return (routed.repartitionByRange("at", "key").sortWithinPartitions("at", "key")
+    # by number: keys are small, but the payloads behind them are not
+    tasks = max(keys.sparkSession.sparkContext.defaultParallelism, sum(r["ids"] for r in listed) >> 25)
+    return (routed.repartitionByRange(tasks, "at", "key").sortWithinPartitions("at", "key")
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary"))
 
 

@@ -190,8 +190,10 @@ def read_archives(archives: DataFrame, run_bytes: int = 4 << 20) -> DataFrame:
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
-    runs = archives.select("path").mapInArrow(locate, "path string, start long, size long")
-    return runs.repartition("path", "start").mapInArrow(
+    runs = materialize(archives.select("path").mapInArrow(locate, "path string, start long, size long"), "runs")
+    # by number: these rows are small, but what they stand for is not
+    tasks = max(1, min(runs.count(), max(runs.sparkSession.sparkContext.defaultParallelism, runs.count() // 16)))
+    return runs.repartition(tasks, "path", "start").mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string")
 
 
