@@ -33,7 +33,7 @@ from skyweave.llm.tokens import UnitEncoder, tokenizer_file
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States after which the transducer starts anew, to bound its memory.
-MOST_STATES = 250_000
+MOST_STATES = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

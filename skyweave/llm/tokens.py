@@ -16,7 +16,7 @@ _SPACE = r"[^\S\x1c-\x1f]"
 UNIT = re.compile(rf"{_SPACE}*(?:\S|[\x1c-\x1f])+|{_SPACE}+")
 _CUT = re.compile(rf"(?:\S|[\x1c-\x1f])(?={_SPACE})")
 #: Characters handled at once, and distinct units a task remembers.
-SLICE, REMEMBERED = 1 << 21, 600_000
+SLICE, REMEMBERED = 1 << 21, 400_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
