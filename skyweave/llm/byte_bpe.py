@@ -27,13 +27,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyweave.llm.store import open_store
+from skyweave.llm.store import open_store, small_batches
 from skyweave.llm.tokens import UnitEncoder, tokenizer_file
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States after which the transducer starts anew, to bound its memory.
-MOST_STATES = 150_000
+MOST_STATES = 60_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -235,7 +235,7 @@ def encode_texts(df: DataFrame, ranks: str, text: str = "text", pattern: str = P
     """
     def run(batches):
         encoder = _encoder(ranks, pattern)
-        for batch in batches:
+        for batch in small_batches(batches):
             yield _with(batch, "ids", pa.array(encoder.encode(batch[text].to_pylist()), pa.binary()))
 
     return df.drop("ids").mapInArrow(run, df.drop("ids").withColumn("ids", F.lit(b"")).schema)
@@ -245,7 +245,7 @@ def decode_ids(df: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``: the text of the ids in column ``ids`` (null: empty)."""
     def run(batches):
         decoder = _decoder(ranks)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [decoder.text(np.frombuffer(b or b"", "<u4").tolist()) for b in batch[ids].to_pylist()]
             yield _with(batch, "decoded", pa.array(texts, pa.string()))
 

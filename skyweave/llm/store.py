@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,18 @@ def open_store(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes, so that a task holds few whole texts at once."""
+    for batch in batches:
+        start, size = 0, batch.num_rows
+        while start < batch.num_rows:
+            part = batch.slice(start, size)
+            while part.nbytes > most and part.num_rows > 1:
+                part = part.slice(0, max(1, min(part.num_rows // 2, part.num_rows * most // part.nbytes)))
+            yield part
+            start, size = start + part.num_rows, max(1, 2 * part.num_rows)
+
+
 def read_runs(file, starts: np.ndarray, sizes: np.ndarray, most: int = 8 << 20) -> Iterator[bytes]:
     """Each range of an open file in the given order; neighbours come in one read of up to ``most`` bytes."""
     i = 0

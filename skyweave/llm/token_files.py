@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyweave.llm.store import materialize, open_store, read_runs
+from skyweave.llm.store import materialize, open_store, read_runs, small_batches
 from skyweave.llm.tokens import library_encoder, tokenizer_file
 from skyweave.session import scratch_path
 
@@ -109,7 +109,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             f.close()
             return pa.RecordBatch.from_pylist([_write_shard(folder, held, name, width)])
 
-        for b in batches:
+        for b in small_batches(batches):
             for key, data in zip(b["doc_id"].to_pylist(), encoder.encode(b["text"].to_pylist()), strict=True):
                 key = NULL_KEY if key is None else key
                 # copies of a key stay in one shard
