@@ -34,6 +34,8 @@ from skyweave.llm.tokens import UnitEncoder, tokenizer_file
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States after which the transducer starts anew, to bound its memory.
 MOST_STATES = 60_000
+#: Pairs of neighbouring tokens remembered.
+MOST_PAIRS = 1 << 17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,6 +51,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.bytes = ranks, {r: b for b, r in ranks.items()}
         self.never = 3 * max(self.bytes, default=0) + 3
+        self.apart = functools.lru_cache(MOST_PAIRS)(self._apart)
         #: The two tokens whose merge makes a token; those that merging never makes are left out.
         self.parts: dict[int, tuple[int, int] | None] = {}
         for token, rank in sorted(ranks.items(), key=lambda x: x[1]):
@@ -114,7 +117,7 @@ class Transducer:
             token = self.ranks.get(pending[start:])
             if token in self.parts:
                 before = ends[start - 1][0] if start else last
-                if before is None or self._apart(before, token):
+                if before is None or self.apart(before, token):
                     ends += ((token, start),)
                     break
         return pending, ends, (*[i for i in live if pending[i:] in self.begun], len(pending))
@@ -215,8 +218,12 @@ def _encoder(path: str, pattern: str) -> UnitEncoder:
     transducer, split = Transducer(read_ranks(path)), regex.compile(pattern)
 
     def encode(units: list[str]) -> list[bytes]:
-        out = [array("I", [i for p in split.findall(u) for i in transducer.encode(p.encode())]) for u in units]
-        gc.freeze()  # states live long and hold no cycles: later collections need not visit them
+        gc.disable()  # states and ids hold no cycles: looking for some in them only costs time
+        try:
+            out = [array("I", [i for p in split.findall(u) for i in transducer.encode(p.encode())]) for u in units]
+        finally:
+            gc.freeze()
+            gc.enable()
         return [np.array(x, "<u4").tobytes() if sys.byteorder == "big" else x.tobytes() for x in out]
 
     return UnitEncoder(encode)
