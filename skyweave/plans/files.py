@@ -214,7 +214,8 @@ def write_photometry_by_block(spark: SparkSession, root: str, out: str | None =
 
 def format_catalog_text(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Distinct detections written back as 24-field text lines; rows with a null
-    go to a reject list.  Returns the formatted lines."""
+    go to a reject list.  Each frame's file has its own name; ``files`` lists them.
+    Returns the formatted lines."""
     det = distinct_detections(tables.detections(spark, root), CATALOG_COLUMNS + ["file_name"],
                               by_frame=False)
     complete = F.lit(True)
@@ -222,7 +223,7 @@ def format_catalog_text(spark: SparkSession, root: str, out: str | None = None)
         complete = complete & F.col(c).isNotNull()
     lines = writers.catalog_line(det.where(complete))
     path = _out(spark, out, "catalog-text")
-    writers.write_catalog_text(lines, f"{path}/text")
+    writers.write_parquet(writers.write_catalog_text(lines, f"{path}/text"), f"{path}/files")
     writers.write_parquet(det.where(~complete).select(*DETECTION_KEY, "file_name"), f"{path}/rejects")
     return lines.select(*DETECTION_KEY, "file_name", "line")
 

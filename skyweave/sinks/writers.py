@@ -11,6 +11,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -19,6 +21,7 @@ from skyweave.functions.ids import catid_of_star, night_label
 from skyweave.operators.cumulative import running_sums
 from skyweave.operators.index import SkyIndex
 from skyweave.sources.tables import CATALOG_COLUMNS, FRAME_KEY
+from skyweave.storage import open_store
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -226,10 +229,47 @@ def catalog_line(df: DataFrame) -> DataFrame:
     return df.withColumn("line", F.concat_ws(" ", *parts))
 
 
-def write_catalog_text(df: DataFrame, path: str) -> None:
-    """Text catalogs by night, camera and file name, lines ordered by orig_catid."""
-    out = with_night(df).select("night", "ccd_num", "file_name", "orig_catid", "line")
-    out = out.repartition("night", "ccd_num", "file_name").sortWithinPartitions(
-        "night", "ccd_num", "file_name", "orig_catid")
-    out.select("night", "ccd_num", "file_name", "line").write.mode("errorifexists") \
-       .partitionBy("night", "ccd_num", "file_name").text(path)
+def write_catalog_text(df: DataFrame, path: str) -> DataFrame:
+    """Text catalogs ``night=.../ccd_num=.../<file_name>`` under ``path``, lines ordered by orig_catid.
+
+    Returns a row per file (night, ccd_num, file_name, n_lines); the files are written
+    when it is computed.  A file appears under its name only when complete, so a
+    repeated task does no harm.  A slash in a name is written as %2F, and lines
+    without a file name go to ``unnamed``.
+    """
+    key = ["night", "ccd_num", "file_name"]
+
+    def write(batches):
+        current = out = fs = part = None
+        count = 0
+
+        def publish():
+            out.close()
+            final = f"{part.rsplit('/', 1)[0]}/{current[2].replace('/', '%2F')}"
+            if fs.get_file_info(final).type == FileType.NotFound:
+                fs.move(part, final)
+            else:  # an earlier attempt of this task wrote the same lines
+                fs.delete_file(part)
+            return pa.RecordBatch.from_pylist([dict(zip([*key, "n_lines"], [*current, count], strict=True))], schema=written)
+
+        for b in batches:
+            for *file, line in zip(*(b[c].to_pylist() for c in [*key, "line"]), strict=True):
+                if file != current:
+                    if out:
+                        yield publish()
+                    current, count = file, 0
+                    fs, top = open_store(path)
+                    folder = f"{top}/night={file[0]}/ccd_num={file[1]}"
+                    fs.create_dir(folder)
+                    part = f"{folder}/.{uuid.uuid4().hex}"
+                    out = fs.open_output_stream(part)
+                out.write(line.encode() + b"\n")
+                count += 1
+        if out:
+            yield publish()
+
+    written = pa.schema([("night", pa.string()), ("ccd_num", pa.int32()), ("file_name", pa.string()), ("n_lines", pa.int64())])
+    rows = with_night(df).select(F.col("night").cast("string").alias("night"), F.col("ccd_num").cast("int").alias("ccd_num"),
+                                 F.coalesce("file_name", F.lit("unnamed")).alias("file_name"), "orig_catid", "line")
+    return (rows.repartition(*key).sortWithinPartitions(*key, "orig_catid").select(*key, "line")
+            .mapInArrow(write, "night string, ccd_num int, file_name string, n_lines long"))

@@ -28,6 +28,18 @@ def test_catalog_text_round_trip(spark, sf001):
     assert back.count() == det.dropDuplicates(["ccd_num", "imageid", "orig_catid"]).count()
 
 
+def test_catalog_text_files_have_their_own_names(spark, sf001, tmp_path):
+    lines = files.format_catalog_text(spark, sf001, out=str(tmp_path / "catalogs"))
+    want = {}
+    for r in lines.orderBy("orig_catid").collect():
+        want.setdefault((r.ccd_num, r.file_name), []).append(r.line)
+    found = {(int(p.parent.name.removeprefix("ccd_num=")), p.name): p.read_text().splitlines()
+             for p in (tmp_path / "catalogs" / "text").glob("night=*/ccd_num=*/*")}
+    assert found == want
+    listed = spark.read.parquet(str(tmp_path / "catalogs" / "files"))
+    assert {(r.ccd_num, r.file_name): r.n_lines for r in listed.collect()} == {k: len(v) for k, v in want.items()}
+
+
 def test_catalog_parser_rejects_bad_lines(spark):
     # Made-up catalog lines, some deliberately broken.
     good = " ".join(["1", "2", "-3"] + ["1.5"] * 19 + ["4", "1000"])
