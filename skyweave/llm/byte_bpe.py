@@ -27,8 +27,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyweave.llm.store import open_store, small_batches
+from skyweave.llm.store import small_batches
 from skyweave.llm.tokens import UnitEncoder, tokenizer_file
+from skyweave.storage import open_store
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -1,13 +1,11 @@
-"""Shared-storage helpers: materialized steps, file access inside tasks, coalesced range reads."""
+"""Shared-storage helpers: materialized steps, small batches, coalesced range reads."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 
 from skyweave.session import scratch_path
@@ -23,13 +21,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def open_store(path: str) -> tuple[pafs.FileSystem, str]:
-    """The file system of a path or URI (local, HDFS, S3, GCS) and the path within it."""
-    if ":" not in path:
-        return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
-
-
 def small_batches(batches: Iterable[pa.RecordBatch], most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes, so that a task holds few whole texts at once."""
     for batch in batches:

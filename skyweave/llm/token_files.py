@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyweave.llm.store import materialize, open_store, read_runs, small_batches
+from skyweave.llm.store import materialize, read_runs, small_batches
 from skyweave.llm.tokens import library_encoder, tokenizer_file
 from skyweave.session import scratch_path
+from skyweave.storage import open_store
 
 #: Limits of a shard, which bound the memory of its writer and of its index.
 MOST_DOCS, MOST_IDS = 1_000_000, 1 << 28
