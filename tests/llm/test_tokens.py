@@ -76,6 +76,12 @@ def test_plans_hold_every_document_and_beat_best_fit():
         assert held == counts
 
 
+def test_plans_revise_a_filling_that_leads_to_more_sequences():
+    plan = complete_bins({50: 1, 40: 2, 35: 2, 30: 1, 26: 1, 24: 1, 20: 1}, 100)
+    assert sum(n for n, _ in plan) == 3
+    assert all(sum(length * k for length, k in held) == 100 for _, held in plan)
+
+
 def test_packed_sequences_have_no_gaps(documents, empty, tokenizer_dir):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     pieces = token_pieces(documents, path, 64)
