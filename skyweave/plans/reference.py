@@ -29,7 +29,7 @@ def core_ctes(radius: float = settings.MATCH_RADIUS_PX, grid=settings.FLUX_GRID,
 
 def with_core(tail: str, **params) -> str:
     """``WITH <core>, <tail>`` where ``tail`` may add CTEs before its SELECT."""
-    return "WITH " + core_ctes(**params) + tail
+    return "WITH RECURSIVE " + core_ctes(**params) + tail
 
 
 def bound_sql(col: str, a, b, closed: bool = True) -> str:
