@@ -112,8 +112,11 @@ class Survey:
         raw = self.raw_detections.where(time_filter("timestamp", a, b, closed))
         if ccds is not None:
             raw = raw.where(F.col("ccd_num").isin([int(c) for c in ccds]))
-        part = Survey(self.spark, self.root, self.radius, self.grid, self.k, self.n_blocks, self.detection_columns, raw)
-        return part.observations
+        return self.with_detections(raw).observations
+
+    def with_detections(self, raw: DataFrame) -> Survey:
+        """The same survey and settings over other raw detections."""
+        return Survey(self.spark, self.root, self.radius, self.grid, self.k, self.n_blocks, self.detection_columns, raw)
 
 
 def survey_of(spark: SparkSession, root: str, **settings_kw) -> Survey:

@@ -25,6 +25,7 @@ from skyweave.plans.ingest import frame_summary_df
 from skyweave.plans.search import context_curves, found_episodes
 from skyweave.session import scratch_path
 from skyweave.sinks import writers
+from skyweave.sinks.batches import BatchStore, append_frames
 from skyweave.sources import tables, text
 from skyweave.sources.tables import CATALOG_COLUMNS, DETECTION_KEY
 
@@ -155,14 +156,17 @@ def promote_first_frame_template(spark: SparkSession, root: str, out: str | None
 
 def archive_frames(spark: SparkSession, root: str, radius: float = settings.MATCH_RADIUS_PX,
                    out: str | None = None) -> DataFrame:
-    """Archive every distinct detection, matched or not, with its star id, by night and camera."""
+    """Archive every distinct detection, matched or not, with its star id, by night and camera.
+
+    Frames that the folder already holds change nothing, so later nights can be added to it.
+    """
     from skyweave.operators.matching import match_plane
-    s = survey_of(spark, root, radius=radius, detection_columns=CATALOG_COLUMNS)
-    m = match_plane(s.detections, s.ref_stars, radius)
     path = _out(spark, out, "archive")
-    writers.archive_frames(m, path)
-    return writers.read_stored(spark, path).select("ccd_num", "imageid", "orig_catid", "night", "star_id",
-                                           "timestamp", "mag")
+    unseen = BatchStore(spark, path).unseen(tables.detections(spark, root))
+    s = Survey(spark, root, radius=radius, detection_columns=CATALOG_COLUMNS, raw_detections=unseen)
+    rows = writers.with_night(match_plane(s.detections, s.ref_stars, radius).select(*CATALOG_COLUMNS, "star_id"))
+    stored = append_frames(spark, path, rows, ["night", "ccd_num"], ["imageid", "orig_catid"])
+    return stored.select("ccd_num", "imageid", "orig_catid", "night", "star_id", "timestamp", "mag")
 
 
 def compact_frames(spark: SparkSession, root: str, ratio: int = 200, out: str | None = None) -> DataFrame:
@@ -186,30 +190,49 @@ def load_with_row_ids(spark: SparkSession, root: str, mode: str = "recreate",
     return writers.read_loaded(spark, path).select("row_id", "ccd_num", "imageid", "orig_catid")
 
 
+def _store_observations(spark: SparkSession, root: str, path: str, rows, partition_by, sort_by) -> DataFrame:
+    """Store ``rows`` of the observations of frames that the folder doesn't hold yet; returns all stored rows."""
+    unseen = BatchStore(spark, path).unseen(tables.detections(spark, root))
+    obs = rows(Survey(spark, root, raw_detections=unseen).observations)
+    clustered = obs.repartitionByRange(*partition_by, *sort_by)
+    return append_frames(spark, path, clustered, partition_by, sort_by)
+
+
+OBSERVATION_COLUMNS = ["star_id", "imageid", "ccd_num", "timestamp", "mag"]
+
+
 def write_observations_by_star(spark: SparkSession, root: str, buckets: int = 16,
                                out: str | None = None) -> DataFrame:
-    """Observations stored by camera and star bucket; returns the stored rows."""
-    obs = survey_of(spark, root).observations.select("star_id", "imageid", "ccd_num", "timestamp", "mag")
-    path = _out(spark, out, "by-star")
-    writers.write_by_star(obs, path, buckets)
-    return writers.read_stored(spark, path).select("star_id", "imageid", "ccd_num", "bucket", "timestamp", "mag")
+    """Observations stored by camera and star bucket, each star's rows in time order; returns the stored rows.
+
+    Frames that the folder already holds change nothing, so later nights can be added to it.
+    """
+    stored = _store_observations(spark, root, _out(spark, out, "by-star"),
+                                 lambda obs: writers.with_bucket(obs.select(*OBSERVATION_COLUMNS), buckets),
+                                 ["ccd_num", "bucket"], ["star_id", "timestamp"])
+    return stored.select("star_id", "imageid", "ccd_num", "bucket", "timestamp", "mag")
 
 
 def write_observations_by_ccd(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Observations stored by night and camera in time order; returns the stored rows."""
-    obs = survey_of(spark, root).observations.select("star_id", "imageid", "ccd_num", "timestamp", "mag")
-    path = _out(spark, out, "by-ccd")
-    writers.write_by_ccd(obs, path)
-    return writers.read_stored(spark, path).select("star_id", "imageid", "ccd_num", "night", "timestamp", "mag")
+    """Observations stored by night and camera in time order; returns the stored rows.
+
+    Frames that the folder already holds change nothing, so later nights can be added to it.
+    """
+    stored = _store_observations(spark, root, _out(spark, out, "by-ccd"),
+                                 lambda obs: writers.with_night(obs.select(*OBSERVATION_COLUMNS)),
+                                 ["night", "ccd_num"], ["timestamp", "star_id"])
+    return stored.select("star_id", "imageid", "ccd_num", "night", "timestamp", "mag")
 
 
 def write_photometry_by_block(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Narrow photometry stored by night and camera, sorted by block and time."""
-    obs = survey_of(spark, root).observations
-    path = _out(spark, out, "photometry")
-    writers.write_by_block(obs, path)
-    return writers.read_stored(spark, path).select("ccd_num", "block_index", "star_id", "imageid", "mag",
-                                           "timestamp")
+    """Narrow photometry stored by night and camera, sorted by block and time.
+
+    Frames that the folder already holds change nothing, so later nights can be added to it.
+    """
+    cols = ["ccd_num", "block_index", "star_id", "imageid", "mag", "timestamp"]
+    stored = _store_observations(spark, root, _out(spark, out, "photometry"),
+                                 lambda obs: writers.with_night(obs.select(*cols)), ["night", "ccd_num"], ["block_index", "timestamp"])
+    return stored.select(*cols)
 
 
 def format_catalog_text(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -351,10 +351,11 @@ def ingest_frames(spark: SparkSession, root: str, out: str | None = None, **sett
 
     Writes under ``out``: the per-detection ``ingest`` table, ``observations``
     (by night and camera), ``photometry`` (sorted by block and time),
-    ``archive`` (every detection), ``frame_summary``, ``block_counts``,
-    ``episodes``, ``episode_points`` and the ``sky_index``.  Returns the
-    stored ingest table; :mod:`skyweave.plans.stored` answers the episode
-    and curve queries from these tables without recomputing anything.
+    ``archive`` (every detection), ``transient_candidates``, ``frame_summary``,
+    ``block_counts``, ``episodes``, ``episode_points`` and the ``sky_index``.  A
+    folder that earlier ingests filled only takes frames that it lacks, so nights can
+    be added one by one.  Returns the stored ingest table; :mod:`skyweave.plans.stored`
+    answers the episode and curve queries from these tables without recomputing anything.
     """
     from skyweave.sinks.ingest_store import store_ingest
     s = survey_of(spark, root, detection_columns=tables.CATALOG_COLUMNS, **settings_kw)

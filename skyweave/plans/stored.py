@@ -25,6 +25,8 @@ from skyweave.operators.index import select_in_circle
 from skyweave.plans.catalog import load_sky_index
 from skyweave.plans.core import ids_frame, time_filter
 from skyweave.plans.search import CURVE_COLUMNS, Circle, fast_counts, select_episodes
+from skyweave.sinks.batches import BatchStore
+from skyweave.sinks.ingest_store import read_ingest
 from skyweave.sinks.writers import read_stored
 from skyweave.functions.ids import star_of_episode
 
@@ -49,7 +51,7 @@ def _nights(a, b):
 
 
 def _found(spark: SparkSession, store: str, a, b, circle, exact) -> DataFrame:
-    eps = read_stored(spark, f"{store}/episodes")
+    eps = read_ingest(spark, store, "episodes")
     blocks = read_stored(spark, f"{store}/sky_index/blocks")
     return select_episodes(eps, blocks, a, b, circle, exact)
 
@@ -74,9 +76,9 @@ def episodes_per_star(spark: SparkSession, store: str, a=None, b=None,
 def count_episodes_fast(spark: SparkSession, store: str, a=None, b=None,
                         circle: Circle | None = None) -> DataFrame:
     """Per camera, from the stored per-block counters and frame times only."""
-    counts = read_stored(spark, f"{store}/block_counts")
+    counts = read_ingest(spark, store, "block_counts")
     blocks = read_stored(spark, f"{store}/sky_index/blocks")
-    frames = read_stored(spark, f"{store}/frame_summary").select("ccd_num", "imageid", "timestamp")
+    frames = read_ingest(spark, store, "frame_summary").select("ccd_num", "imageid", "timestamp")
     return fast_counts(counts, blocks, frames, a, b, circle)
 
 
@@ -84,12 +86,12 @@ def episode_curves(spark: SparkSession, store: str, a=None, b=None,
                    circle: Circle | None = None) -> DataFrame:
     """Stored points of the found episodes, whole (not clipped to the range)."""
     found = _found(spark, store, a, b, circle, False).select("episode_id")
-    pts = read_stored(spark, f"{store}/episode_points")
+    pts = read_ingest(spark, store, "episode_points")
     return pts.join(found, "episode_id", "left_semi").select("episode_id", "imageid", "mag", "timestamp")
 
 
 def _observations(spark: SparkSession, store: str, a, b) -> DataFrame:
-    obs = read_stored(spark, f"{store}/observations")
+    obs = read_ingest(spark, store, "observations")
     return obs.where(_nights(a, b)).where(time_filter("timestamp", a, b))
 
 
@@ -105,7 +107,7 @@ def episode_star_curve(spark: SparkSession, store: str, episode_id: str | None =
                        b=None) -> DataFrame:
     """Stored curve in ``[a, b]`` of the star named in an episode id (every episode's star without one)."""
     if episode_id is None:
-        stars = read_stored(spark, f"{store}/episodes").select("star_id").distinct()
+        stars = read_ingest(spark, store, "episodes").select("star_id").distinct()
     else:
         stars = ids_frame(spark, [episode_id], "episode_id").select(star_of_episode("episode_id").alias("star_id"))
     return _observations(spark, store, a, b).join(stars, "star_id", "left_semi").select(
@@ -162,7 +164,7 @@ def star_curves(spark: SparkSession, by_star: str, star_ids: Iterable[str] | Non
     Ids reach the scan as a filter, so files and row groups of other stars are skipped.
     Unknown ids give nothing; without a list every star is returned.
     """
-    obs = read_stored(spark, by_star).where(time_filter("timestamp", a, b, closed=False))
+    obs = BatchStore(spark, by_star).read("rows").where(time_filter("timestamp", a, b, closed=False))
     if star_ids is not None:
         obs = obs.where(F.col("star_id").isin(list(dict.fromkeys(star_ids))))
     return obs.select(*CURVE_COLUMNS)

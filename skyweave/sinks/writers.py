@@ -110,33 +110,11 @@ def with_night(df: DataFrame) -> DataFrame:
     return df.withColumn("night", night_label("timestamp"))
 
 
-def archive_frames(df: DataFrame, path: str) -> None:
-    """Every detection, matched or not, with its nullable star id, by night and camera."""
-    cols = [c for c in CATALOG_COLUMNS] + ["star_id"]
-    write_parquet(with_night(df.select(*cols)), path, ["night", "ccd_num"], ["imageid", "orig_catid"])
-
-
-def write_by_ccd(obs: DataFrame, path: str) -> None:
-    """Observations by night and camera, time ordered inside files."""
-    write_parquet(with_night(obs), path, ["night", "ccd_num"], ["timestamp", "star_id"])
-
-
-def write_by_block(obs: DataFrame, path: str) -> None:
-    """Narrow photometry (id, magnitude, time) by night and camera, sorted by
-    block then time so a block's rows are contiguous."""
-    cols = ["ccd_num", "block_index", "star_id", "imageid", "mag", "timestamp"]
-    write_parquet(with_night(obs.select(*cols)), path, ["night", "ccd_num"], ["block_index", "timestamp"])
-
-
-def write_by_star(obs: DataFrame, path: str, buckets: int) -> None:
-    """Observations by camera and star bucket, each star's rows in time order.
-
-    ``bucket = pmod(catid of the star, buckets)``.
-    """
+def with_bucket(obs: DataFrame, buckets: int) -> DataFrame:
+    """Adds ``bucket``, the number in the star's id modulo ``buckets``."""
     if buckets <= 0:
         raise ValueError("bucket count must be positive")
-    out = obs.withColumn("bucket", F.pmod(catid_of_star("star_id"), F.lit(buckets)).cast("int"))
-    write_parquet(out, path, ["ccd_num", "bucket"], ["star_id", "timestamp"])
+    return obs.withColumn("bucket", F.pmod(catid_of_star("star_id"), F.lit(buckets)).cast("int"))
 
 
 def compact_frames(df: DataFrame, path: str, ratio: int = 200) -> None:
