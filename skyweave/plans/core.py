@@ -31,7 +31,8 @@ class Survey:
                  k: float = settings.VARIABILITY_K,
                  n_blocks: int = settings.N_BLOCKS,
                  detection_columns: Sequence[str] = CORE_DETECTION_COLUMNS,
-                 raw_detections: DataFrame | None = None):
+                 raw_detections: DataFrame | None = None,
+                 template: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.radius = radius
@@ -40,6 +41,7 @@ class Survey:
         self.n_blocks = n_blocks
         self.detection_columns = list(detection_columns)
         self._raw = raw_detections
+        self._ref_stars = template
 
     # ---------------------------------------------------------------- inputs
     @cached_property
@@ -48,7 +50,7 @@ class Survey:
 
     @cached_property
     def ref_stars(self) -> DataFrame:
-        return tables.ref_stars(self.spark, self.root)
+        return self._ref_stars if self._ref_stars is not None else tables.ref_stars(self.spark, self.root)
 
     @cached_property
     def ccd_layout(self) -> DataFrame:
@@ -116,7 +118,8 @@ class Survey:
 
     def with_detections(self, raw: DataFrame) -> Survey:
         """The same survey and settings over other raw detections."""
-        return Survey(self.spark, self.root, self.radius, self.grid, self.k, self.n_blocks, self.detection_columns, raw)
+        return Survey(self.spark, self.root, self.radius, self.grid, self.k, self.n_blocks, self.detection_columns, raw,
+                      self._ref_stars)
 
 
 def survey_of(spark: SparkSession, root: str, **settings_kw) -> Survey:
