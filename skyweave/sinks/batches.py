@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from skyweave.sinks.writers import write_all
 from skyweave.sources.tables import FRAME_KEY
 
-_COMMITS = "number long, batch string, kind string, schemas map<string, string>"
+_COMMITS = "number long, batch string, kind string, is_whole boolean, schemas map<string, string>"
 
 
 class BatchStore:
@@ -34,6 +34,8 @@ class BatchStore:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
             self.commits = []
+        whole = [i for i, c in enumerate(self.commits) if c.is_whole]
+        self.commits = self.commits[whole[-1] :] if whole else self.commits
         self._schemas: dict[str, dict[str, StructType]] = {}
 
     def write(self, batch: str, outputs: Sequence[tuple]) -> None:
@@ -47,13 +49,16 @@ class BatchStore:
         """Rows of a batch that this object wrote, committed or not."""
         return self.spark.read.schema(self._schemas[batch][table]).parquet(f"{self.path}/{table}/batch={batch}")
 
-    def commit(self, batch: str, kind: str = "") -> None:
-        """Show a batch to readers. ``kind`` tells later ingests what it came from."""
+    def commit(self, batch: str, kind: str = "", is_whole: bool = False) -> None:
+        """Show a batch to readers. ``kind`` tells later ingests what it came from.
+
+        A batch that ``is_whole`` stands for everything before it too.
+        """
         number = max((c.number for c in self.commits), default=0) + 1
         schemas = {table: schema.json() for table, schema in self._schemas[batch].items()}
-        line = self.spark.createDataFrame([(number, batch, kind, schemas)], _COMMITS)
+        line = self.spark.createDataFrame([(number, batch, kind, is_whole, schemas)], _COMMITS)
         line.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
-        self.commits.append(line.first())
+        self.commits = [*([] if is_whole else self.commits), line.first()]
 
     def read(self, table: str, kind: str | None = None) -> DataFrame:
         """Committed rows of a table (of one kind of batch if given) with their ``batch``."""

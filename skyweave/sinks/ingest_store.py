@@ -48,6 +48,33 @@ def sum_block_counts(changes: DataFrame) -> DataFrame:
                                            F.sum("n_new").alias("n_new"))
 
 
+def _event_tables(labeled: DataFrame, counts: DataFrame) -> list[tuple]:
+    points = labeled.select("episode_id", (F.col("state") == "new").alias("is_new"), "state", "_ab", *POINT_COLUMNS)
+    return [(points, "episode_points", ["ccd_num"], ["episode_id", "imageid"]),
+            (counts, "block_counts", ["ccd_num"], ["block_index", "timestamp"]),
+            (ep.episodes(labeled), "episodes", ["ccd_num"], ["t_end"])]
+
+
+def add_events(spark: SparkSession, path: str, points: DataFrame, kind: str, most_batches: int = 200) -> None:
+    """Bring episodes, their points and block counters up to date with new abnormal points.
+
+    For jobs that add few points at a time: the tables are written anew as one batch
+    when ``most_batches`` have piled up.  ``kind`` names the step; repeated, it changes nothing.
+    """
+    store = BatchStore(spark, path)
+    if any(c.kind == kind for c in store.commits) or (store.commits and points.isEmpty()):
+        return
+    labeled, counts = _relabelled(store, points)
+    batch = new_batch()
+    store.write(batch, _event_tables(labeled, counts))
+    store.commit(batch, kind)
+    labeled.unpersist()
+    if len(store.commits) > most_batches:
+        batch, names = new_batch(), [("episode_points", ["episode_id", "imageid"]), ("block_counts", ["block_index", "timestamp"]), ("episodes", ["t_end"])]
+        store.write(batch, [(read_ingest(spark, path, t), t, ["ccd_num"], order) for t, order in names])
+        store.commit(batch, kind, is_whole=True)
+
+
 def store_ingest(s, out: str | None = None, kind: str = "", rejects: DataFrame | None = None) -> DataFrame:
     """Ingest the frames of a :class:`skyweave.plans.core.Survey` that the store under ``out`` lacks.
 
@@ -82,7 +109,6 @@ def store_ingest(s, out: str | None = None, kind: str = "", rejects: DataFrame |
         F.count(F.when(F.col("star_id").isNull(), 1)).alias("n_unmatched"),
         F.count(F.when(F.col("is_variable"), 1)).alias("n_variable"))
     labeled, counts = _relabelled(store, obs.where("is_variable"))
-    points = labeled.select("episode_id", (F.col("state") == "new").alias("is_new"), "state", "_ab", *POINT_COLUMNS)
     store.write(batch, [
         (stored.select("night", *INGEST_COLUMNS), "ingest", ["night", "ccd_num"], ["imageid", "orig_catid"]),
         (obs.select("night", "star_id", "ccd_num", "imageid", "orig_catid", "timestamp", "mag", "mag_norm", "dist",
@@ -92,9 +118,7 @@ def store_ingest(s, out: str | None = None, kind: str = "", rejects: DataFrame |
         (stored.where("star_id is null").select("night", "ccd_num", "imageid", "orig_catid", "timestamp", "x_pix", "y_pix", "mag"),
          "transient_candidates", ["night", "ccd_num"], ["imageid", "orig_catid"]),
         (summary, "frame_summary", [], ["ccd_num", "imageid"]),
-        (points, "episode_points", ["ccd_num"], ["episode_id", "imageid"]),
-        (counts, "block_counts", ["ccd_num"], ["block_index", "timestamp"]),
-        (ep.episodes(labeled), "episodes", ["ccd_num"], ["t_end"]),
+        *_event_tables(labeled, counts),
     ])
     writers.write_all([
         (s.sky_index.bounds, f"{path}/sky_index/ccds", [], ["ccd_num"]),

@@ -16,6 +16,8 @@ import pytest
 
 from skyweave.plans import episodes, files, ingest
 from skyweave.plans.ingest import INGEST_COLUMNS
+from skyweave.sinks.batches import BatchStore
+from skyweave.sinks.ingest_store import add_events, read_ingest
 from skyweave.streaming import jobs
 from tests.conftest import assert_same_rows
 
@@ -121,3 +123,50 @@ def test_stream_side_outputs(spark, sf0001, streamed):
     assert archive.count() == n
     phot = read_stored(spark, f"{store}/photometry")
     assert phot.count() == ingest.identify_observations(spark, sf0001).count()
+
+
+def test_stream_events_equal_batch(spark, sf0001, streamed):
+    """Episodes, points and counters that the ingest itself keeps."""
+    _, store = streamed
+    got = {t: read_ingest(spark, f"{store}/events", t) for t in ("episodes", "episode_points", "block_counts")}
+    want = episodes.build_episodes(spark, sf0001).toPandas()
+    assert_same_rows(got["episodes"].toPandas()[list(want)], want)
+    want = episodes.label_episode_points(spark, sf0001).where("state != 'normal'").select("star_id", "imageid", "state", "episode_id").toPandas()
+    assert_same_rows(got["episode_points"].toPandas()[list(want)], want)
+    want = episodes.block_event_counts(spark, sf0001).toPandas()
+    assert_same_rows(got["block_counts"].toPandas()[list(want)], want)
+
+
+def test_events_merged_into_one_batch(spark, sf0001, tmp_path):
+    points = ingest.Survey(spark, sf0001).observations.where("is_variable").persist()
+    for i in (3, 0, 2, 1, 1):
+        add_events(spark, str(tmp_path), points.where(f"imageid % 4 = {i}"), str(i), most_batches=2)
+    assert len(BatchStore(spark, str(tmp_path)).commits) <= 2
+    want = episodes.block_event_counts(spark, sf0001).toPandas()
+    assert_same_rows(read_ingest(spark, str(tmp_path), "block_counts").toPandas()[list(want)], want)
+    want = episodes.build_episodes(spark, sf0001).toPandas()
+    assert_same_rows(read_ingest(spark, str(tmp_path), "episodes").toPandas()[list(want)], want)
+
+
+def test_frames_hours_late_are_repaired(spark, sf0001, tmp_path):
+    """Frames of the first night that land after the second night are behind the watermark."""
+    table = pq.read_table(f"{sf0001}/detections.parquet").to_pandas()
+    schema = spark.read.parquet(f"{sf0001}/detections.parquet").schema
+    early = table.timestamp < table.timestamp.max() - 4 * 3600
+    late = early & (table.imageid % 3 == 1)  # these hold abnormal points
+    assert late.any()
+    (tmp_path / "landing").mkdir()
+    base, store = str(tmp_path), f"{tmp_path}/store"
+    for i, rows in enumerate([table[early & ~late], table[~early], table[late]]):
+        rows.to_parquet(tmp_path / "landing" / f"{i}.parquet", coerce_timestamps="us")
+        jobs.run_frame_ingest(spark, sf0001, f"{base}/landing", store, f"{base}/ckpt", schema)
+        jobs.run_episode_tracker(spark, store, f"{base}/episodes", f"{base}/ckpt-track")
+        jobs.run_block_counts(spark, store, f"{base}/counts", f"{base}/ckpt-counts")
+    jobs.repair_episodes(spark, store, f"{base}/episodes", late_by=7200)
+    assert jobs.repair_block_counts(spark, store, f"{base}/counts") > 0
+    assert_same_rows(jobs.current_episodes(spark, f"{base}/episodes/episode_versions").toPandas(),
+                     episodes.build_episodes(spark, sf0001).toPandas())
+    assert_same_rows(jobs.current_block_counts(spark, f"{base}/counts", f"{base}/episodes/episode_versions").toPandas(),
+                     episodes.block_event_counts(spark, sf0001).toPandas())
+    assert jobs.repair_episodes(spark, store, f"{base}/episodes", late_by=7200) == 0
+    assert jobs.repair_block_counts(spark, store, f"{base}/counts") == 0
