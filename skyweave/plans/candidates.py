@@ -10,6 +10,7 @@ from skyweave.functions.geometry import local_pixel_to_sky
 from skyweave.operators.matching import sky_pairs
 from skyweave.plans.core import survey_of
 from skyweave.plans.transients import TRANSIENT_KEY, confirm_transients
+from skyweave.session import shared_dir
 from skyweave.sources import tables, text
 
 
@@ -35,6 +36,7 @@ def nearest_known(places: DataFrame, known: DataFrame, radius_deg: float = setti
 
 def identify_candidates(spark: SparkSession, root: str, radius_deg: float = settings.MATCH_RADIUS_DEG) -> DataFrame:
     """Every variable star and transient with the nearest external catalog star and its color."""
+    shared_dir(spark)
     s = survey_of(spark, root)
     variable = s.episodes.select("star_id").distinct()
     stars = s.ref_stars.join(variable, "star_id", "left_semi").select(F.lit("star").alias("kind"), F.col("star_id").alias("id"), "ra", "dec")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyweave.operators.linking import connected_groups
-from skyweave.plans import candidates, injection, periods, transients
+from skyweave.plans import candidates, injection, periods, transients, vanished
 from skyweave.plans.reference import with_core
 
 
@@ -137,3 +137,10 @@ def test_candidates_name_every_variable_star_and_transient(spark, sf001):
     assert not got.duplicated(["kind", "id"]).any() and (got[got.survey_id.notna()].sep_arcsec < 20).all()
     assert (got.kind == "transient").sum() == transients.confirm_transients(spark, sf001).count()
     assert got[got.kind == "star"].survey_id.notna().mean() > 0.9
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_vanished_stars_equal_sql(spark, check_sql, request, folder):
+    root = request.getfixturevalue(folder)
+    got = check_sql(vanished.find_vanished_stars(spark, root), with_core(vanished.FIND_VANISHED_STARS_SQL), root)
+    assert got.came_back.any() and not got.came_back.all()
