@@ -17,8 +17,6 @@ import base64
 import codecs
 import functools
 import gc
-import sys
-from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.llm.store import small_batches
-from skyweave.llm.tokens import UnitEncoder, tokenizer_file
+from skyweave.llm.tokens import UnitEncoder, id_bytes, tokenizer_file
 from skyweave.storage import open_store
 
 #: The split pattern that belongs to the rank files.
@@ -37,6 +35,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 MOST_STATES = 60_000
 #: Pairs of neighbouring tokens remembered.
 MOST_PAIRS = 1 << 17
+#: Distinct words remembered; the transducer's states need memory too.
+REMEMBERED = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -221,13 +221,12 @@ def _encoder(path: str, pattern: str) -> UnitEncoder:
     def encode(units: list[str]) -> list[bytes]:
         gc.disable()  # states and ids hold no cycles: looking for some in them only costs time
         try:
-            out = [array("I", [i for p in split.findall(u) for i in transducer.encode(p.encode())]) for u in units]
+            return [id_bytes([i for p in split.findall(u) for i in transducer.encode(p.encode())]) for u in units]
         finally:
             gc.freeze()
             gc.enable()
-        return [np.array(x, "<u4").tobytes() if sys.byteorder == "big" else x.tobytes() for x in out]
 
-    return UnitEncoder(encode)
+    return UnitEncoder(encode, REMEMBERED)
 
 
 @functools.cache

@@ -5,9 +5,9 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Callable, Iterator
-
-import numpy as np
+import sys
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 #: White space as the tokenizers' split patterns see it (Python's own class also holds \x1c-\x1f).
 _SPACE = r"[^\S\x1c-\x1f]"
@@ -15,8 +15,8 @@ _SPACE = r"[^\S\x1c-\x1f]"
 #: space that follows, so these units encode alike alone and within their text.
 UNIT = re.compile(rf"{_SPACE}*(?:\S|[\x1c-\x1f])+|{_SPACE}+")
 _CUT = re.compile(rf"(?:\S|[\x1c-\x1f])(?={_SPACE})")
-#: Characters handled at once, and distinct units a task remembers.
-SLICE, REMEMBERED = 1 << 21, 400_000
+#: Characters handled at once, and distinct units a worker remembers (about 200 bytes each).
+SLICE, REMEMBERED = 1 << 21, 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,6 +33,14 @@ def slices(text: str, size: int = SLICE) -> Iterator[str]:
     yield text[start:]
 
 
+def id_bytes(ids: Iterable[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    out = array("I", ids)
+    if sys.byteorder == "big":
+        out.byteswap()
+    return out.tobytes()
+
+
 class UnitEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids through ``encode`` of distinct units.
 
@@ -40,8 +48,8 @@ class UnitEncoder:
     bounded: when full, only those of the current slice stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode, self._known = encode, {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
+        self._encode, self._remembered, self._known = encode, remembered, {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Id bytes of each text; null counts as empty."""
@@ -63,7 +71,7 @@ class UnitEncoder:
         units = [UNIT.findall(t) for t in texts]
         distinct = set().union(*units)
         new = list(distinct - self._known.keys())
-        if len(self._known) + len(new) > REMEMBERED:
+        if len(self._known) + len(new) > self._remembered:
             self._known = {u: self._known[u] for u in distinct if u in self._known}
         self._known.update(zip(new, self._encode(new), strict=True))
         return [b"".join(map(self._known.__getitem__, u)) for u in units]
@@ -79,7 +87,6 @@ def library_encoder(path: str) -> UnitEncoder:
     tokenizer.encode_special_tokens = True
 
     def encode(units: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(units, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [id_bytes(e.ids) for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
 
     return UnitEncoder(encode)
