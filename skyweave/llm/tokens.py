@@ -9,16 +9,50 @@ import sys
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+
 #: White space as the tokenizers' split patterns see it (Python's own class also holds \x1c-\x1f).
 _SPACE = r"[^\S\x1c-\x1f]"
-#: White space and the word after it. Every split pattern cuts between a word and the white
-#: space that follows, so these units encode alike alone and within their text.
-UNIT = re.compile(rf"{_SPACE}*(?:\S|[\x1c-\x1f])+|{_SPACE}+")
 _CUT = re.compile(rf"(?:\S|[\x1c-\x1f])(?={_SPACE})")
 #: Characters handled at once, and distinct units a worker remembers (about 200 bytes each).
 SLICE, REMEMBERED = 1 << 21, 1_000_000
 
 
+def _byte_kinds() -> np.ndarray:
+    """Bits of each byte value. A text is cut between two bytes where the first one's bits meet the second one's, shifted by two.
+
+    Every split pattern cuts between a word and the white space after it (bits 1 and 4),
+    and between a letter and punctuation other than an apostrophe (bits 2 and 8). Bytes
+    that may end white space beyond ASCII count as no end of a word: a missed cut only
+    makes a longer unit.
+    """
+    kinds = np.zeros(256, np.uint8)
+    kinds[0x21:] = 1
+    kinds[[0x7F, 0x85, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF, *range(0x80, 0x8B)]] = 0
+    for byte in range(0x21, 0x7F):
+        kinds[byte] |= 2 if chr(byte).isalpha() else 8 if not chr(byte).isdigit() and chr(byte) != "'" else 0
+    kinds[[0x20, *range(0x09, 0x0E)]] = 4
+    return kinds
+
+
+_KINDS = _byte_kinds()
+
+
+def split_units(texts: list[str]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """Units of the texts that encode alike alone and within their text, and where each text's units begin and the last one's end."""
+    parts = [t.encode() for t in texts]
+    starts = np.cumsum([0, *map(len, parts)])
+    data = b"".join(parts)
+    kinds = _KINDS[np.frombuffer(data, np.uint8)]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = kinds[:-1] & (kinds[1:] >> 2)
+    begins[starts] = True
+    offsets = np.flatnonzero(begins)
+    units = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return units, np.searchsorted(offsets, starts)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -68,13 +102,17 @@ class UnitEncoder:
         return out + self._flush(group)
 
     def _flush(self, texts: list[str]) -> list[bytes]:
-        units = [UNIT.findall(t) for t in texts]
-        distinct = set().union(*units)
-        new = list(distinct - self._known.keys())
+        units, starts = split_units(texts)
+        units = units.dictionary_encode()
+        distinct = units.dictionary.to_pylist()
+        new = [u for u in distinct if u not in self._known]
         if len(self._known) + len(new) > self._remembered:
             self._known = {u: self._known[u] for u in distinct if u in self._known}
-        self._known.update(zip(new, self._encode(new), strict=True))
-        return [b"".join(map(self._known.__getitem__, u)) for u in units]
+        self._known.update(zip(new, self._encode([u.decode() for u in new]), strict=True))
+        ids = pa.array([self._known[u] for u in distinct], pa.large_binary()).take(units.indices)
+        _, offsets, data = ids.buffers()
+        at = np.frombuffer(offsets, np.int64)[starts].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(at, at[1:], strict=False)]
 
 
 @functools.cache

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from skyweave.llm.byte_bpe import PATTERN, StreamDecoder, Transducer, decode_ids, encode_texts, read_ranks
 from skyweave.llm.packing import complete_bins, pack_pieces, token_pieces
 from skyweave.llm.token_files import PerfectHash, fetch_tokens, write_token_files
+from skyweave.llm.tokens import library_encoder
 
 
 def test_transducer_against_tiktoken(documents, empty, tokenizer_dir):
@@ -23,6 +24,18 @@ def test_transducer_against_tiktoken(documents, empty, tokenizer_dir):
     assert encode_texts(empty, path).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_encode_alike_whole_and_in_units(tokenizer_dir, name):
+    rng, path = random.Random(5), f"{tokenizer_dir}/{name}"
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    odd = ["a", "Word", "à", "Σ", "e\u0301", "\u0301", "7", "42", "'s", "'", "...", "…", "!", "<|endoftext|>", "_", "漢", "🙂",
+           " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u2028", "\u3000", "\x00", "\x7f"]
+    texts = ["", None, *("".join(rng.choices(odd, k=rng.randint(1, 12))) for _ in range(20_000))]
+    want = [e.ids for e in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert [np.frombuffer(b, "<u4").tolist() for b in library_encoder(path).encode(texts)] == want
+
+
 def test_transducer_with_ties_and_tokens_that_merging_never_makes():
     rng = random.Random(2)
     ranks = {bytes([c]): i for i, c in enumerate(b"abc")}
