@@ -32,7 +32,10 @@ def quantize(vectors: DataFrame, scale: int = 256, vector: str = "embedding") ->
 
 
 def _tiles(vectors: DataFrame, size: int, n: int) -> DataFrame:
-    """One row for about ``size`` vectors of equal length: tile number, dimension, ids and values as bytes."""
+    """One row for about ``size`` vectors of equal length: tile number, dimension, ids and values as bytes.
+
+    Values take the smallest integer type that holds all of the row's.
+    """
     count = max(1, -(-n // size))
 
     def pack(batches):
@@ -40,8 +43,9 @@ def _tiles(vectors: DataFrame, size: int, n: int) -> DataFrame:
 
         def row(key):
             ids, values = zip(*held.pop(key), strict=True)
-            return {"tile": key[0], "dim": key[1], "ids": np.array(ids, "<i8").tobytes(),
-                    "values": np.array(values, "<i8").tobytes()}
+            x = np.array(values, "<i8")
+            kind = next(t for t in ("<i1", "<i2", "<i4", "<i8") if np.iinfo(t).min <= x.min() and x.max() <= np.iinfo(t).max)
+            return {"tile": key[0], "dim": key[1], "ids": np.array(ids, "<i8").tobytes(), "values": x.astype(kind).tobytes()}
 
         for b in batches:
             out = []
@@ -60,6 +64,11 @@ def _tiles(vectors: DataFrame, size: int, n: int) -> DataFrame:
             .mapInArrow(pack, "tile long, dim int, ids binary, values binary"))
 
 
+def _matrix(values: bytes, dim: int, n: int) -> np.ndarray:
+    """The ``n`` vectors of a tile."""
+    return np.frombuffer(values, f"<i{len(values) // (dim * n)}").reshape(n, dim).astype(np.int64)
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of the k highest scores, ties to the smaller id; ``ids`` ascends."""
     if len(scores) > k:
@@ -87,8 +96,7 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame
         for b in batches:
             for r in b.to_pylist():
                 ids, qids = np.frombuffer(r["ids"], "<i8"), np.frombuffer(r["qids"], "<i8")
-                a = np.frombuffer(r["qvalues"], "<i8").reshape(len(qids), -1)
-                c = np.frombuffer(r["values"], "<i8").reshape(len(ids), -1)
+                a, c = _matrix(r["qvalues"], r["dim"], len(qids)), _matrix(r["values"], r["dim"], len(ids))
                 # doubles are exact while no sum can pass 2**53, and far faster
                 if float(abs(a).max(initial=0)) * float(abs(c).max(initial=0)) * a.shape[1] < 2**53:
                     a, c = a.astype(float), c.astype(float)
@@ -104,10 +112,11 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame
                         [pa.array(np.full(len(cols[0]), r["tile"])), *map(pa.array, cols)],
                         names=["tile", "query_id", "vec_id", "score"])
 
-    # each tile of queries goes once to each tile of candidates
+    # Each tile of queries goes once to each tile of candidates. These copies grow with both
+    # tables, which the size of the stored tiles doesn't show, so they must not be broadcast.
     meet = q.select("dim", F.col("ids").alias("qids"), F.col("values").alias("qvalues"),
                     F.explode(F.expr(f"sequence(0L, {max(shards - 1, 0)}L)")).alias("tile"))
-    lists = (meet.join(s, ["tile", "dim"]).select("tile", "ids", "values", "qids", "qvalues")
+    lists = (meet.join(s.hint("merge"), ["tile", "dim"]).select("tile", "dim", "ids", "values", "qids", "qvalues")
              .mapInArrow(products, "tile long, query_id long, vec_id long, score long"))
     while True:
         over = Window.partitionBy("query_id", "tile").orderBy(F.desc("score"), "vec_id")

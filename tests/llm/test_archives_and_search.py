@@ -53,3 +53,15 @@ def test_search_against_all_products(spark):
     for q, best in got.items():
         assert best == sorted((-int(known[q] @ x), i) for i, x in known.items() if i != q)[:5]
     assert exact_top_k(v.limit(0), v, 5).count() == 0 and exact_top_k(v, v.limit(0), 5).count() == 0
+
+
+def test_search_broadcasts_no_tiles(spark):
+    """Copies of the query tiles grow with both tables and must not gather in one process."""
+    rows = [(i, [float(i % 7) * 10.0**(i % 5), -128.0 / 256]) for i in range(100)]
+    v = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    best = exact_top_k(v.filter("vec_id % 50 = 0"), v, 1)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    known = {r["vec_id"]: np.array(r["v"]) for r in v.collect()}
+    for r in best.collect():
+        assert r["score"] == max(int(known[r["query_id"]] @ x) for i, x in known.items() if i != r["query_id"])
