@@ -137,6 +137,13 @@ def test_stream_events_equal_batch(spark, sf0001, streamed):
     assert_same_rows(got["block_counts"].toPandas()[list(want)], want)
 
 
+def test_catching_up_writes_events_once_a_run(spark, streamed):
+    """Both runs took several micro-batches; each rewriting its stars' episodes would cost more with every frame."""
+    _, store = streamed
+    assert spark.read.parquet(f"{store}/ingest").select("batch_id").distinct().count() > 2
+    assert len(BatchStore(spark, f"{store}/events").commits) == 2
+
+
 def test_events_merged_into_one_batch(spark, sf0001, tmp_path):
     points = ingest.Survey(spark, sf0001).observations.where("is_variable").persist()
     for i in (3, 0, 2, 1, 1):
