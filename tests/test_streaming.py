@@ -144,6 +144,46 @@ def test_catching_up_writes_events_once_a_run(spark, streamed):
     assert len(BatchStore(spark, f"{store}/events").commits) == 2
 
 
+def test_catching_up_writes_following_tables_once_a_run(spark, streamed):
+    """Only the match and the frames' keys are written in each of the micro-batches."""
+    _, store = streamed
+    for table in jobs.FOLLOWING:
+        assert len([d for d in os.listdir(f"{store}/{table}") if d.startswith("batch_id=")]) == 2, table
+
+
+def test_run_completes_tables_that_a_failed_one_left(spark, sf0001, tmp_path, monkeypatch):
+    table = pq.read_table(f"{sf0001}/detections.parquet")
+    schema = spark.read.parquet(f"{sf0001}/detections.parquet").schema
+    base, store = str(tmp_path), f"{tmp_path}/store"
+    write_once = jobs.writers.write_once
+
+    def failing(df, path, *args):
+        if "/archive/" in path:
+            raise OSError("made up for the test")
+        write_once(df, path, *args)
+
+    _land(table, ["ccd_num", "imageid"], f"{base}/landing", 0)
+    with monkeypatch.context() as m, pytest.raises(OSError, match="made up"):
+        m.setattr(jobs.writers, "write_once", failing)
+        jobs.run_frame_ingest(spark, sf0001, f"{base}/landing", store, f"{base}/ckpt", schema)
+    _land(table, ["ccd_num", "imageid"], f"{base}/landing", 1)
+    jobs.run_frame_ingest(spark, sf0001, f"{base}/landing", store, f"{base}/ckpt", schema)
+    n = spark.read.parquet(f"{store}/ingest").count()
+    assert spark.read.parquet(f"{store}/archive").count() == n
+    assert spark.read.parquet(f"{store}/observations").count() == ingest.identify_observations(spark, sf0001).count()
+    assert_same_rows(jobs.stored_frame_summary(spark, store).toPandas(), ingest.frame_summary(spark, sf0001).toPandas())
+
+
+def test_lookup_of_stored_keys_reads_few_folders(spark, tmp_path):
+    path = f"{tmp_path}/files"
+    keys = jobs._schema(("file_name", "string"))
+    for batch_id in range(8):
+        got = jobs._stored_keys(spark, path, keys, batch_id, span=3)
+        assert sorted(r.file_name for r in got.collect()) == [f"f{i}" for i in range(batch_id)]
+        assert len(got.inputFiles()) <= 3
+        spark.createDataFrame([(f"f{batch_id}",)], keys).coalesce(1).write.parquet(f"{path}/batch_id={batch_id}")
+
+
 def test_events_merged_into_one_batch(spark, sf0001, tmp_path):
     points = ingest.Survey(spark, sf0001).observations.where("is_variable").persist()
     for i in (3, 0, 2, 1, 1):
