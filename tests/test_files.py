@@ -256,3 +256,10 @@ def test_layout_line_with_negative_right_ascension(spark):
     from skyweave.sources.text import parse_ccd_layout
     row = parse_ccd_layout(spark.createDataFrame([(1, "gp01--10.5--30-4096-0")], "line_no int, line string")).first()
     assert (row["host"], row["ra0"], row["dec0"], row["x_off"], row["y_off"]) == ("gp01", -10.5, -30.0, 4096, 0)
+
+
+def test_catalog_lines_are_split_once(spark):
+    """However many fields and checks use a line's tokens; else long catalogs take many times longer."""
+    lines = spark.sql("SELECT 'a.cat' AS file_name, 1 AS line_no, '1 2 3' AS line, current_timestamp() AS received_at")
+    for df in text.parse_catalog_lines(lines):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
