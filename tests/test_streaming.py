@@ -9,6 +9,8 @@ first run, the rest before the restart.
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -145,12 +147,44 @@ def test_catching_up_writes_events_once_a_run(spark, streamed):
 
 
 def test_catching_up_writes_following_tables_once_a_run(spark, streamed):
-    """Only the match and the frames' keys are written in each of the micro-batches."""
+    """Only the landed rows and the frames' keys are written in each of the micro-batches."""
     _, store = streamed
     for table in jobs.FOLLOWING:
         assert len([d for d in os.listdir(f"{store}/{table}") if d.startswith("batch_id=")]) == 2, table
 
 
+def test_catching_up_matches_once_a_run(streamed):
+    """Planning the match costs seconds, however few frames it is for."""
+    _, store = streamed
+    assert len([d for d in os.listdir(f"{store}/landed") if d.startswith("batch_id=")]) > 2
+    assert len([d for d in os.listdir(f"{store}/ingest") if "=" in d]) == 2
+
+
+def test_continuous_run_matches_each_micro_batch(spark, sf0001, tmp_path):
+    table = pq.read_table(f"{sf0001}/detections.parquet")
+    schema = spark.read.parquet(f"{sf0001}/detections.parquet").schema
+    base, store = str(tmp_path), f"{tmp_path}/store"
+    for part in (0, 1):
+        _land(table, ["ccd_num", "imageid"], f"{base}/landing", part)
+    n_files = len(os.listdir(f"{base}/landing"))
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(jobs.run_frame_ingest, spark, sf0001, f"{base}/landing", store, f"{base}/ckpt", schema,
+                          max_files=n_files // 2 + 1, available_now=False)
+        until = time.monotonic() + 240
+        while not run.done() and time.monotonic() < until:
+            progress = [q.lastProgress for q in spark.streams.active]
+            if any(p and p["batchId"] == 2 for p in progress):  # both micro-batches are complete
+                break
+            time.sleep(0.5)
+        for q in spark.streams.active:
+            q.stop()
+        run.result()
+    assert len([d for d in os.listdir(f"{store}/ingest") if "=" in d]) == 2
+    want = ingest.ingest_result(ingest.Survey(spark, sf0001)).select(*INGEST_COLUMNS).toPandas()
+    assert_same_rows(spark.read.parquet(f"{store}/ingest").select(*INGEST_COLUMNS).toPandas(), want)
+    assert_same_rows(jobs.stored_frame_summary(spark, store).toPandas(), ingest.frame_summary(spark, sf0001).toPandas())
+
+
 def test_run_completes_tables_that_a_failed_one_left(spark, sf0001, tmp_path, monkeypatch):
     table = pq.read_table(f"{sf0001}/detections.parquet")
     schema = spark.read.parquet(f"{sf0001}/detections.parquet").schema
