@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 
+from skyweave.operators.matching import match_plane
 from skyweave.plans import catalog, ingest, search
 from skyweave.plans.core import Survey
 
@@ -20,6 +21,17 @@ def test_plane_match_is_an_equi_join_without_python(spark, sf001):
     assert "HashJoin" in plan or "SortMergeJoin" in plan
 
 
+def test_plane_match_neither_sorts_nor_groups_detections(spark):
+    """A task's memory for the match would grow with its detections."""
+    tmpl = spark.createDataFrame([("ref_1_1", 1, 1, 10.0, 10.0, 10.0)],
+                                 "star_id string, ccd_num int, orig_catid int, x_pix double, y_pix double, mag double")
+    det = spark.createDataFrame([(1, 1, 1, 10.5, 10.0)],
+                                "ccd_num int, imageid int, orig_catid int, x_pix double, y_pix double")
+    plan = _plan(match_plane(det, tmpl))
+    assert "SortAggregate" not in plan
+    assert "imageid" not in " ".join(line for line in plan.splitlines() if "Aggregate" in line)
+
+
 def test_sky_match_is_an_equi_join(spark, sf001):
     plan = _plan(ingest.match_sphere(spark, sf001))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
