@@ -21,6 +21,7 @@ from skyweave.plans.ingest import INGEST_COLUMNS
 from skyweave.sinks.batches import BatchStore
 from skyweave.sinks.ingest_store import add_events, read_ingest
 from skyweave.streaming import jobs
+from skyweave.streaming.episode_state import star_group
 from tests.conftest import assert_same_rows
 
 
@@ -71,6 +72,24 @@ def test_tracked_episodes_equal_batch(spark, sf0001, streamed):
     assert_same_rows(got, episodes.build_episodes(spark, sf0001).toPandas())
 
 
+def test_tracker_keeps_states_of_groups_of_stars(spark, sf0001, streamed, tmp_path):
+    """A call of the state function costs milliseconds, so one for each star would take most of a run."""
+    _, store = streamed
+    q = jobs.run_episode_tracker(spark, store, f"{tmp_path}/episodes", f"{tmp_path}/ckpt")
+    states = max(op["numRowsUpdated"] for p in q.recentProgress for op in p["stateOperators"])
+    want = episodes.build_episodes(spark, sf0001).toPandas()
+    assert 0 < states < want.star_id.nunique() / 2
+    assert_same_rows(jobs.current_episodes(spark, f"{tmp_path}/episodes/episode_versions").toPandas(), want)
+
+
+def test_star_groups(spark):
+    stars = ["ref_1_0", "ref_1_255", "ref_1_256", "ref_1_", "other", None]
+    rows = spark.createDataFrame([(s,) for s in stars], "star_id string").select(star_group("star_id")).collect()
+    groups = [r[0] for r in rows]
+    assert groups[:3] == [0, 0, 1] and groups[5] is None
+    assert groups[3] < 0 and groups[4] < 0 and groups[3] != groups[4]
+
+
 def test_stream_block_counts_equal_batch(spark, sf0001, streamed):
     base, _ = streamed
     assert_same_rows(jobs.current_block_counts(spark, f"{base}/counts", f"{base}/episodes/episode_versions")
